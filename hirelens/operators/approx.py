@@ -6,17 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import cleaning
-from hirelens.operators.curated import distinct_by_id
 
 
-def approx_distinct_applicants_per_role(applications: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct applicants per role (relative error ``rsd``).
+def approx_distinct_applicants_per_role(
+    applications: DataFrame, rsd: float = 0.01, exact_below: int = 2000
+) -> DataFrame:
+    """Distinct applicants per role: a HyperLogLog++ sketch, exact for small roles.
 
-    Each task keeps one fixed-size sketch per role, so the shuffle carries
-    sketches, not candidate ids, and repeated applications never add.
+    Every role is first estimated with a fixed-size sketch (relative error
+    ``rsd``), so the shuffle carries sketches, not candidate ids.  Sketches
+    are least reliable for small counts, so roles estimated below
+    ``exact_below`` are counted exactly in a second pass over their rows
+    only; those roles hold few distinct ids by construction.  Repeated
+    applications never add.
     """
-    return applications.groupBy("job_role").agg(
-        F.approx_count_distinct("candidate_id", rsd).cast("double").alias("approx_applicants")
+    sketch = applications.groupBy("job_role").agg(
+        F.approx_count_distinct("candidate_id", rsd).alias("estimate")
+    )
+    small = sketch.where(F.col("estimate") < exact_below).select(F.col("job_role").alias("_role"))
+    exact = (
+        applications.join(small, applications.job_role.eqNullSafe(small._role), "left_semi")
+        .groupBy("job_role")
+        .agg(F.count_distinct("candidate_id").alias("exact"))
+        .select(F.col("job_role").alias("_role"), "exact")
+    )
+    joined = sketch.join(exact, sketch.job_role.eqNullSafe(exact._role), "left")
+    return joined.select(
+        "job_role",
+        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_applicants"),
     )
 
 
@@ -50,7 +67,3 @@ def approx_top_companies(work_experience: DataFrame, k: int = 20) -> DataFrame:
         .orderBy(F.col("approx_jobs").desc(), F.col("company_name").asc())
         .limit(k)
     )
-
-
-def distinct_applications(applications: DataFrame) -> DataFrame:
-    return distinct_by_id(applications, "application_id")
