@@ -16,7 +16,7 @@ from hirelens.operators.reports import status_count
 def application_age_days(applications: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Days from each application's date to the as-of date."""
     as_of = resolve_as_of(as_of)
-    return distinct_by_id(applications, "application_id").select(
+    return distinct_by_id(applications.select("application_id", "application_date")).select(
         "application_id",
         "application_date",
         dates.age_days("application_date", as_of).alias("days_since_application"),
@@ -82,7 +82,7 @@ def rolling_7day_applications(applications: DataFrame) -> DataFrame:
     one row per role and calendar day however many applications a hot role gets.
     """
     daily = (
-        distinct_by_id(applications, "application_id")
+        distinct_by_id(applications.select("application_id", "job_role", "application_date"))
         .where(F.col("application_date").isNotNull())
         .groupBy("job_role", "application_date")
         .agg(F.count(F.lit(1)).alias("applications_on_day"))
@@ -115,11 +115,9 @@ def repeat_applications(applications: DataFrame) -> DataFrame:
 
 def days_between_applications(applications: DataFrame) -> DataFrame:
     """Per applicant with two or more dated applications: mean and longest wait in days."""
-    apps = (
-        distinct_by_id(applications, "application_id")
-        .where(F.col("candidate_id").isNotNull() & F.col("application_date").isNotNull())
-        .select("candidate_id", "application_id", "application_date")
-    )
+    apps = distinct_by_id(
+        applications.select("candidate_id", "application_id", "application_date")
+    ).where(F.col("candidate_id").isNotNull() & F.col("application_date").isNotNull())
     w = Window.partitionBy("candidate_id").orderBy("application_date", "application_id")
     gaps = apps.withColumn(
         "gap", F.datediff("application_date", F.lag("application_date").over(w))
@@ -148,10 +146,8 @@ def late_arriving_applications(
     maximum in a window, and the maximum of all earlier ranges comes from a
     prefix over the per-range maxima (one row per range).
     """
-    apps = (
-        distinct_by_id(applications, "application_id")
-        .where(F.col("application_date").isNotNull())
-        .select("application_id", "application_date")
+    apps = distinct_by_id(applications.select("application_id", "application_date")).where(
+        F.col("application_date").isNotNull()
     )
     bounds = apps.agg(F.min("application_id").alias("lo"), F.max("application_id").alias("hi"))
     width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(buckets)), F.lit(1))

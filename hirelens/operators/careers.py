@@ -15,7 +15,7 @@ from hirelens.operators.curated import closed_jobs, distinct_by_id
 def close_open_periods(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Ongoing jobs end at the as-of date; ``was_open`` marks them."""
     as_of = resolve_as_of(as_of)
-    jobs = distinct_by_id(work_experience, "experience_id")
+    jobs = distinct_by_id(work_experience.select("experience_id", "start_date", "end_date"))
     return jobs.select(
         "experience_id",
         "start_date",
@@ -27,7 +27,7 @@ def close_open_periods(work_experience: DataFrame, as_of: dt.date | str | None =
 def job_tenure_years(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Each job's length in 365-day years, rounded to one decimal."""
     as_of = resolve_as_of(as_of)
-    jobs = distinct_by_id(work_experience, "experience_id")
+    jobs = distinct_by_id(work_experience.select("experience_id", "start_date", "end_date"))
     return jobs.select(
         "experience_id",
         dates.tenure_years("start_date", dates.close_open_end("end_date", as_of)).alias(
@@ -45,7 +45,7 @@ def employment_gap_days(work_experience_final_df: DataFrame) -> DataFrame:
 
 def latest_job_rows(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Every job whose end equals its candidate's latest end; ties are all kept."""
-    jobs = closed_jobs(work_experience, as_of).where(F.col("candidate_id").isNotNull())
+    jobs = closed_jobs(work_experience.select(*["experience_id", "candidate_id", "job_title", "start_date", "end_date"]), as_of).where(F.col("candidate_id").isNotNull())
     w = Window.partitionBy("candidate_id").orderBy(F.col("end_date").desc())
     return (
         jobs.withColumn("_r", F.rank().over(w))
@@ -59,7 +59,9 @@ def current_role_by_candidate(
 ) -> DataFrame:
     """Each candidate's latest role and whether they are employed at the as-of date."""
     as_of = resolve_as_of(as_of)
-    jobs = closed_jobs(work_experience, as_of).where(F.col("candidate_id").isNotNull())
+    jobs = closed_jobs(work_experience.select(*["experience_id", "candidate_id", "job_title", "start_date", "end_date"]), as_of).where(
+        F.col("candidate_id").isNotNull()
+    )
     return (
         jobs.groupBy("candidate_id")
         .agg(
@@ -115,9 +117,9 @@ def degree_to_first_job_gap(education: DataFrame, work_experience: DataFrame) ->
 def period_jobs(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Jobs usable as periods: distinct, with a candidate and a start, closed, not reversed."""
     as_of = resolve_as_of(as_of)
-    jobs = distinct_by_id(work_experience, "experience_id").where(
-        F.col("candidate_id").isNotNull() & F.col("start_date").isNotNull()
-    )
+    jobs = distinct_by_id(
+        work_experience.select("experience_id", "candidate_id", "start_date", "end_date")
+    ).where(F.col("candidate_id").isNotNull() & F.col("start_date").isNotNull())
     jobs = jobs.withColumn("end_date", dates.close_open_end("end_date", as_of))
     return jobs.where(F.col("end_date") >= F.col("start_date")).select(
         "experience_id", "candidate_id", "start_date", "end_date"
@@ -233,7 +235,7 @@ def monthly_employed_candidates(
     last = resolve_as_of(to_month or as_of).replace(day=1)
     far = dt.date(9999, 12, 1)
     jobs = (
-        distinct_by_id(work_experience, "experience_id")
+        distinct_by_id(work_experience.select("experience_id", "candidate_id", "start_date", "end_date"))
         .where(F.col("candidate_id").isNotNull() & F.col("start_date").isNotNull())
         .withColumn("end_date", F.coalesce(F.col("end_date"), F.lit(far).cast("date")))
         .where(F.col("end_date") >= F.col("start_date"))
@@ -286,7 +288,9 @@ def month_index(d):
 def job_title_transitions(work_experience: DataFrame) -> DataFrame:
     """How often each title is followed by each title over a candidate's consecutive jobs."""
     jobs = cleaning.fill_blank_columns(
-        distinct_by_id(work_experience, "experience_id").where(F.col("candidate_id").isNotNull()),
+        distinct_by_id(
+            work_experience.select("experience_id", "candidate_id", "job_title", "start_date")
+        ).where(F.col("candidate_id").isNotNull()),
         ["job_title"],
     )
     w = Window.partitionBy("candidate_id").orderBy(

@@ -19,8 +19,16 @@ EDUCATION_TEXT_COLUMNS = ("degree", "institution")
 
 
 def distinct_by_id(df: DataFrame, key: str | None = None) -> DataFrame:
-    """One row per id.  Rows sharing an id are identical copies, so any copy will do."""
-    return df.dropDuplicates([key or df.columns[0]])
+    """One row per id of ``df``, whose columns must include ``key``.
+
+    Rows sharing an id are identical copies, so removing repeated rows over
+    the columns at hand keeps exactly one row per id.  Callers project to the
+    columns they need first: the de-duplication is then a hash aggregation
+    over narrow rows, with copies already merged on the map side.
+    """
+    if (key or df.columns[0]) not in df.columns:
+        raise ValueError(f"{key} is not a column of the frame")
+    return df.distinct()
 
 
 def candidate_partition(df: DataFrame, row_key: str) -> list[Column]:
@@ -40,7 +48,8 @@ def closed_jobs(
     """Jobs with blank text filled and open jobs ending at the as-of date."""
     as_of = resolve_as_of(as_of)
     jobs = distinct_by_id(work_experience, "experience_id") if distinct else work_experience
-    return cleaning.fill_blank_columns(jobs, JOB_TEXT_COLUMNS).withColumn(
+    text = [c for c in JOB_TEXT_COLUMNS if c in jobs.columns]
+    return cleaning.fill_blank_columns(jobs, text).withColumn(
         "end_date", dates.close_open_end("end_date", as_of)
     )
 

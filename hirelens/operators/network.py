@@ -55,9 +55,9 @@ def candidate_identity_clusters(candidates: DataFrame) -> DataFrame:
 
 def company_jobs(work_experience: DataFrame) -> DataFrame:
     """Distinct jobs with a candidate and a non-blank company name."""
-    return distinct_by_id(work_experience, "experience_id").where(
-        F.col("candidate_id").isNotNull() & ~cleaning.is_blank(F.col("company_name"))
-    )
+    return distinct_by_id(
+        work_experience.select("experience_id", "candidate_id", "company_name")
+    ).where(F.col("candidate_id").isNotNull() & ~cleaning.is_blank(F.col("company_name")))
 
 
 def company_network_components(work_experience: DataFrame) -> DataFrame:
@@ -81,7 +81,9 @@ def company_network_components(work_experience: DataFrame) -> DataFrame:
 
 def career_moves(work_experience: DataFrame) -> DataFrame:
     """Moves between consecutive jobs of a candidate at two different named employers."""
-    jobs = distinct_by_id(work_experience, "experience_id").where(F.col("candidate_id").isNotNull())
+    jobs = distinct_by_id(
+        work_experience.select("experience_id", "candidate_id", "company_name", "start_date")
+    ).where(F.col("candidate_id").isNotNull())
     w = Window.partitionBy("candidate_id").orderBy(
         F.col("start_date").asc_nulls_first(), F.col("experience_id")
     )

@@ -16,7 +16,7 @@ def normalized_title_counts(work_experience: DataFrame) -> DataFrame:
     distinct raw titles pass through the Python normaliser.
     """
     per_title = (
-        distinct_by_id(work_experience, "experience_id")
+        distinct_by_id(work_experience.select("experience_id", "job_title"))
         .where(F.col("job_title").isNotNull())
         .groupBy("job_title")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -35,9 +35,9 @@ def description_term_counts(work_experience: DataFrame) -> DataFrame:
     Terms are counted per description first, then per term; both steps combine
     map-side, so common words never pile up in one task.
     """
-    docs = distinct_by_id(
-        work_experience.select("experience_id", "description"), "experience_id"
-    ).where(F.col("description").isNotNull() & (F.col("description") != ""))
+    docs = distinct_by_id(work_experience.select("experience_id", "description")).where(
+        F.col("description").isNotNull() & (F.col("description") != "")
+    )
     per_doc = (
         docs.select("experience_id", F.explode(text.terms(F.col("description"))).alias("term"))
         .groupBy("experience_id", "term")

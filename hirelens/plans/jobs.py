@@ -127,7 +127,9 @@ def fill_blank_values(
     spark: SparkSession, data_dir: str, replacement: str = cleaning.PLACEHOLDER
 ) -> DataFrame:
     """Job titles, company names and descriptions with NULL or '' replaced."""
-    jobs = curated.distinct_by_id(_raw(spark, data_dir, "work_experience"), "experience_id")
+    jobs = curated.distinct_by_id(
+        _raw(spark, data_dir, "work_experience").select("experience_id", *curated.JOB_TEXT_COLUMNS)
+    )
     return cleaning.fill_blank_columns(jobs, curated.JOB_TEXT_COLUMNS, replacement).select(
         "experience_id", *curated.JOB_TEXT_COLUMNS
     )
