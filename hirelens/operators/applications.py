@@ -24,14 +24,20 @@ def application_age_days(applications: DataFrame, as_of: dt.date | str | None =
 
 
 def role_conversion_funnel(applications_final_df: DataFrame) -> DataFrame:
-    """Per job role: totals, applicants, counts per status and the acceptance rate."""
-    counted = applications_final_df.groupBy("job_role").agg(
-        F.count(F.lit(1)).alias("total_applications"),
-        F.count_distinct("candidate_id").alias("applicants"),
-        status_count("Accepted").alias("accepted"),
-        status_count("Interview").alias("interview"),
-        status_count("Pending").alias("pending"),
-        status_count("Rejected").alias("rejected"),
+    """Per job role: totals, applicants, counts per status and the acceptance rate.
+
+    Counts are first taken per (role, candidate) and then summed per role; the
+    number of non-null candidates in the first result is the distinct
+    applicant count, so no separate distinct aggregation is needed.
+    """
+    statuses = ("Accepted", "Interview", "Pending", "Rejected")
+    per_applicant = applications_final_df.groupBy("job_role", "candidate_id").agg(
+        F.count(F.lit(1)).alias("n"), *[status_count(s).alias(s) for s in statuses]
+    )
+    counted = per_applicant.groupBy("job_role").agg(
+        F.sum("n").alias("total_applications"),
+        F.count("candidate_id").alias("applicants"),
+        *[F.sum(s).alias(s.lower()) for s in statuses],
     )
     return counted.select(
         "job_role",

@@ -301,9 +301,11 @@ def job_title_transitions(work_experience: DataFrame) -> DataFrame:
         F.col("job_title").alias("from_title"),
         F.lead("job_title").over(w).alias("to_title"),
     ).where(F.col("to_title").isNotNull())
-    return moves.groupBy("from_title", "to_title").agg(
-        F.count(F.lit(1)).alias("transitions"),
-        F.count_distinct("candidate_id").alias("candidates"),
+    per_candidate = moves.groupBy("from_title", "to_title", "candidate_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_candidate.groupBy("from_title", "to_title").agg(
+        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("candidates")
     )
 
 

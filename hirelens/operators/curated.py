@@ -147,15 +147,20 @@ def candidates_final(
 
 
 def applications_final(applications: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """One row per application: blank status is 'Unknown', plus its age in days."""
+    """One row per application: blank status is 'Unknown', plus its age in days.
+
+    ``applications`` may be narrowed to application_id and the columns a
+    consumer needs; the de-duplication then reads and shuffles only those,
+    and derived columns are added only when their inputs are present.
+    """
     as_of = resolve_as_of(as_of)
     apps = distinct_by_id(applications, "application_id")
-    return apps.withColumns(
-        {
-            "status": cleaning.fill_blank("status"),
-            "days_since_application": dates.age_days("application_date", as_of),
-        }
-    )
+    derived = {}
+    if "status" in apps.columns:
+        derived["status"] = cleaning.fill_blank("status")
+    if "application_date" in apps.columns:
+        derived["days_since_application"] = dates.age_days("application_date", as_of)
+    return apps.withColumns(derived) if derived else apps
 
 
 def education_final(education: DataFrame) -> DataFrame:

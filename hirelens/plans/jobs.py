@@ -51,8 +51,12 @@ def _wef(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return curated.work_experience_final(_raw(spark, data_dir, "work_experience"), as_of)
 
 
-def _af(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
-    return curated.applications_final(_raw(spark, data_dir, "applications"), as_of)
+def _af(spark: SparkSession, data_dir: str, as_of: dt.date, *columns: str) -> DataFrame:
+    """applications_final, narrowed to application_id and ``columns`` when given."""
+    raw = _raw(spark, data_dir, "applications")
+    if columns:
+        raw = raw.select("application_id", *columns)
+    return curated.applications_final(raw, as_of)
 
 
 def _cf(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
@@ -89,13 +93,16 @@ def education_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_application_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Applications per date, with counts per status."""
-    return reports.daily_application_summary(_af(spark, data_dir, resolve_as_of(as_of)))
+    return reports.daily_application_summary(
+        _af(spark, data_dir, resolve_as_of(as_of), "application_date", "status")
+    )
 
 
 def candidate_success_rate(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per applicant: applications, acceptances and the acceptance share."""
     return reports.candidate_success_rate(
-        _af(spark, data_dir, resolve_as_of(as_of)), _raw(spark, data_dir, "candidates")
+        _af(spark, data_dir, resolve_as_of(as_of), "candidate_id", "status"),
+        _raw(spark, data_dir, "candidates"),
     )
 
 
@@ -108,7 +115,7 @@ def top_10_candidates_by_experience(
 
 def applications_per_job_role(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Applications per job role, largest first."""
-    return reports.applications_per_job_role(_af(spark, data_dir, resolve_as_of(as_of)))
+    return reports.applications_per_job_role(_af(spark, data_dir, resolve_as_of(as_of), "job_role"))
 
 
 def education_levels_by_job_role(
@@ -116,7 +123,8 @@ def education_levels_by_job_role(
 ) -> DataFrame:
     """Distinct applicants per job role and education level."""
     return reports.education_levels_by_job_role(
-        _af(spark, data_dir, resolve_as_of(as_of)), _raw(spark, data_dir, "education")
+        _af(spark, data_dir, resolve_as_of(as_of), "job_role", "candidate_id"),
+        _raw(spark, data_dir, "education"),
     )
 
 
@@ -204,12 +212,16 @@ def application_age_days(spark: SparkSession, data_dir: str, as_of: AsOf = None)
 
 def role_conversion_funnel(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per role: totals, applicants, per-status counts and acceptance rate."""
-    return applications.role_conversion_funnel(_af(spark, data_dir, resolve_as_of(as_of)))
+    return applications.role_conversion_funnel(
+        _af(spark, data_dir, resolve_as_of(as_of), "job_role", "candidate_id", "status")
+    )
 
 
 def role_month_status_rollup(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Counts by role, month and status with subtotals."""
-    return applications.role_month_status_rollup(_af(spark, data_dir, resolve_as_of(as_of)))
+    return applications.role_month_status_rollup(
+        _af(spark, data_dir, resolve_as_of(as_of), "job_role", "application_date", "status")
+    )
 
 
 def rolling_7day_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +254,9 @@ def late_arriving_applications(
 def applicant_profile_by_role(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per role: applicants, their mean experience and share employed."""
     as_of = resolve_as_of(as_of)
-    return profiles.applicant_profile_by_role(_af(spark, data_dir, as_of), _cf(spark, data_dir, as_of))
+    return profiles.applicant_profile_by_role(
+        _af(spark, data_dir, as_of, "job_role", "candidate_id"), _cf(spark, data_dir, as_of)
+    )
 
 
 def experience_band_success_rate(
@@ -251,7 +265,7 @@ def experience_band_success_rate(
     """Acceptance rate by band of the applicant's total experience."""
     as_of = resolve_as_of(as_of)
     return profiles.experience_band_success_rate(
-        _af(spark, data_dir, as_of), _cf(spark, data_dir, as_of)
+        _af(spark, data_dir, as_of, "candidate_id", "status"), _cf(spark, data_dir, as_of)
     )
 
 
@@ -259,14 +273,15 @@ def top_5_applicants_per_role(spark: SparkSession, data_dir: str, as_of: AsOf =
     """Per role, the five most experienced distinct applicants."""
     as_of = resolve_as_of(as_of)
     return profiles.top_applicants_per_role(
-        _af(spark, data_dir, as_of), _cf(spark, data_dir, as_of), 5
+        _af(spark, data_dir, as_of, "job_role", "candidate_id"), _cf(spark, data_dir, as_of), 5
     )
 
 
 def institution_success_rate(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per institution: graduates applying, applications and acceptance share."""
     return profiles.institution_success_rate(
-        _af(spark, data_dir, resolve_as_of(as_of)), _raw(spark, data_dir, "education")
+        _af(spark, data_dir, resolve_as_of(as_of), "candidate_id", "status"),
+        _raw(spark, data_dir, "education"),
     )
 
 
@@ -274,7 +289,9 @@ def candidate_profile_wide(spark: SparkSession, data_dir: str, as_of: AsOf = Non
     """One wide row per candidate: profile, education and applications."""
     as_of = resolve_as_of(as_of)
     return profiles.candidate_profile_wide(
-        _cf(spark, data_dir, as_of), _raw(spark, data_dir, "education"), _af(spark, data_dir, as_of)
+        _cf(spark, data_dir, as_of),
+        _raw(spark, data_dir, "education"),
+        _af(spark, data_dir, as_of, "candidate_id", "application_date", "status"),
     )
 
 
@@ -470,7 +487,9 @@ def acceptance_model(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
     """Held-out acceptance probabilities from a model of applicant features."""
     as_of = resolve_as_of(as_of)
     return learning.acceptance_model(
-        _af(spark, data_dir, as_of), _cf(spark, data_dir, as_of), _raw(spark, data_dir, "education")
+        _af(spark, data_dir, as_of, "candidate_id", "job_role", "status"),
+        _cf(spark, data_dir, as_of),
+        _raw(spark, data_dir, "education"),
     )
 
 
@@ -483,7 +502,9 @@ def candidate_segments(spark: SparkSession, data_dir: str, as_of: AsOf = None) -
     """K-means candidate segments for outreach."""
     as_of = resolve_as_of(as_of)
     return learning.candidate_segments(
-        _cf(spark, data_dir, as_of), _raw(spark, data_dir, "education"), _af(spark, data_dir, as_of)
+        _cf(spark, data_dir, as_of),
+        _raw(spark, data_dir, "education"),
+        _af(spark, data_dir, as_of, "candidate_id", "job_role", "status"),
     )
 
 
