@@ -187,3 +187,42 @@ def candidate_profile_wide(
         F.coalesce(F.col("accepted_applications"), F.lit(0)).alias("accepted_applications"),
         "last_application_date",
     )
+
+
+def country_key(col) -> F.Column:
+    """Country compared without case or surrounding white space; blank becomes 'Unknown'."""
+    k = F.upper(cleaning.strip_space(col))
+    return F.when(k.isNull() | (k == ""), F.lit(cleaning.PLACEHOLDER)).otherwise(k)
+
+
+def applications_by_candidate_country(
+    applications_final_df: DataFrame, candidates: DataFrame
+) -> DataFrame:
+    """Per candidate country: applicants, applications, acceptances and the acceptance rate.
+
+    Applications are summarised per candidate before the join, and a few
+    countries holding most candidates are combined map-side in the final
+    aggregation.  Applications without a known candidate are left out.
+    """
+    per_candidate = (
+        applications_final_df.where(F.col("candidate_id").isNotNull())
+        .groupBy("candidate_id")
+        .agg(F.count(F.lit(1)).alias("n"), status_count("Accepted").alias("acc"))
+    )
+    located = candidates.select("candidate_id", country_key(F.col("country")).alias("country"))
+    return (
+        per_candidate.join(located, "candidate_id")
+        .groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("applicants"),
+            F.sum("n").alias("applications"),
+            F.sum("acc").alias("accepted"),
+        )
+        .select(
+            "country",
+            "applicants",
+            "applications",
+            "accepted",
+            (F.col("accepted") / F.col("applications")).alias("acceptance_rate"),
+        )
+    )

@@ -89,3 +89,19 @@ SELECT cf.candidate_id, cf.full_name, cf.email, cf.phone, cf.total_years_experie
        ap.last_application_date
 FROM cf LEFT JOIN lv ON cf.candidate_id = lv.candidate_id LEFT JOIN ap ON cf.candidate_id = ap.candidate_id
 """
+
+APPLICATIONS_BY_CANDIDATE_COUNTRY = rf"""
+WITH {APPLICATIONS_FINAL_CTE},
+c AS (
+  SELECT candidate_id,
+         CASE WHEN upper(regexp_replace(country, '^\s+|\s+$', '', 'g')) IS NULL
+                OR upper(regexp_replace(country, '^\s+|\s+$', '', 'g')) = '' THEN 'Unknown'
+              ELSE upper(regexp_replace(country, '^\s+|\s+$', '', 'g')) END AS country
+  FROM candidates
+)
+SELECT c.country, count(DISTINCT af.candidate_id) AS applicants, count(*) AS applications,
+       count(*) FILTER (WHERE af.status = 'Accepted') AS accepted,
+       count(*) FILTER (WHERE af.status = 'Accepted') / count(*) AS acceptance_rate
+FROM af JOIN c ON af.candidate_id = c.candidate_id
+GROUP BY c.country
+"""

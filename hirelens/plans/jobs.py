@@ -295,6 +295,16 @@ def candidate_profile_wide(spark: SparkSession, data_dir: str, as_of: AsOf = Non
     )
 
 
+def applications_by_candidate_country(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None
+) -> DataFrame:
+    """Hiring demand and acceptance per candidate country."""
+    return profiles.applications_by_candidate_country(
+        _af(spark, data_dir, resolve_as_of(as_of), "candidate_id", "status"),
+        _raw(spark, data_dir, "candidates"),
+    )
+
+
 # Job history ------------------------------------------------------------------------
 
 

@@ -50,6 +50,7 @@ CASES = {
     "top_5_applicants_per_role": profiles_sql.TOP_5_APPLICANTS_PER_ROLE,
     "institution_success_rate": profiles_sql.INSTITUTION_SUCCESS_RATE,
     "candidate_profile_wide": profiles_sql.CANDIDATE_PROFILE_WIDE,
+    "applications_by_candidate_country": profiles_sql.APPLICATIONS_BY_CANDIDATE_COUNTRY,
     "primary_key_violations": quality_sql.PRIMARY_KEY_VIOLATIONS,
     "foreign_key_orphans": quality_sql.FOREIGN_KEY_ORPHANS,
     "schema_violations": quality_sql.SCHEMA_VIOLATIONS,
@@ -67,11 +68,12 @@ CASES = {
     "applications_final_partition_overwrite": curation_sql.APPLICATIONS_FINAL_PARTITION_OVERWRITE,
 }
 
-# Queries whose month range ends at the as-of date need it passed as well.
+# The real-shaped tables and the small copy with NULLs, repeated rows and repeated keys.
 DATASETS = ["sf001", "odd"]
 
 
 def run_job(spark, name, data_dir, tmp_path):
+    """Run a job with the fixed as-of date and, for writing jobs, a fresh target folder."""
     fn = getattr(jobs, name)
     params = inspect.signature(fn).parameters
     kwargs = {}
