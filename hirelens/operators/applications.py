@@ -155,11 +155,13 @@ def late_arriving_applications(
     apps = distinct_by_id(applications.select("application_id", "application_date")).where(
         F.col("application_date").isNotNull()
     )
-    bounds = apps.agg(F.min("application_id").alias("lo"), F.max("application_id").alias("hi"))
-    width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(buckets)), F.lit(1))
-    bucketed = apps.crossJoin(F.broadcast(bounds)).withColumn(
-        "bucket", ((F.col("application_id") - F.col("lo")) / width).cast("long")
-    ).drop("lo", "hi")
+    lo, hi = apps.agg(F.min("application_id"), F.max("application_id")).first()
+    if lo is None:
+        lo, hi = 0, 0
+    width = max(-(-(hi - lo + 1) // buckets), 1)
+    bucketed = apps.withColumn(
+        "bucket", F.floor((F.col("application_id") - F.lit(lo)) / F.lit(width)).cast("long")
+    )
     inner = Window.partitionBy("bucket").orderBy("application_id").rowsBetween(
         Window.unboundedPreceding, -1
     )

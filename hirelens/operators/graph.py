@@ -80,13 +80,14 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 1000,
-    rounds_per_check: int = 5,
 ) -> DataFrame:
     """PageRank over weighted directed edges (src, dst, weight).
 
     A node without outgoing edges spreads its rank evenly over all nodes, so
-    the ranks always sum to 1.  Iterates until the L1 change of one round is
-    below ``tol``.  Returns (node, rank).
+    the ranks always sum to 1.  Each round is checkpointed, so plans stay one
+    round deep; the dangling mass travels as a scalar computed together with
+    the round's change.  Iterates until the L1 change of
+    a round is below ``tol``.  Returns (node, rank).
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -112,38 +113,30 @@ def pagerank(
         F.lit(1.0 / n).alias("rank"),
     ).checkpoint()
     base = (1.0 - damping) / n
-    rounds = 0
-    while rounds < max_rounds:
-        prev = ranks
-        for _ in range(rounds_per_check):
-            dangling = ranks.where(~F.col("has_out")).agg(
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling")
-            )
-            contrib = (
-                links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy("dst")
-                .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
-            )
-            last = ranks.select("node", "has_out", F.col("rank").alias("old"))
-            ranks = (
-                last.join(contrib, last.node == contrib.dst, "left")
-                .crossJoin(F.broadcast(dangling))
-                .select(
-                    "node",
-                    "has_out",
-                    (
-                        F.lit(base)
-                        + F.lit(damping)
-                        * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("dangling") / F.lit(float(n)))
-                    ).alias("rank"),
-                    "old",
-                )
+    dangling_mass = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
+    dangling = ranks.agg(dangling_mass).first()[0]
+    for _ in range(max_rounds):
+        contrib = (
+            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            .groupBy("dst")
+            .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
+        )
+        nxt = (
+            ranks.join(contrib, ranks.node == contrib.dst, "left")
+            .select(
+                "node",
+                "has_out",
+                (
+                    F.lit(base)
+                    + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n))
+                ).alias("rank"),
+                F.col("rank").alias("old"),
             )
-            rounds += 1
-        ranks = ranks.checkpoint()
-        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = ranks.drop("old")
-        del prev
+            .checkpoint()
+        )
+        # One pass gives both the change of this round and the next dangling mass.
+        delta, dangling = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), dangling_mass).first()
+        ranks = nxt.drop("old")
         if delta is not None and delta < tol:
             break
     return ranks.select("node", "rank")
