@@ -126,9 +126,19 @@ def candidates_final(
     candidates: DataFrame,
     work_experience_final_df: DataFrame,
     as_of: dt.date | str | None = None,
+    ties: str = "first",
 ) -> DataFrame:
-    """Candidates with validated contacts and their career profile (one row per candidate)."""
+    """Candidates with validated contacts and their career profile.
+
+    With ``ties="first"`` (the default) each candidate has one row, the
+    current role coming from the latest end, then latest start, then highest
+    experience id.  With ``ties="keep"`` a candidate whose latest end date is
+    shared by several jobs gets one row per such job, each with that job's
+    title, as a join against all latest jobs would give.
+    """
     as_of = resolve_as_of(as_of)
+    if ties not in ("first", "keep"):
+        raise ValueError("ties must be 'first' or 'keep'")
     profile = career_profile(work_experience_final_df, as_of).select(
         "candidate_id",
         "total_years_experience",
@@ -140,6 +150,17 @@ def candidates_final(
     cleaned = candidates.withColumns(
         {"phone": cleaning.valid_phone("phone"), "email": cleaning.valid_email("email")}
     )
+    if ties == "keep":
+        latest = work_experience_final_df.select(
+            "candidate_id", F.col("end_date").alias("_end"), F.col("job_title").alias("_title")
+        )
+        ends = career_profile(work_experience_final_df, as_of).select(
+            "candidate_id", F.col("latest_end_date").alias("_end")
+        )
+        tied = latest.join(ends, ["candidate_id", "_end"]).select("candidate_id", "_title")
+        profile = profile.join(tied, "candidate_id", "left").withColumn(
+            "current_role", F.col("_title")
+        ).drop("_title")
     out = cleaned.join(profile, "candidate_id", "left")
     return out.withColumn(
         "is_currently_employed", F.coalesce(F.col("is_currently_employed"), F.lit(0))

@@ -249,3 +249,20 @@ def test_year_bounds_ignore_null_candidates(spark):
     assert out[1]["first_degree_start_year"] is None and out[2]["highest_degree_completion_year"] is None
     assert out[3]["start_year"] is None and out[3]["time_to_degree_completion"] is None
     assert out[3]["highest_degree_completion_year"] == 2020 and out[3]["institution"] == "Unknown"
+
+
+def test_candidates_final_ties(spark):
+    work = _jobs(
+        spark,
+        [
+            (1, 1, "A", "X", D("2020-01-01"), None, None),
+            (2, 1, "B", "X", D("2022-01-01"), None, None),
+        ],
+    )
+    cands = spark.createDataFrame([(1, "N", None, None, None, None, None, None, None)], schemas.CANDIDATES)
+    wef = curated.work_experience_final(work, EDGE_AS_OF)
+    one = curated.candidates_final(cands, wef, EDGE_AS_OF).collect()
+    assert [r["current_role"] for r in one] == ["B"]
+    kept = curated.candidates_final(cands, wef, EDGE_AS_OF, ties="keep").collect()
+    assert sorted(r["current_role"] for r in kept) == ["A", "B"]
+    assert all(r["job_changes"] == 2 for r in kept)
