@@ -66,16 +66,17 @@ def work_experience_final(
 ) -> DataFrame:
     """One row per job: cleaned text, closed end date, tenure and gap since the previous job.
 
-    Duplicates are removed after hash-partitioning on the candidate, so the
-    de-duplication and the previous-job window share one shuffle.
+    Copies are removed first with map-side combining, so even a very large
+    group of identical rows reaches one reducer as at most one row per map
+    task; the previous-job window then shuffles by candidate.
+
+    ``work_experience`` may be narrowed to experience_id, candidate_id and the
+    two dates plus whatever a consumer needs; only text columns present are
+    filled.
     """
     as_of = resolve_as_of(as_of)
     keys = candidate_partition(work_experience, "experience_id")
-    jobs = (
-        work_experience.withColumns({"_k0": keys[0], "_k1": keys[1]})
-        .repartition("_k0", "_k1")
-        .dropDuplicates(["_k0", "_k1", "experience_id"])
-    )
+    jobs = distinct_by_id(work_experience).withColumns({"_k0": keys[0], "_k1": keys[1]})
     jobs = closed_jobs(jobs, as_of, distinct=False)
     w = Window.partitionBy("_k0", "_k1").orderBy(
         F.col("start_date").asc_nulls_first(), F.col("experience_id").asc()

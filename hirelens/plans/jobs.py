@@ -47,8 +47,17 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _wef(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
-    return curated.work_experience_final(_raw(spark, data_dir, "work_experience"), as_of)
+JOB_KEYS = ("experience_id", "candidate_id", "start_date", "end_date")
+
+
+def _wef(
+    spark: SparkSession, data_dir: str, as_of: dt.date, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """work_experience_final; with ``columns``, narrowed to the id, candidate, dates and those."""
+    raw = _raw(spark, data_dir, "work_experience")
+    if columns is not None:
+        raw = raw.select(*JOB_KEYS, *columns)
+    return curated.work_experience_final(raw, as_of)
 
 
 def _af(spark: SparkSession, data_dir: str, as_of: dt.date, *columns: str) -> DataFrame:
@@ -61,7 +70,7 @@ def _af(spark: SparkSession, data_dir: str, as_of: dt.date, *columns: str) -> Da
 
 def _cf(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return curated.candidates_final(
-        _raw(spark, data_dir, "candidates"), _wef(spark, data_dir, as_of), as_of
+        _raw(spark, data_dir, "candidates"), _wef(spark, data_dir, as_of, ("job_title",)), as_of
     )
 
 
@@ -110,7 +119,7 @@ def top_10_candidates_by_experience(
     spark: SparkSession, data_dir: str, as_of: AsOf = None
 ) -> DataFrame:
     """The ten candidates with the most summed job tenure."""
-    return reports.top_candidates_by_experience(_wef(spark, data_dir, resolve_as_of(as_of)), 10)
+    return reports.top_candidates_by_experience(_wef(spark, data_dir, resolve_as_of(as_of), ()), 10)
 
 
 def applications_per_job_role(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -169,7 +178,7 @@ def job_tenure_years(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
 
 def employment_gap_days(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """The previous job's end and the gap in days, per job."""
-    return careers.employment_gap_days(_wef(spark, data_dir, resolve_as_of(as_of)))
+    return careers.employment_gap_days(_wef(spark, data_dir, resolve_as_of(as_of), ()))
 
 
 def latest_job_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -347,12 +356,14 @@ def job_title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employment_gap_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per candidate: gaps, overlaps and gap lengths."""
-    return careers.employment_gap_summary(_wef(spark, data_dir, resolve_as_of(as_of)))
+    return careers.employment_gap_summary(_wef(spark, data_dir, resolve_as_of(as_of), ()))
 
 
 def company_tenure_stats(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per employer: jobs, people, mean and median job length."""
-    return careers.company_tenure_stats(_wef(spark, data_dir, resolve_as_of(as_of)))
+    return careers.company_tenure_stats(
+        _wef(spark, data_dir, resolve_as_of(as_of), ("company_name",))
+    )
 
 
 def degree_to_first_job_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,7 +465,9 @@ def approx_tenure_quantiles_by_title(
     spark: SparkSession, data_dir: str, as_of: AsOf = None
 ) -> DataFrame:
     """Approximate median and 90th percentile job length per title."""
-    return approx.approx_tenure_quantiles_by_title(_wef(spark, data_dir, resolve_as_of(as_of)))
+    return approx.approx_tenure_quantiles_by_title(
+        _wef(spark, data_dir, resolve_as_of(as_of), ("job_title",))
+    )
 
 
 def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
