@@ -12,15 +12,11 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelens.config import resolve_as_of
-from hirelens.operators import curated, reports
+from hirelens.operators import curated, quality, reports
 from hirelens.sources.sinks import write_csv_report, write_table
-from hirelens.sources.tables import read_curated_tables, read_raw_tables
-
-CURATED_ORDER = ("work_experience_final", "candidates_final", "applications_final", "education_final")
-
+from hirelens.sources.tables import extract_summary, read_curated_tables, read_raw_tables
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) -> DataFrame:
     return spark.createDataFrame(rows, f"{name_col} string, row_count bigint")
@@ -56,10 +52,20 @@ def curate_tables(
 
 
 def curate_all_tables(
-    spark: SparkSession, data_dir: str, target: str, as_of: dt.date | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str,
+    as_of: dt.date | str | None = None,
+    require_gate: bool = False,
 ) -> DataFrame:
-    """Read the raw tables (schemas checked), write the curated tables, return (table_name, row_count)."""
+    """Read the raw tables (schemas checked), write the curated tables, return (table_name, row_count).
+
+    With ``require_gate`` the key, parent and schema checks must all pass
+    before anything is written.
+    """
     raw = read_raw_tables(spark, data_dir)
+    if require_gate:
+        quality.require_quality_gate(raw)
     return _counts(spark, curate_tables(spark, raw, target, as_of), "table_name")
 
 
@@ -116,10 +122,4 @@ def curate_then_report(
 
 def extract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four raw tables by name and summarise what was loaded."""
-    from hirelens.sources.tables import extract_summary
-
     return extract_summary(spark, read_raw_tables(spark, data_dir))
-
-
-def report_row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -184,3 +184,13 @@ def test_extract_counts(spark, tiny):
 def test_as_of_defaults_to_today(spark, tiny):
     row = jobs.application_age_days(spark, tiny).where(F.col("application_date").isNotNull()).first()
     assert row["days_since_application"] == (dt.date.today() - row["application_date"]).days
+
+
+def test_quality_gate_blocks_curation(spark, tiny, tmp_path):
+    from hirelens.operators.quality import QualityGateFailed
+
+    target = tmp_path / "gated"
+    # the tables hold orphans and repeated rows, so the gate must refuse them
+    with pytest.raises(QualityGateFailed):
+        curation.curate_all_tables(spark, tiny, str(target), AS_OF, require_gate=True)
+    assert not target.exists()
