@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelens.config import resolve_as_of
 from hirelens.functions import cleaning, dates
+from hirelens.operators import ordered
 
 JOB_TEXT_COLUMNS = ("job_title", "company_name", "description")
 EDUCATION_TEXT_COLUMNS = ("degree", "institution")
@@ -62,13 +63,15 @@ def job_order(df: DataFrame) -> Window:
 
 
 def work_experience_final(
-    work_experience: DataFrame, as_of: dt.date | str | None = None
+    work_experience: DataFrame, as_of: dt.date | str | None = None, hot_rows: int = 2_000_000
 ) -> DataFrame:
     """One row per job: cleaned text, closed end date, tenure and gap since the previous job.
 
     Copies are removed first with map-side combining, so even a very large
     group of identical rows reaches one reducer as at most one row per map
-    task; the previous-job window then shuffles by candidate.
+    task; the previous-job window then shuffles by candidate.  A candidate
+    with more than ``hot_rows`` jobs is split into date ranges so no single
+    task orders their whole history (see :mod:`hirelens.operators.ordered`).
 
     ``work_experience`` may be narrowed to experience_id, candidate_id and the
     two dates plus whatever a consumer needs; only text columns present are
@@ -78,15 +81,14 @@ def work_experience_final(
     keys = candidate_partition(work_experience, "experience_id")
     jobs = distinct_by_id(work_experience).withColumns({"_k0": keys[0], "_k1": keys[1]})
     jobs = closed_jobs(jobs, as_of, distinct=False)
-    w = Window.partitionBy("_k0", "_k1").orderBy(
-        F.col("start_date").asc_nulls_first(), F.col("experience_id").asc()
+    jobs = ordered.previous_value(
+        jobs, ["_k0", "_k1"], "start_date", "experience_id", "end_date", "_prev", hot_rows=hot_rows
     )
-    prev_end = F.lag("end_date").over(w)
     return (
         jobs.withColumn("number_of_years", dates.tenure_years("start_date", "end_date"))
-        .withColumn("prev_end_date", F.when(F.col("candidate_id").isNotNull(), prev_end))
+        .withColumn("prev_end_date", F.when(F.col("candidate_id").isNotNull(), F.col("_prev")))
         .withColumn("gap_days_between_jobs", dates.gap_days("prev_end_date", "start_date"))
-        .drop("_k0", "_k1")
+        .drop("_k0", "_k1", "_prev")
     )
 
 
