@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.config import resolve_as_of
 from hirelens.functions import dates
+from hirelens.operators import ordered
 from hirelens.operators.curated import distinct_by_id
 from hirelens.operators.reports import status_count
 
@@ -124,10 +125,9 @@ def days_between_applications(applications: DataFrame) -> DataFrame:
     apps = distinct_by_id(
         applications.select("candidate_id", "application_id", "application_date")
     ).where(F.col("candidate_id").isNotNull() & F.col("application_date").isNotNull())
-    w = Window.partitionBy("candidate_id").orderBy("application_date", "application_id")
-    gaps = apps.withColumn(
-        "gap", F.datediff("application_date", F.lag("application_date").over(w))
-    )
+    gaps = ordered.previous_value(
+        apps, ["candidate_id"], "application_date", "application_id", "application_date", "_prev"
+    ).withColumn("gap", F.datediff("application_date", "_prev"))
     per = gaps.groupBy("candidate_id").agg(
         F.count(F.lit(1)).alias("n_applications"),
         F.datediff(F.max("application_date"), F.min("application_date")).alias("_span"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.config import resolve_as_of
 from hirelens.functions import cleaning, dates
+from hirelens.operators import ordered
 from hirelens.operators.curated import closed_jobs, distinct_by_id
 
 
@@ -130,19 +131,11 @@ def label_periods(jobs: DataFrame, start: str, end: str, adjoin_days: int = 0) -
     """Number each candidate's merged periods (gaps-and-islands).
 
     Jobs are ordered by start; a job opens a new period when it starts more
-    than ``adjoin_days`` after the latest end of all earlier jobs.  The
-    running maximum and running sum are ordinary windows per candidate.
+    than ``adjoin_days`` after the latest end of all earlier jobs.  Very
+    large candidates are split into date ranges (see operators.ordered).
     """
-    order = Window.partitionBy("candidate_id").orderBy(
-        F.col(start), F.col(end), F.col("experience_id")
-    )
-    prior = order.rowsBetween(Window.unboundedPreceding, -1)
-    prev_max_end = F.max(end).over(prior)
-    new_period = F.when(
-        prev_max_end.isNull() | (F.datediff(F.col(start), prev_max_end) > adjoin_days), 1
-    ).otherwise(0)
-    return jobs.withColumn("_new", new_period).withColumn(
-        "period_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return ordered.number_islands(
+        jobs, ["candidate_id"], start, end, "experience_id", adjoin_days, "period_no"
     )
 
 
@@ -293,14 +286,13 @@ def job_title_transitions(work_experience: DataFrame) -> DataFrame:
         ).where(F.col("candidate_id").isNotNull()),
         ["job_title"],
     )
-    w = Window.partitionBy("candidate_id").orderBy(
-        F.col("start_date").asc_nulls_first(), F.col("experience_id")
+    # Each job paired with the previous one of its candidate; very large
+    # candidates are split into date ranges (see operators.ordered).
+    moves = ordered.previous_value(
+        jobs, ["candidate_id"], "start_date", "experience_id", "job_title", "from_title"
+    ).select("candidate_id", "from_title", F.col("job_title").alias("to_title")).where(
+        F.col("from_title").isNotNull()
     )
-    moves = jobs.select(
-        "candidate_id",
-        F.col("job_title").alias("from_title"),
-        F.lead("job_title").over(w).alias("to_title"),
-    ).where(F.col("to_title").isNotNull())
     per_candidate = moves.groupBy("from_title", "to_title", "candidate_id").agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import cleaning, text
-from hirelens.operators import graph
+from hirelens.operators import graph, ordered
 from hirelens.operators.curated import distinct_by_id
 
 
@@ -84,12 +84,9 @@ def career_moves(work_experience: DataFrame) -> DataFrame:
     jobs = distinct_by_id(
         work_experience.select("experience_id", "candidate_id", "company_name", "start_date")
     ).where(F.col("candidate_id").isNotNull())
-    w = Window.partitionBy("candidate_id").orderBy(
-        F.col("start_date").asc_nulls_first(), F.col("experience_id")
-    )
-    pairs = jobs.select(
-        F.col("company_name").alias("src"), F.lead("company_name").over(w).alias("dst")
-    )
+    pairs = ordered.previous_value(
+        jobs, ["candidate_id"], "start_date", "experience_id", "company_name", "src"
+    ).select("src", F.col("company_name").alias("dst"))
     return pairs.where(
         ~cleaning.is_blank(F.col("src")) & ~cleaning.is_blank(F.col("dst")) & (F.col("src") != F.col("dst"))
     )

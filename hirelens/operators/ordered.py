@@ -1,4 +1,11 @@
-"""Ordered per-key operators that stay parallel when one key holds a large share of rows."""
+"""Ordered per-key operators that stay parallel when one key holds a large share of rows.
+
+A window per key sorts all of a key's rows in one task.  These operators
+find the few largest keys, cut each into ranges at quantiles of the leading
+order column (equal values always share a range, NULLs form the first
+range), compute the window inside each range in parallel, and combine the
+ranges through a small table with one row per (key, range).
+"""
 
 from __future__ import annotations
 
@@ -7,6 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+HOT_ROWS = 2_000_000
+MAX_HOT_KEYS = 10_000
+SPLITS = 64
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, limit: int) -> list[tuple]:
     """Up to ``limit`` keys holding more than ``min_rows`` rows, largest first.
@@ -25,7 +36,53 @@ def _is_hot(keys: Sequence[str], hot: list[tuple]) -> Column:
     if len(keys) == 1:
         return F.col(keys[0]).isin([h[0] for h in hot])
     packed = F.struct(*[F.col(k) for k in keys])
-    return packed.isin([F.struct(*[F.lit(v) for v in h]) for h in hot])
+    return packed.isin([F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, h)]) for h in hot])
+
+
+def assign_ranges(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_date: str,
+    hot_rows: int = HOT_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    splits: int = SPLITS,
+) -> tuple[DataFrame, list[tuple]]:
+    """Add ``_range``: 0 for ordinary keys; for hot keys -1 for NULL dates, else the
+    number of quantile bounds below the date.  Returns the frame and the hot keys."""
+    hot = hot_keys(df, keys, hot_rows, max_hot_keys)
+    if not hot:
+        return df.withColumn("_range", F.lit(0)), hot
+    day = F.unix_date(F.col(order_date))
+    points = [i / splits for i in range(1, splits)]
+    # One row per hot key, so this table is bounded by ``max_hot_keys``.
+    bounds = (
+        df.where(_is_hot(keys, hot) & F.col(order_date).isNotNull())
+        .groupBy(*keys)
+        .agg(F.percentile_approx(day, points, 10_000).alias("_bounds"))
+    )
+    ranged = (
+        df.join(F.broadcast(bounds), list(keys), "left")
+        .withColumn(
+            "_range",
+            F.when(F.col("_bounds").isNull(), F.lit(0))
+            .when(F.col(order_date).isNull(), F.lit(-1))
+            .otherwise(F.size(F.filter("_bounds", lambda b: b < day))),
+        )
+        .drop("_bounds")
+    )
+    return ranged, hot
+
+
+def _carry(ranked: DataFrame, keys: Sequence[str], hot: list[tuple], aggs: dict[str, Column], prefix) -> DataFrame:
+    """Per (hot key, range): ``aggs`` over the range, then ``prefix`` over earlier ranges.
+
+    The result has one row per hot key and range, so it is broadcast.
+    """
+    per_range = ranked.where(_is_hot(keys, hot)).groupBy(*keys, "_range").agg(
+        *[expr.alias(name) for name, expr in aggs.items()]
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_range")
+    return per_range.select(*keys, "_range", *prefix(earlier))
 
 
 def previous_value(
@@ -35,43 +92,16 @@ def previous_value(
     tiebreak: str,
     value: str,
     out: str,
-    hot_rows: int = 2_000_000,
-    max_hot_keys: int = 10_000,
-    splits: int = 64,
+    hot_rows: int = HOT_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    splits: int = SPLITS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key, ordered by
     ``order_date`` (NULL first) then ``tiebreak``; NULL for a key's first row.
 
-    Ordinary keys are handled by one window per key.  A key with more than
-    ``hot_rows`` rows (at most ``max_hot_keys`` of the largest) is cut into
-    up to ``splits`` ranges at quantiles of ``order_date``: equal dates always
-    share a range, and NULL dates form the first range.  Each range is
-    ordered in its own task, and the first row of a range takes the last row
-    of the nearest earlier range from a small per-range table.
+    The first row of a range takes the last row of the nearest earlier range.
     """
-    hot = hot_keys(df, keys, hot_rows, max_hot_keys)
-    day = F.unix_date(F.col(order_date))
-    if hot:
-        is_hot = _is_hot(keys, hot)
-        points = [i / splits for i in range(1, splits)]
-        # One row per hot key, so this table is bounded by ``max_hot_keys``.
-        bounds = (
-            df.where(is_hot & F.col(order_date).isNotNull())
-            .groupBy(*keys)
-            .agg(F.percentile_approx(day, points, 10_000).alias("_bounds"))
-        )
-        part = (
-            df.join(F.broadcast(bounds), list(keys), "left")
-            .withColumn(
-                "_range",
-                F.when(F.col("_bounds").isNull(), F.lit(0))
-                .when(F.col(order_date).isNull(), F.lit(-1))
-                .otherwise(F.size(F.filter("_bounds", lambda b: b < day))),
-            )
-            .drop("_bounds")
-        )
-    else:
-        part = df.withColumn("_range", F.lit(0))
+    part, hot = assign_ranges(df, keys, order_date, hot_rows, max_hot_keys, splits)
     order = [F.col(order_date).asc_nulls_first(), F.col(tiebreak).asc()]
     w = Window.partitionBy(*keys, "_range").orderBy(*order)
     ranked = part.withColumns(
@@ -79,15 +109,82 @@ def previous_value(
     )
     if not hot:
         return ranked.withColumn(out, F.col("_inner")).drop("_inner", "_first", "_range")
-    last = (
-        ranked.where(_is_hot(keys, hot))
-        .groupBy(*keys, "_range")
-        .agg(F.max_by(value, F.struct(order_date, tiebreak)).alias("_last"))
+    carried = _carry(
+        ranked,
+        keys,
+        hot,
+        {"_last": F.max_by(value, F.struct(order_date, tiebreak))},
+        lambda earlier: [F.lag("_last").over(earlier).alias("_carry")],
     )
-    carried = last.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_range"))
-    ).drop("_last")
     joined = ranked.join(F.broadcast(carried), [*keys, "_range"], "left")
     return joined.withColumn(
         out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inner"))
     ).drop("_inner", "_first", "_range", "_carry")
+
+
+def number_islands(
+    df: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    tiebreak: str,
+    adjoin_days: int = 0,
+    out: str = "period_no",
+    hot_rows: int = HOT_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    splits: int = SPLITS,
+) -> DataFrame:
+    """Number merged periods per key (gaps and islands) over rows ordered by start, end, id.
+
+    A row opens a new period when it starts more than ``adjoin_days`` after
+    the latest end of all earlier rows of its key.  Both the running maximum
+    of earlier ends and the running count of period openings are computed
+    inside each range and completed with the maxima and counts of earlier
+    ranges.
+    """
+    part, hot = assign_ranges(df, keys, start, hot_rows, max_hot_keys, splits)
+    order = [F.col(start), F.col(end), F.col(tiebreak)]
+    w = Window.partitionBy(*keys, "_range").orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    inner_max = F.max(end).over(before)
+    if hot:
+        maxes = _carry(
+            part,
+            keys,
+            hot,
+            {"_rmax": F.max(end)},
+            lambda earlier: [
+                F.max("_rmax")
+                .over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+                .alias("_carry_max")
+            ],
+        )
+        part = part.join(F.broadcast(maxes), [*keys, "_range"], "left")
+        prev_max = F.greatest(inner_max, F.col("_carry_max"))
+    else:
+        prev_max = inner_max
+    flagged = part.withColumn(
+        "_new",
+        F.when(
+            prev_max.isNull() | (F.datediff(F.col(start), prev_max) > adjoin_days), 1
+        ).otherwise(0),
+    )
+    numbered = flagged.withColumn("_inner_no", F.sum("_new").over(upto))
+    if not hot:
+        return numbered.withColumn(out, F.col("_inner_no")).drop("_new", "_inner_no", "_range")
+    counts = _carry(
+        flagged,
+        keys,
+        hot,
+        {"_rnew": F.sum("_new")},
+        lambda earlier: [
+            F.sum("_rnew")
+            .over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_carry_no")
+        ],
+    )
+    joined = numbered.join(F.broadcast(counts), [*keys, "_range"], "left")
+    return joined.withColumn(
+        out, F.col("_inner_no") + F.coalesce(F.col("_carry_no"), F.lit(0))
+    ).drop("_new", "_inner_no", "_range", "_carry_no", "_carry_max")

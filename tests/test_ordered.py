@@ -52,3 +52,19 @@ def test_curated_jobs_same_with_hot_candidates(spark):
     forced = curated.work_experience_final(raw, AS_OF, hot_rows=5)
     normal = curated.work_experience_final(raw, AS_OF)
     assert_same_rows(rows(forced), rows(normal))
+
+
+def test_islands_split_matches_plain_windows(spark):
+    df = _history(spark).where(F.col("start").isNotNull()).withColumnRenamed("eid", "experience_id")
+    df = df.where(F.col("end") >= F.col("start")).withColumnRenamed("cid", "candidate_id")
+    order = Window.partitionBy("candidate_id").orderBy("start", "end", "experience_id")
+    prev_max = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.when(prev_max.isNull() | (F.datediff("start", prev_max) > 0), 1).otherwise(0)
+    plain = df.withColumn("_new", new).withColumn(
+        "period_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    ).drop("_new")
+    for hot_rows in (10, 10**9):
+        got = ordered.number_islands(
+            df, ["candidate_id"], "start", "end", "experience_id", 0, "period_no", hot_rows=hot_rows, splits=16
+        )
+        assert_same_rows(rows(got), rows(plain))
