@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the application-flow operators, over the raw tables."""
+"""Expected-result SQL (DuckDB dialect) for the application-flow operators, over the raw tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the approximate aggregates that have an exact answer."""
+"""Expected-result SQL (DuckDB dialect) for the approximate aggregates that have an exact answer."""
 
 APPROX_TOP_COMPANIES = """
 SELECT company_name, count(*) AS approx_jobs FROM work_experience

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the curated tables, used to test the Spark operators.
+"""Expected-result SQL (DuckDB dialect) for the curated tables, used to test the Spark operators.
 
 Each constant reads the raw tables as views named ``candidates``,
 ``work_experience``, ``education`` and ``applications``.  ``:as_of`` stands

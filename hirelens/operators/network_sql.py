@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the record-linkage operators with an exact answer."""
+"""Expected-result SQL (DuckDB dialect) for the record-linkage operators with an exact answer."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks, built from the declared schemas."""
+"""Expected-result SQL (DuckDB dialect) for the data-quality checks, built from the declared schemas."""
 
 from __future__ import annotations
 

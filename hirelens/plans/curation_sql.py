@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what the pipelines write, over the raw tables."""
+"""Expected-result SQL (DuckDB dialect) for what the pipelines write, over the raw tables."""
 
 from __future__ import annotations
 

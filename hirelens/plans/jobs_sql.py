@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the single-operator jobs defined in :mod:`hirelens.plans.jobs`."""
+"""Expected-result SQL (DuckDB dialect) for the single-operator jobs defined in :mod:`hirelens.plans.jobs`."""
 
 from __future__ import annotations
 

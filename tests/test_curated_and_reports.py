@@ -1,4 +1,4 @@
-"""The curated tables and reports agree with their reference SQL on real and odd inputs."""
+"""The curated tables and reports agree with their expected-result SQL on real and odd inputs."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def _run(spark, name, data_dir):
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, dataset, name, sql, ordered):
+def test_matches_expected_sql(spark, request, dataset, name, sql, ordered):
     data_dir = request.getfixturevalue(dataset)
     got = rows(_run(spark, name, data_dir))
     want = duck(data_dir, curated_sql.render(sql, AS_OF))

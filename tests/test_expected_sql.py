@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB does."""
+"""Every job with an expected-result SQL statement returns the same rows as DuckDB does."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ def run_job(spark, name, data_dir, tmp_path):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, request, tmp_path, dataset, name):
+def test_job_matches_expected_sql(spark, request, tmp_path, dataset, name):
     data_dir = request.getfixturevalue(dataset)
     got = rows(run_job(spark, name, data_dir, tmp_path))
     want = duck(data_dir, curated_sql.render(CASES[name], AS_OF))
