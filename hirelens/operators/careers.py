@@ -45,13 +45,18 @@ def employment_gap_days(work_experience_final_df: DataFrame) -> DataFrame:
 
 
 def latest_job_rows(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Every job whose end equals its candidate's latest end; ties are all kept."""
-    jobs = closed_jobs(work_experience.select(*["experience_id", "candidate_id", "job_title", "start_date", "end_date"]), as_of).where(F.col("candidate_id").isNotNull())
-    w = Window.partitionBy("candidate_id").orderBy(F.col("end_date").desc())
-    return (
-        jobs.withColumn("_r", F.rank().over(w))
-        .where(F.col("_r") == 1)
-        .select("candidate_id", "experience_id", "job_title", "end_date")
+    """Every job whose end equals its candidate's latest end; ties are all kept.
+
+    The latest end is aggregated per candidate (combined map-side) and joined
+    back on (candidate, end date), so no task orders one candidate's whole
+    history.
+    """
+    jobs = closed_jobs(
+        work_experience.select("experience_id", "candidate_id", "job_title", "end_date"), as_of
+    ).where(F.col("candidate_id").isNotNull())
+    latest = jobs.groupBy("candidate_id").agg(F.max("end_date").alias("end_date"))
+    return jobs.join(latest, ["candidate_id", "end_date"], "left_semi").select(
+        "candidate_id", "experience_id", "job_title", "end_date"
     )
 
 

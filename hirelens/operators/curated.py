@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.config import resolve_as_of
@@ -55,13 +55,6 @@ def closed_jobs(
     )
 
 
-def job_order(df: DataFrame) -> Window:
-    """A candidate's jobs ordered by start date (NULL first), then experience id."""
-    return Window.partitionBy(*candidate_partition(df, "experience_id")).orderBy(
-        F.col("start_date").asc_nulls_first(), F.col("experience_id").asc()
-    )
-
-
 def work_experience_final(
     work_experience: DataFrame, as_of: dt.date | str | None = None, hot_rows: int = 2_000_000
 ) -> DataFrame:
@@ -188,16 +181,28 @@ def applications_final(applications: DataFrame, as_of: dt.date | str | None = No
 
 
 def education_final(education: DataFrame) -> DataFrame:
-    """One row per degree with integer years, duration and the candidate's year bounds."""
+    """One row per degree with integer years, duration and the candidate's year bounds.
+
+    The bounds are aggregated per candidate (combined map-side) and joined
+    back, so a candidate with very many rows becomes a skewed join that
+    adaptive execution can split rather than one window task.  Rows without a
+    candidate match nothing and keep NULL bounds.
+    """
     edu = cleaning.fill_blank_columns(education, EDUCATION_TEXT_COLUMNS).withColumns(
         {
             "start_year": cleaning.year_value("start_year"),
             "completion_year": cleaning.year_value("completion_year"),
         }
     )
-    w = Window.partitionBy(*candidate_partition(edu, "education_id"))
-    has_cid = F.col("candidate_id").isNotNull()
-    return edu.select(
+    bounds = (
+        edu.where(F.col("candidate_id").isNotNull())
+        .groupBy("candidate_id")
+        .agg(
+            F.min("start_year").alias("first_degree_start_year"),
+            F.max("completion_year").alias("highest_degree_completion_year"),
+        )
+    )
+    return edu.join(bounds, "candidate_id", "left").select(
         "candidate_id",
         "education_id",
         "degree",
@@ -205,8 +210,8 @@ def education_final(education: DataFrame) -> DataFrame:
         "start_year",
         "completion_year",
         (F.col("completion_year") - F.col("start_year")).alias("time_to_degree_completion"),
-        F.when(has_cid, F.min("start_year").over(w)).alias("first_degree_start_year"),
-        F.when(has_cid, F.max("completion_year").over(w)).alias("highest_degree_completion_year"),
+        "first_degree_start_year",
+        "highest_degree_completion_year",
     )
 
 
