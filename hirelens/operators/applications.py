@@ -126,7 +126,13 @@ def days_between_applications(applications: DataFrame) -> DataFrame:
         applications.select("candidate_id", "application_id", "application_date")
     ).where(F.col("candidate_id").isNotNull() & F.col("application_date").isNotNull())
     gaps = ordered.previous_value(
-        apps, ["candidate_id"], "application_date", "application_id", "application_date", "_prev"
+        apps,
+        ["candidate_id"],
+        "application_date",
+        "application_id",
+        "application_date",
+        "_prev",
+        hot=ordered.raw_hot_keys(applications, "candidate_id"),
     ).withColumn("gap", F.datediff("application_date", "_prev"))
     per = gaps.groupBy("candidate_id").agg(
         F.count(F.lit(1)).alias("n_applications"),

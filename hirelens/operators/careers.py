@@ -65,9 +65,12 @@ def current_role_by_candidate(
 ) -> DataFrame:
     """Each candidate's latest role and whether they are employed at the as-of date."""
     as_of = resolve_as_of(as_of)
-    jobs = closed_jobs(work_experience.select(*["experience_id", "candidate_id", "job_title", "start_date", "end_date"]), as_of).where(
-        F.col("candidate_id").isNotNull()
-    )
+    jobs = closed_jobs(
+        work_experience.select(
+            "experience_id", "candidate_id", "job_title", "start_date", "end_date"
+        ),
+        as_of,
+    ).where(F.col("candidate_id").isNotNull())
     return (
         jobs.groupBy("candidate_id")
         .agg(
@@ -294,7 +297,13 @@ def job_title_transitions(work_experience: DataFrame) -> DataFrame:
     # Each job paired with the previous one of its candidate; very large
     # candidates are split into date ranges (see operators.ordered).
     moves = ordered.previous_value(
-        jobs, ["candidate_id"], "start_date", "experience_id", "job_title", "from_title"
+        jobs,
+        ["candidate_id"],
+        "start_date",
+        "experience_id",
+        "job_title",
+        "from_title",
+        hot=ordered.raw_hot_keys(work_experience, "candidate_id"),
     ).select("candidate_id", "from_title", F.col("job_title").alias("to_title")).where(
         F.col("from_title").isNotNull()
     )

@@ -74,8 +74,11 @@ def work_experience_final(
     keys = candidate_partition(work_experience, "experience_id")
     jobs = distinct_by_id(work_experience).withColumns({"_k0": keys[0], "_k1": keys[1]})
     jobs = closed_jobs(jobs, as_of, distinct=False)
+    # Large candidates are found on the raw key columns, which is cheap to scan.
+    raw_keys = work_experience.select(keys[0].alias("_k0"), keys[1].alias("_k1"))
+    hot = ordered.hot_keys(raw_keys, ["_k0", "_k1"], hot_rows, ordered.MAX_HOT_KEYS)
     jobs = ordered.previous_value(
-        jobs, ["_k0", "_k1"], "start_date", "experience_id", "end_date", "_prev", hot_rows=hot_rows
+        jobs, ["_k0", "_k1"], "start_date", "experience_id", "end_date", "_prev", hot=hot
     )
     return (
         jobs.withColumn("number_of_years", dates.tenure_years("start_date", "end_date"))

@@ -85,7 +85,13 @@ def career_moves(work_experience: DataFrame) -> DataFrame:
         work_experience.select("experience_id", "candidate_id", "company_name", "start_date")
     ).where(F.col("candidate_id").isNotNull())
     pairs = ordered.previous_value(
-        jobs, ["candidate_id"], "start_date", "experience_id", "company_name", "src"
+        jobs,
+        ["candidate_id"],
+        "start_date",
+        "experience_id",
+        "company_name",
+        "src",
+        hot=ordered.raw_hot_keys(work_experience, "candidate_id"),
     ).select("src", F.col("company_name").alias("dst"))
     return pairs.where(
         ~cleaning.is_blank(F.col("src")) & ~cleaning.is_blank(F.col("dst")) & (F.col("src") != F.col("dst"))

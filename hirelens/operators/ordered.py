@@ -30,6 +30,11 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, limit: int) -> l
     return [tuple(r[k] for k in keys) for r in top]
 
 
+def raw_hot_keys(raw: DataFrame, key: str) -> list[tuple]:
+    """Hot keys counted on one raw column, before any de-duplication (copies count too)."""
+    return hot_keys(raw.select(key), [key], HOT_ROWS, MAX_HOT_KEYS)
+
+
 def _is_hot(keys: Sequence[str], hot: list[tuple]) -> Column:
     if not hot:
         return F.lit(False)
@@ -46,10 +51,16 @@ def assign_ranges(
     hot_rows: int = HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
     splits: int = SPLITS,
+    hot: list[tuple] | None = None,
 ) -> tuple[DataFrame, list[tuple]]:
     """Add ``_range``: 0 for ordinary keys; for hot keys -1 for NULL dates, else the
-    number of quantile bounds below the date.  Returns the frame and the hot keys."""
-    hot = hot_keys(df, keys, hot_rows, max_hot_keys)
+    number of quantile bounds below the date.  Returns the frame and the hot keys.
+
+    ``hot`` may be given by the caller, for example counted on the raw key
+    column before an expensive de-duplication; otherwise it is counted on ``df``.
+    """
+    if hot is None:
+        hot = hot_keys(df, keys, hot_rows, max_hot_keys)
     if not hot:
         return df.withColumn("_range", F.lit(0)), hot
     day = F.unix_date(F.col(order_date))
@@ -73,7 +84,9 @@ def assign_ranges(
     return ranged, hot
 
 
-def _carry(ranked: DataFrame, keys: Sequence[str], hot: list[tuple], aggs: dict[str, Column], prefix) -> DataFrame:
+def _carry(
+    ranked: DataFrame, keys: Sequence[str], hot: list[tuple], aggs: dict[str, Column], prefix
+) -> DataFrame:
     """Per (hot key, range): ``aggs`` over the range, then ``prefix`` over earlier ranges.
 
     The result has one row per hot key and range, so it is broadcast.
@@ -95,13 +108,14 @@ def previous_value(
     hot_rows: int = HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
     splits: int = SPLITS,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key, ordered by
     ``order_date`` (NULL first) then ``tiebreak``; NULL for a key's first row.
 
     The first row of a range takes the last row of the nearest earlier range.
     """
-    part, hot = assign_ranges(df, keys, order_date, hot_rows, max_hot_keys, splits)
+    part, hot = assign_ranges(df, keys, order_date, hot_rows, max_hot_keys, splits, hot)
     order = [F.col(order_date).asc_nulls_first(), F.col(tiebreak).asc()]
     w = Window.partitionBy(*keys, "_range").orderBy(*order)
     ranked = part.withColumns(
@@ -133,6 +147,7 @@ def number_islands(
     hot_rows: int = HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
     splits: int = SPLITS,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """Number merged periods per key (gaps and islands) over rows ordered by start, end, id.
 
@@ -142,7 +157,7 @@ def number_islands(
     inside each range and completed with the maxima and counts of earlier
     ranges.
     """
-    part, hot = assign_ranges(df, keys, start, hot_rows, max_hot_keys, splits)
+    part, hot = assign_ranges(df, keys, start, hot_rows, max_hot_keys, splits, hot)
     order = [F.col(start), F.col(end), F.col(tiebreak)]
     w = Window.partitionBy(*keys, "_range").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
