@@ -68,7 +68,8 @@ def append_new_applications(
     if existing is not None:
         new = new.join(existing.select("application_id"), "application_id", "left_anti")
     write_table(new, f"{base}/data/run={run}")
-    marker = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc).isoformat())], "run int, committed_at string")
+    committed_at = dt.datetime.now(dt.timezone.utc).isoformat()
+    marker = spark.createDataFrame([(run, committed_at)], "run int, committed_at string")
     marker.write.mode("overwrite").parquet(f"{base}/_progress/run={run}")
     return run
 
