@@ -190,3 +190,37 @@ def late_arriving_applications(
         F.datediff(max_seen, F.col("application_date")).alias("lateness_days"),
     )
     return out.where(F.col("lateness_days") > allowed_days)
+
+
+def role_demand_trend(applications_final_df: DataFrame) -> DataFrame:
+    """Per role and month with applications: the count, the count twelve months
+    earlier (0 when none) and the change between them.
+
+    Applications are first counted per (role, month), combined map-side, so
+    the year-earlier lookup joins two small aggregated tables on
+    (role, month index) however hot a role is.  NULL roles are one role.
+    """
+    monthly = (
+        applications_final_df.where(F.col("application_date").isNotNull())
+        .groupBy("job_role", dates.month_start("application_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("applications"))
+        .withColumn("_m", F.year("month") * 12 + F.month("month"))
+    )
+    earlier = monthly.select(
+        F.col("job_role").alias("_role"),
+        (F.col("_m") + 12).alias("_m"),
+        F.col("applications").alias("prior_year_applications"),
+    )
+    joined = monthly.join(
+        earlier,
+        monthly.job_role.eqNullSafe(earlier._role) & (monthly._m == earlier._m),
+        "left",
+    )
+    prior = F.coalesce(F.col("prior_year_applications"), F.lit(0)).cast("long")
+    return joined.select(
+        "job_role",
+        "month",
+        "applications",
+        prior.alias("prior_year_applications"),
+        (F.col("applications") - prior).alias("change"),
+    )

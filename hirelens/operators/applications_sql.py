@@ -79,3 +79,16 @@ SELECT application_id, application_date, max_seen_date,
        CAST(max_seen_date - application_date AS INTEGER) AS lateness_days
 FROM a WHERE max_seen_date - application_date > 7
 """
+
+ROLE_DEMAND_TREND = f"""
+WITH {APPLICATIONS_FINAL_CTE},
+m AS (
+  SELECT job_role, CAST(date_trunc('month', application_date) AS DATE) AS month, count(*) AS applications
+  FROM af WHERE application_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.job_role, a.month, a.applications,
+       CAST(COALESCE(b.applications, 0) AS BIGINT) AS prior_year_applications,
+       a.applications - COALESCE(b.applications, 0) AS change
+FROM m a LEFT JOIN m b ON a.job_role IS NOT DISTINCT FROM b.job_role
+  AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
+"""

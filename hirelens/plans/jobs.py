@@ -233,6 +233,13 @@ def role_month_status_rollup(spark: SparkSession, data_dir: str, as_of: AsOf = N
     )
 
 
+def role_demand_trend(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Monthly applications per role against the same month a year earlier."""
+    return applications.role_demand_trend(
+        _af(spark, data_dir, resolve_as_of(as_of), "job_role", "application_date")
+    )
+
+
 def rolling_7day_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per role and day, the trailing seven-day application count."""
     return applications.rolling_7day_applications(_raw(spark, data_dir, "applications"))

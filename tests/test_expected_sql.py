@@ -41,6 +41,7 @@ CASES = {
     "role_conversion_funnel": applications_sql.ROLE_CONVERSION_FUNNEL,
     "role_month_status_rollup": applications_sql.ROLE_MONTH_STATUS_ROLLUP,
     "rolling_7day_applications": applications_sql.ROLLING_7DAY_APPLICATIONS,
+    "role_demand_trend": applications_sql.ROLE_DEMAND_TREND,
     "repeat_applications": applications_sql.REPEAT_APPLICATIONS,
     "days_between_applications": applications_sql.DAYS_BETWEEN_APPLICATIONS,
     "late_arriving_applications": applications_sql.LATE_ARRIVING_APPLICATIONS,
