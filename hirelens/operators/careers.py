@@ -343,3 +343,57 @@ def company_tenure_stats(work_experience_final_df: DataFrame) -> DataFrame:
         F.avg("number_of_years").alias("mean_years"),
         F.median("number_of_years").alias("median_years"),
     )
+
+
+# Seniority words that may open a job title, lowest first; a title opening
+# with none of them sits between "junior" and "senior".
+SENIORITY_LADDER = ("assistant", "junior", "none", "senior", "lead", "principal")
+
+
+def seniority_word(title) -> F.Column:
+    """The title's opening seniority word (case-insensitive), or 'none'."""
+    first = F.split_part(F.trim(F.lower(title)), F.lit(" "), F.lit(1))
+    known = [w for w in SENIORITY_LADDER if w != "none"]
+    return F.when(first.isin(known), first).otherwise(F.lit("none"))
+
+
+def seniority_rank(word) -> F.Column:
+    expr = None
+    for i, w in enumerate(SENIORITY_LADDER):
+        expr = F.when(word == w, i) if expr is None else expr.when(word == w, i)
+    return expr
+
+
+def title_seniority_progression(work_experience: DataFrame) -> DataFrame:
+    """Per starting seniority level: consecutive job moves and how many went up, stayed or went down.
+
+    Jobs and their order are those of the title transitions (distinct jobs of
+    non-null candidates, by start date with NULL first, then id; blank titles
+    are 'Unknown').
+    """
+    jobs = cleaning.fill_blank_columns(
+        distinct_by_id(
+            work_experience.select("experience_id", "candidate_id", "job_title", "start_date")
+        ).where(F.col("candidate_id").isNotNull()),
+        ["job_title"],
+    ).withColumn("_level", seniority_word(F.col("job_title")))
+    moves = ordered.previous_value(
+        jobs,
+        ["candidate_id"],
+        "start_date",
+        "experience_id",
+        "_level",
+        "from_level",
+        hot=ordered.raw_hot_keys(work_experience, "candidate_id"),
+    ).where(F.col("from_level").isNotNull())
+    step = seniority_rank(F.col("_level")) - seniority_rank(F.col("from_level"))
+    return (
+        moves.groupBy("from_level")
+        .agg(
+            F.count(F.lit(1)).alias("moves"),
+            F.count_if(step > 0).alias("up"),
+            F.count_if(step == 0).alias("same"),
+            F.count_if(step < 0).alias("down"),
+        )
+        .withColumn("share_up", F.col("up") / F.col("moves"))
+    )

@@ -167,3 +167,27 @@ SELECT company_name, count(*) AS jobs, count(DISTINCT candidate_id) AS employees
        avg(number_of_years) AS mean_years, median(number_of_years) AS median_years
 FROM wef GROUP BY company_name
 """
+
+TITLE_SENIORITY_PROGRESSION = """
+WITH j AS (
+  SELECT experience_id, candidate_id, start_date,
+         CASE WHEN job_title IS NULL OR job_title = '' THEN 'Unknown' ELSE job_title END AS job_title
+  FROM (SELECT DISTINCT * FROM work_experience) WHERE candidate_id IS NOT NULL
+), l AS (
+  SELECT *, CASE WHEN split_part(trim(lower(job_title)), ' ', 1)
+                      IN ('assistant', 'junior', 'senior', 'lead', 'principal')
+                 THEN split_part(trim(lower(job_title)), ' ', 1) ELSE 'none' END AS level
+  FROM j
+), r AS (
+  SELECT *, CASE level WHEN 'assistant' THEN 0 WHEN 'junior' THEN 1 WHEN 'none' THEN 2
+                       WHEN 'senior' THEN 3 WHEN 'lead' THEN 4 ELSE 5 END AS rk
+  FROM l
+), m AS (
+  SELECT lag(level) OVER w AS from_level, rk - lag(rk) OVER w AS step
+  FROM r WINDOW w AS (PARTITION BY candidate_id ORDER BY start_date NULLS FIRST, experience_id)
+)
+SELECT from_level, count(*) AS moves, count(*) FILTER (WHERE step > 0) AS up,
+       count(*) FILTER (WHERE step = 0) AS same, count(*) FILTER (WHERE step < 0) AS down,
+       count(*) FILTER (WHERE step > 0) / count(*) AS share_up
+FROM m WHERE from_level IS NOT NULL GROUP BY from_level
+"""

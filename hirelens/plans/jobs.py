@@ -361,6 +361,11 @@ def job_title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.job_title_transitions(_raw(spark, data_dir, "work_experience"))
 
 
+def title_seniority_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves up, level or down the seniority ladder between consecutive jobs."""
+    return careers.title_seniority_progression(_raw(spark, data_dir, "work_experience"))
+
+
 def employment_gap_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per candidate: gaps, overlaps and gap lengths."""
     return careers.employment_gap_summary(_wef(spark, data_dir, resolve_as_of(as_of), ()))

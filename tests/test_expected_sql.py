@@ -35,6 +35,7 @@ CASES = {
     "overlapping_jobs": careers_sql.OVERLAPPING_JOBS,
     "monthly_employed_candidates": careers_sql.MONTHLY_EMPLOYED_CANDIDATES,
     "job_title_transitions": careers_sql.JOB_TITLE_TRANSITIONS,
+    "title_seniority_progression": careers_sql.TITLE_SENIORITY_PROGRESSION,
     "employment_gap_summary": careers_sql.EMPLOYMENT_GAP_SUMMARY,
     "company_tenure_stats": careers_sql.COMPANY_TENURE_STATS,
     "application_age_days": applications_sql.APPLICATION_AGE_DAYS,
