@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve_as_of(as_of: dt.date | str | None = None) -> dt.date:
@@ -25,28 +24,35 @@ def resolve_as_of(as_of: dt.date | str | None = None) -> dt.date:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, registered with the context.
+    """The shared folder for checkpoints and intermediate tables, registered with the context.
 
-    Iterative jobs cut their lineage by checkpointing there, and jobs that need
-    a scratch table write below it.  The folder must be visible to every
-    executor, so it comes from the session's configuration.
+    It is the folder named by ``spark.checkpoint.dir``; where that is unset, a
+    folder below ``spark.sql.warehouse.dir``, which every executor can reach
+    as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        # In local mode every task runs on this machine, so a private folder is shared.
-        configured = tempfile.mkdtemp(prefix="hirelens-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def work_area(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/hirelens-{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and return that table.
+
+    This cuts the lineage: what follows reads the written rows, however many
+    executors are lost meanwhile.  Unlike ``DataFrame.checkpoint()`` it computes
+    ``df`` once, and later reads can skip columns.
+    """
+    path = work_area(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
