@@ -21,7 +21,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,19 +38,6 @@ CHUNK_BYTES = 4 << 20
 #: Cells of one matrix, which bounds the memory of a round.
 MATRIX_CELLS = 1 << 20
 
-LETTER, NUMBER, SPACE, OTHER = range(4)
-
-
-def character_classes() -> np.ndarray:
-    """The class of every code point: letter, number, white space or other."""
-    everything = "".join(map(chr, [*range(0xD800), *[0] * 0x800, *range(0xE000, 0x110000)]))
-    classes = np.full(0x110000, OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for m in regex.finditer(pattern, everything):
-            classes[m.start() : m.end()] = kind
-    return classes
-
-
 class Vocabulary:
     """Token ranks with what encoding and decoding look up: pair ranks by hash, and token bytes.
 
@@ -69,7 +55,7 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self._fill_pairs(tokens)
-        self.classes = character_classes()
+        self.classes = ragged.character_classes()
         ids, at = self.encode_pieces(self.bytes, self.starts, self.lengths)
         whole = (np.diff(at) == 1) & (ids[at[:-1]] == np.arange(len(tokens)))
         #: Tokens that merging their own bytes does not give.
@@ -212,7 +198,7 @@ class Vocabulary:
         changes[1:n] = kinds[1:] != kinds[:-1]
         changes |= new_text
         cut = changes.copy()
-        space = kinds == SPACE
+        space = kinds == ragged.SPACE
         # White space before a word: its last character stands alone or, if a blank, joins the word.
         last_space = np.zeros(n, bool)
         last_space[:-1] = space[:-1] & ~space[1:] & ~new_text[1:n]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.llm import bpe, simhash
+from hirelens.llm import bpe, language, quality, simhash, toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -29,3 +29,22 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the near-duplicate group that it belongs to."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learned from the labelled ones outside a held-out fifth."""
+    docs, labels = (table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.scored(docs, labels, ~quality.held_out()).withColumn("held_out", quality.held_out())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, learned from the labelled ones outside a held-out quarter."""
+    docs = table(spark, data_dir, "documents")
+    models = language.learn(docs.where(~language.held_out()))
+    return language.identified(docs, models).withColumn("held_out", language.held_out())
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, learned from the labelled ones outside a held-out quarter."""
+    docs, labels = (table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.scored(docs, labels, ~toxicity.held_out()).withColumn("held_out", toxicity.held_out())

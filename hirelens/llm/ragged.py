@@ -9,10 +9,12 @@ object per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,20 @@ _P1, _P2, _P3, _P4, _P5 = (
 )
 
 
+LETTER, NUMBER, SPACE, OTHER = range(4)
+
+
+@lru_cache(1)
+def character_classes() -> np.ndarray:
+    """The class of every code point: letter, number, white space or other."""
+    everything = "".join(map(chr, [*range(0xD800), *[0] * 0x800, *range(0xE000, 0x110000)]))
+    classes = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
+        for m in regex.finditer(pattern, everything):
+            classes[m.start() : m.end()] = kind
+    return classes
+
+
 def text_column(name: str = "text") -> Column:
     """The text with one space after it (null: just the space), so rows never run together."""
     return F.concat(F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit(" "))
@@ -146,6 +162,18 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - before, lengths)
 
 
+def distinct(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(number of each range's content, bytes of the distinct contents, their bounds), in order of appearance."""
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    flat = data[spread(starts, ends - starts)]
+    found = pa.BinaryArray.from_buffers(
+        pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(flat)]
+    ).dictionary_encode()
+    _, at, own = found.dictionary.buffers()
+    at = np.frombuffer(at, np.int32)[: len(found.dictionary) + 1].astype(np.int64)
+    return found.indices.to_numpy(), np.frombuffer(own, np.uint8)[: at[-1]] if own else flat, at
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values[bounds[i]:bounds[i + 1]]`` for each i along the first axis; empty ranges give 0."""
     out = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)
