@@ -273,9 +273,12 @@ def send_ranks(docs: DataFrame, rank_file: str) -> str:
 
 
 def encoded(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (array<int>) of each whole text; a null text gives an empty array."""
+    """``docs`` with ``token_ids`` (array<int>) of each whole text; a null text gives an empty array.
+
+    An earlier column of that name is replaced.
+    """
     name = send_ranks(docs, rank_file)
-    out = docs.withColumn("token_ids", F.array().cast("array<int>"))
+    out = docs.drop("token_ids").withColumn("token_ids", F.array().cast("array<int>"))
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = vocabulary(name)
@@ -285,15 +288,16 @@ def encoded(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFram
             kept = batch.slice(rows.start, rows.stop - rows.start)
             yield pa.RecordBatch.from_arrays([*kept.columns[:-1], made], out.columns)
 
-    if docs.columns.count("token_ids") or docs.columns.count(text_col) != 1:
-        raise ValueError(f"docs needs one column {text_col} and none named token_ids")
     return ragged.map_texts(out, out.schema, work)
 
 
 def decoded(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
-    """``docs`` with the text (string) that the token ids stand for; null ids give an empty text."""
+    """``docs`` with the text that the token ids stand for in ``out_col``, which replaces one of that name.
+
+    Null ids give an empty text.
+    """
     name = send_ranks(docs, rank_file)
-    out = docs.withColumn(out_col, F.lit("").cast("string"))
+    out = docs.drop(out_col).withColumn(out_col, F.lit("").cast("string"))
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = vocabulary(name)
@@ -301,8 +305,7 @@ def decoded(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", out_col
             words.decode(np.asarray(x.values if x.is_valid else [], np.int64)).tobytes().decode("utf-8", "replace")
             for x in batch.column(ids_col)
         ]
-        kept = [c for c, n in zip(batch.columns, batch.schema.names) if n != out_col]
-        yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], out.columns)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], out.columns)
 
     return ragged.map_texts(out, out.schema, work)
 

@@ -142,6 +142,15 @@ class CharacterModels:
         return tuple(ragged.sums(x[kind], words) for x in (by_word, sizes.astype(float), letters))
 
 
+    def choose(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(best language, its likelihood among all, cross-entropy, whether there is any letter) of each text."""
+        likely, chars, letters = self.score_chunk(data, bounds)
+        best = likely.argmax(axis=1)
+        top = likely[np.arange(len(best)), best]
+        score = 1 / np.exp(likely - top[:, None]).sum(axis=1)
+        return best, score, -top / np.maximum(chars, 1), letters > 0
+
+
 def _sampled(rows: DataFrame, lang_col: str, id_col: str, most: int) -> DataFrame:
     """About ``most`` rows of each language at most, picked by a hash of the id."""
     counts = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
@@ -226,12 +235,7 @@ def identified(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id",
         models = shared.value
         names = np.array([*models.languages, UNKNOWN], object)
         for rows, data, bounds in ragged.chunks(batch.column(1)):
-            likely, chars, letters = models.score_chunk(data, bounds)
-            best = likely.argmax(axis=1)
-            top = likely[np.arange(len(best)), best]
-            score = 1 / np.exp(likely - top[:, None]).sum(axis=1)
-            entropy = -top / np.maximum(chars, 1)
-            known = letters > 0
+            best, score, entropy, known = models.choose(data, bounds)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0)[rows],
@@ -248,6 +252,17 @@ def identified(docs: DataFrame, models: CharacterModels, id_col: str = "doc_id",
     return ragged.map_texts(texts, schema, work).withColumnRenamed("id", id_col)
 
 
+def accepted(docs: DataFrame, models: CharacterModels, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is told; those that :func:`identified` rejects are left out."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def keep(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        _, _, entropy, known = shared.value.choose(data, bounds)
+        return known & (entropy <= shared.value.most)
+
+    return ragged.kept_rows(docs, text_col, keep)
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A quarter of the ids, whose languages are never learned from."""
     return ragged.id_bucket(id_col, 4) == 2

@@ -115,10 +115,6 @@ def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return made.withColumnRenamed("id", id_col)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
 @dataclass
 class KernelRidge:
     """Fourier features, ridge weights and the calibration that maps their product to 0..1."""
@@ -156,35 +152,6 @@ def isotonic(x: np.ndarray, mean: np.ndarray, weight: np.ndarray) -> tuple[np.nd
     return at, np.repeat([b[0] for b in blocks], 2)
 
 
-def _summed(rows: DataFrame, model: KernelRidge) -> tuple[np.ndarray, np.ndarray]:
-    """The normal equations of all labelled rows: each task sums its own, Spark adds the cells up."""
-    size = len(model.phases) + len(model.centre) + 1
-    upper = np.triu_indices(size + 1)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            z = np.column_stack([model.features(_matrix(batch.column(0))), batch.column(1).to_numpy()])
-            total += z.T @ z
-        if total.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(upper[0]), dtype=np.int32)), pa.array(total[upper])], ["cell", "value"]
-            )
-
-    cells = (
-        rows.select("statistics", F.col("label").cast("double"))
-        .mapInArrow(task, "cell int, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    total = np.zeros((size + 1, size + 1))
-    at = cells["cell"].to_numpy()
-    total[upper[0][at], upper[1][at]] = cells["value"].to_numpy()
-    total = np.triu(total) + np.triu(total, 1).T
-    return total[:size, :size], total[:size, size]
-
-
 def fit(rows: DataFrame, waves: int = 128, width: float = 4.0, ridge: float = 1.0, seed: int = 7) -> KernelRidge:
     """Learn from all ``rows`` (statistics, label 0 or 1); what reaches the driver has a fixed size.
 
@@ -205,20 +172,29 @@ def fit(rows: DataFrame, waves: int = 128, width: float = 4.0, ridge: float = 1.
         random.normal(size=(n, waves)) / width,
         random.uniform(0, 2 * np.pi, waves),
     )
-    left, right = _summed(rows, model)
+    rows = rows.select("statistics", F.col("label").cast("double").alias("label"))
+    total = ragged.summed_products(
+        rows, lambda batch: np.column_stack([model.features(ragged.matrix(batch.column(0))), batch.column(1).to_numpy()])
+    )
+    left, right = total[:-1, :-1], total[:-1, -1]
     model.weights = np.linalg.solve(left + ridge * np.eye(len(left)), right)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = np.round(model.raw(_matrix(batch.column(0))) * 200).astype(np.int32)
+            bins = np.round(model.raw(ragged.matrix(batch.column(0))) * 200).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(bins), batch.column(1)], ["bin", "label"])
 
-    binned = rows.select("statistics", F.col("label").cast("double")).mapInArrow(task, "bin int, label double")
+    binned = rows.mapInArrow(task, "bin int, label double")
     found = binned.groupBy("bin").agg(F.avg("label"), F.count(F.lit(1))).orderBy("bin").toPandas().to_numpy(float)
     model.steps = isotonic(found[:, 0] / 200, found[:, 1], found[:, 2])
     return model
 
 
+def _learned(found: DataFrame, labels: DataFrame, learn_from: Column, id_col: str, label_col: str) -> KernelRidge:
+    known = labels.select(id_col, F.col(label_col).alias("label")).where(learn_from)
+    return fit(found.join(known, id_col).select("statistics", "label"))
+
+
 def scored(
     docs: DataFrame,
     labels: DataFrame,
@@ -235,11 +211,10 @@ def scored(
     label in ``learn_from`` this raises ValueError.
     """
     found = stored(statistics(docs, id_col, text_col), "quality-statistics")
-    known = labels.select(id_col, F.col(label_col).alias("label")).where(learn_from)
-    model = fit(found.join(known, id_col).select("statistics", "label"))
+    model = _learned(found, labels, learn_from, id_col, label_col)
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        score = np.clip(model.scores(_matrix(batch.column(1))), 0, 1)
+        score = np.clip(model.scores(ragged.matrix(batch.column(1))), 0, 1)
         made = [batch.column(0), pa.array(score), pa.array((score >= limit).astype(np.int32))]
         yield pa.RecordBatch.from_arrays(made, ["id", "score", "predicted"])
 
@@ -247,6 +222,24 @@ def scored(
     return ragged.map_texts(found, schema, work).withColumnRenamed("id", id_col)
 
 
+def accepted(
+    docs: DataFrame,
+    labels: DataFrame,
+    learn_from: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    limit: float = 0.3,
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`scored` predicts to be good, all columns as they are.
+
+    Texts are read twice, for learning and for choosing, but never shuffled.
+    """
+    found = stored(statistics(docs, id_col, text_col), "quality-statistics")
+    model = _learned(found, labels, learn_from, id_col, label_col)
+    return ragged.kept_rows(docs, text_col, lambda data, bounds: model.scores(statistics_chunk(data, bounds)) >= limit)
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A fifth of the ids, whose labels are never learned from."""
     return ragged.id_bucket(id_col, 5) == 0

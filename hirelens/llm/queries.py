@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.llm import bpe, language, quality, simhash, toxicity
+from hirelens.llm import bpe, contamination, embeddings, language, licenses, maxent, quality, simhash, toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -48,3 +48,24 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, learned from the labelled ones outside a held-out quarter."""
     docs, labels = (table(spark, data_dir, name) for name in ("documents", "labels"))
     return toxicity.scored(docs, labels, ~toxicity.held_out()).withColumn("held_out", toxicity.held_out())
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the license notices that every document holds."""
+    return licenses.scanned(table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that hold passages of benchmark items, so that they can be left out of training."""
+    return contamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link near-equal embeddings of one label, and name the component and the kept vector of each."""
+    return embeddings.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them."""
+    scores = maxent.scored(table(spark, data_dir, "documents"), ~maxent.held_out())
+    return scores.withColumn("held_out", maxent.held_out())

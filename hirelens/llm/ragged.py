@@ -61,6 +61,22 @@ def text_column(name: str = "text") -> Column:
     return F.concat(F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit(" "))
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """What :func:`text_column` gives, for texts that are in an Arrow batch already."""
+    return pc.binary_join_element_wise(pc.fill_null(texts, ""), "", " ")
+
+
+def kept_rows(docs: DataFrame, text_col: str, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose texts ``keep`` marks in each chunk."""
+
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        marks = [keep(data, bounds) for _, data, bounds in chunks(spaced(batch.column(text_col)))]
+        if marks:
+            yield batch.filter(pa.array(np.concatenate(marks)))
+
+    return map_texts(docs, docs.schema, work)
+
+
 def id_bucket(column: str, buckets: int) -> Column:
     """crc32 of an id written as text, modulo ``buckets``: a split that any engine can repeat."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets
@@ -193,3 +209,33 @@ def map_texts(
             yield from work(batch)
 
     return docs.mapInArrow(task, schema)
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long arrays as a matrix of doubles."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def summed_products(rows: DataFrame, make: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of ``z.T @ z`` over the matrices ``z`` that ``make`` gives for all batches.
+
+    Each task sums its own and Spark adds the cells up, so that the driver gets one
+    matrix, whatever the number of rows.  Without rows the result is empty.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            if len(batch):
+                z = make(batch)
+                total = total + z.T @ z
+        if np.ndim(total):
+            own = total[np.triu_indices(len(total))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own)], ["cell", "value"])
+
+    cells = rows.mapInArrow(task, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    size = int((2 * len(cells)) ** 0.5)
+    total = np.zeros((size, size))
+    upper, at = np.triu_indices(size), cells["cell"].to_numpy()
+    total[upper[0][at], upper[1][at]] = cells["value"].to_numpy()
+    return np.triu(total) + np.triu(total, 1).T

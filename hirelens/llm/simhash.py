@@ -196,7 +196,7 @@ def near_duplicates(
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    found = connected_components(links(distinct, max_bits))
+    found = connected_components(stored(links(distinct, max_bits), "fingerprint-links"))
     groups = distinct.join(found, distinct.id == found.node, "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
