@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.config import resolve_as_of
+from hirelens.config import resolve_as_of, stored
 from hirelens.functions import dates
 from hirelens.operators import ordered
 from hirelens.operators.curated import distinct_by_id
@@ -132,7 +132,6 @@ def days_between_applications(applications: DataFrame) -> DataFrame:
         "application_id",
         "application_date",
         "_prev",
-        hot=ordered.raw_hot_keys(applications, "candidate_id"),
     ).withColumn("gap", F.datediff("application_date", "_prev"))
     per = gaps.groupBy("candidate_id").agg(
         F.count(F.lit(1)).alias("n_applications"),
@@ -147,80 +146,68 @@ def days_between_applications(applications: DataFrame) -> DataFrame:
     )
 
 
-def late_arriving_applications(
-    applications: DataFrame, allowed_days: int = 7, buckets: int = 1024
-) -> DataFrame:
+def late_arriving_applications(applications: DataFrame, allowed_days: int = 7) -> DataFrame:
     """Applications dated more than ``allowed_days`` before the newest date seen earlier.
 
-    Arrival order is ascending application id.  The running maximum is
-    computed in two levels so no single task sees the whole table: ids are cut
-    into ``buckets`` contiguous ranges, each range computes its own running
-    maximum in a window, and the maximum of all earlier ranges comes from a
-    prefix over the per-range maxima (one row per range).
+    Arrival order is ascending application id.  Spark deals the ids into ranges of
+    about equal size, as many as the session has shuffle partitions.  Each range has
+    its own running maximum, and that of all earlier ranges comes from their maxima.
     """
     apps = distinct_by_id(applications.select("application_id", "application_date")).where(
         F.col("application_date").isNotNull()
     )
-    lo, hi = apps.agg(F.min("application_id"), F.max("application_id")).first()
-    if lo is None:
-        lo, hi = 0, 0
-    width = max(-(-(hi - lo + 1) // buckets), 1)
-    bucketed = apps.withColumn(
-        "bucket", F.floor((F.col("application_id") - F.lit(lo)) / F.lit(width)).cast("long")
-    )
-    inner = Window.partitionBy("bucket").orderBy("application_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_bucket = bucketed.groupBy("bucket").agg(F.max("application_date").alias("bucket_max"))
-    # One row per bucket: the bucket table is bounded by ``buckets``.
-    prefix = per_bucket.select(
-        "bucket",
-        F.max("bucket_max")
-        .over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_max"),
-    )
-    seen = bucketed.withColumn("inner_max", F.max("application_date").over(inner)).join(
-        F.broadcast(prefix), "bucket", "left"
-    )
-    max_seen = F.greatest(F.col("inner_max"), F.col("before_max"))
-    out = seen.select(
+    # Stored, so that both uses below see the same ranges.
+    ranged = stored(
+        apps.repartitionByRange("application_id").withColumn("range", F.spark_partition_id()), "application-ranges"
+    )
+    inner = Window.partitionBy("range").orderBy("application_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range, so ordering them in one place is bounded by the number of partitions.
+    earlier = (
+        ranged.groupBy("range")
+        .agg(F.max("application_date").alias("latest"))
+        .select("range", F.max("latest").over(before).alias("earlier"))
+    )
+    seen = ranged.withColumn("inner", F.max("application_date").over(inner)).join(F.broadcast(earlier), "range")
+    latest = F.greatest("inner", "earlier")
+    return seen.select(
         "application_id",
         "application_date",
-        max_seen.alias("max_seen_date"),
-        F.datediff(max_seen, F.col("application_date")).alias("lateness_days"),
-    )
-    return out.where(F.col("lateness_days") > allowed_days)
+        latest.alias("max_seen_date"),
+        F.datediff(latest, "application_date").alias("lateness_days"),
+    ).where(F.col("lateness_days") > allowed_days)
 
 
 def role_demand_trend(applications_final_df: DataFrame) -> DataFrame:
-    """Per role and month with applications: the count, the count twelve months
-    earlier (0 when none) and the change between them.
+    """Per role and month: applications, those twelve months earlier, and the change between them.
+
+    A month appears for a role when either count is above 0, so a role that
+    nobody applies to any more shows its fall to 0; months after the last one in
+    the data are left out.  NULL roles are one role.
 
-    Applications are first counted per (role, month), combined map-side, so
-    the year-earlier lookup joins two small aggregated tables on
-    (role, month index) however hot a role is.  NULL roles are one role.
+    Every count is entered twice, for its own month and for a year later, and one
+    aggregation of these monthly rows pairs them.
     """
     monthly = (
         applications_final_df.where(F.col("application_date").isNotNull())
         .groupBy("job_role", dates.month_start("application_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("applications"))
-        .withColumn("_m", F.year("month") * 12 + F.month("month"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    earlier = monthly.select(
-        F.col("job_role").alias("_role"),
-        (F.col("_m") + 12).alias("_m"),
-        F.col("applications").alias("prior_year_applications"),
+    none = F.lit(0).cast("long")
+    entries = F.array(
+        F.struct(F.col("month").alias("month"), F.col("n").alias("now"), none.alias("earlier")),
+        F.struct(F.add_months("month", 12).alias("month"), none.alias("now"), F.col("n").alias("earlier")),
     )
-    joined = monthly.join(
-        earlier,
-        monthly.job_role.eqNullSafe(earlier._role) & (monthly._m == earlier._m),
-        "left",
+    paired = (
+        monthly.select("job_role", F.inline(entries))
+        .groupBy("job_role", "month")
+        .agg(F.sum("now").alias("applications"), F.sum("earlier").alias("prior_year_applications"))
     )
-    prior = F.coalesce(F.col("prior_year_applications"), F.lit(0)).cast("long")
-    return joined.select(
+    last = monthly.agg(F.max("month").alias("last"))
+    return paired.join(F.broadcast(last), F.col("month") <= F.col("last")).select(
         "job_role",
         "month",
         "applications",
-        prior.alias("prior_year_applications"),
-        (F.col("applications") - prior).alias("change"),
+        "prior_year_applications",
+        (F.col("applications") - F.col("prior_year_applications")).alias("change"),
     )

@@ -86,9 +86,12 @@ m AS (
   SELECT job_role, CAST(date_trunc('month', application_date) AS DATE) AS month, count(*) AS applications
   FROM af WHERE application_date IS NOT NULL GROUP BY 1, 2
 )
-SELECT a.job_role, a.month, a.applications,
-       CAST(COALESCE(b.applications, 0) AS BIGINT) AS prior_year_applications,
-       a.applications - COALESCE(b.applications, 0) AS change
-FROM m a LEFT JOIN m b ON a.job_role IS NOT DISTINCT FROM b.job_role
+SELECT COALESCE(a.job_role, b.job_role) AS job_role,
+       COALESCE(a.month, CAST(b.month + INTERVAL 12 MONTH AS DATE)) AS month,
+       COALESCE(a.applications, 0) AS applications,
+       COALESCE(b.applications, 0) AS prior_year_applications,
+       COALESCE(a.applications, 0) - COALESCE(b.applications, 0) AS change
+FROM m a FULL JOIN m b ON a.job_role IS NOT DISTINCT FROM b.job_role
   AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
+WHERE COALESCE(a.month, CAST(b.month + INTERVAL 12 MONTH AS DATE)) <= (SELECT max(month) FROM m)
 """

@@ -8,32 +8,15 @@ from pyspark.sql import functions as F
 from hirelens.functions import cleaning
 
 
-def approx_distinct_applicants_per_role(
-    applications: DataFrame, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Distinct applicants per role: a HyperLogLog++ sketch, exact for small roles.
+def approx_distinct_applicants_per_role(applications: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct applicants per role from theta sketches of up to ``2 ** log_size`` entries.
 
-    Every role is first estimated with a fixed-size sketch (relative error
-    ``rsd``), so the shuffle carries sketches, not candidate ids.  Sketches
-    are least reliable for small counts, so roles estimated below
-    ``exact_below`` are counted exactly in a second pass over their rows
-    only; those roles hold few distinct ids by construction.  Repeated
-    applications never add.
+    Sketches are merged map-side, so the shuffle carries no candidate ids.  Counts
+    within the sketch's size are exact; above it the relative error is about 1 %.
     """
-    sketch = applications.groupBy("job_role").agg(
-        F.approx_count_distinct("candidate_id", rsd).alias("estimate")
-    )
-    small = sketch.where(F.col("estimate") < exact_below).select(F.col("job_role").alias("_role"))
-    exact = (
-        applications.join(small, applications.job_role.eqNullSafe(small._role), "left_semi")
-        .groupBy("job_role")
-        .agg(F.count_distinct("candidate_id").alias("exact"))
-        .select(F.col("job_role").alias("_role"), "exact")
-    )
-    joined = sketch.join(exact, sketch.job_role.eqNullSafe(exact._role), "left")
-    return joined.select(
-        "job_role",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_applicants"),
+    sketch = F.theta_sketch_agg("candidate_id", log_size)
+    return applications.groupBy("job_role").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("approx_applicants")
     )
 
 

@@ -135,16 +135,18 @@ def period_jobs(work_experience: DataFrame, as_of: dt.date | str | None = None)
     )
 
 
-def label_periods(jobs: DataFrame, start: str, end: str, adjoin_days: int = 0) -> DataFrame:
-    """Number each candidate's merged periods (gaps-and-islands).
+def label_periods(jobs: DataFrame, adjoin_days: int = 0) -> DataFrame:
+    """Each candidate's jobs by start date, numbered by merged period (gaps-and-islands).
 
-    Jobs are ordered by start; a job opens a new period when it starts more
-    than ``adjoin_days`` after the latest end of all earlier jobs.  Very
-    large candidates are split into date ranges (see operators.ordered).
+    One row for each candidate and start date: the latest end, how many jobs
+    start then, and their summed days.
     """
-    return ordered.number_islands(
-        jobs, ["candidate_id"], start, end, "experience_id", adjoin_days, "period_no"
+    days = jobs.groupBy("candidate_id", "start_date").agg(
+        F.max("end_date").alias("end_date"),
+        F.count(F.lit(1)).alias("jobs"),
+        F.sum(F.datediff("end_date", "start_date")).alias("days"),
     )
+    return ordered.number_islands(days, ["candidate_id"], "start_date", "end_date", adjoin_days)
 
 
 def merged_employment_periods(
@@ -155,11 +157,11 @@ def merged_employment_periods(
     Jobs cover the half-open range [start, end); jobs that overlap or meet are
     merged.
     """
-    labelled = label_periods(period_jobs(work_experience, as_of), "start_date", "end_date")
+    labelled = label_periods(period_jobs(work_experience, as_of))
     return labelled.groupBy("candidate_id", "period_no").agg(
         F.min("start_date").alias("period_start"),
         F.max("end_date").alias("period_end"),
-        F.count(F.lit(1)).alias("jobs_in_period"),
+        F.sum("jobs").alias("jobs_in_period"),
     ).select("candidate_id", "period_start", "period_end", "jobs_in_period")
 
 
@@ -167,11 +169,10 @@ def employment_coverage_years(
     work_experience: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """Days actually employed (overlaps once) beside summed job days, per candidate."""
-    jobs = period_jobs(work_experience, as_of)
-    labelled = label_periods(jobs, "start_date", "end_date")
+    labelled = label_periods(period_jobs(work_experience, as_of))
     periods = labelled.groupBy("candidate_id", "period_no").agg(
         F.datediff(F.max("end_date"), F.min("start_date")).alias("covered"),
-        F.sum(F.datediff("end_date", "start_date")).alias("summed"),
+        F.sum("days").alias("summed"),
     )
     per = periods.groupBy("candidate_id").agg(
         F.sum("covered").cast("long").alias("covered_days"),
@@ -243,7 +244,7 @@ def monthly_employed_candidates(
         .select("experience_id", "candidate_id", "start_date", "end_date")
     )
     # Inclusive day ranges: a job ending on day d and one starting on d + 1 meet.
-    labelled = label_periods(jobs, "start_date", "end_date", adjoin_days=1)
+    labelled = label_periods(jobs, adjoin_days=1)
     periods = labelled.groupBy("candidate_id", "period_no").agg(
         F.min("start_date").alias("s"), F.max("end_date").alias("e")
     )
@@ -294,8 +295,7 @@ def job_title_transitions(work_experience: DataFrame) -> DataFrame:
         ).where(F.col("candidate_id").isNotNull()),
         ["job_title"],
     )
-    # Each job paired with the previous one of its candidate; very large
-    # candidates are split into date ranges (see operators.ordered).
+    # Each job paired with the previous one of its candidate.
     moves = ordered.previous_value(
         jobs,
         ["candidate_id"],
@@ -303,7 +303,6 @@ def job_title_transitions(work_experience: DataFrame) -> DataFrame:
         "experience_id",
         "job_title",
         "from_title",
-        hot=ordered.raw_hot_keys(work_experience, "candidate_id"),
     ).select("candidate_id", "from_title", F.col("job_title").alias("to_title")).where(
         F.col("from_title").isNotNull()
     )
@@ -331,13 +330,13 @@ def employment_gap_summary(work_experience_final_df: DataFrame) -> DataFrame:
     )
 
 
-def company_tenure_stats(work_experience_final_df: DataFrame) -> DataFrame:
+def company_tenure_stats(jobs: DataFrame) -> DataFrame:
     """Per employer: jobs, people, and mean and median job length in years.
 
     The median is exact.  Job lengths are rounded to 0.1 year, so each
     company's value histogram stays small even for a very large employer.
     """
-    return work_experience_final_df.groupBy("company_name").agg(
+    return jobs.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("jobs"),
         F.count_distinct("candidate_id").alias("employees"),
         F.avg("number_of_years").alias("mean_years"),
@@ -384,7 +383,6 @@ def title_seniority_progression(work_experience: DataFrame) -> DataFrame:
         "experience_id",
         "_level",
         "from_level",
-        hot=ordered.raw_hot_keys(work_experience, "candidate_id"),
     ).where(F.col("from_level").isNotNull())
     step = seniority_rank(F.col("_level")) - seniority_rank(F.col("from_level"))
     return (

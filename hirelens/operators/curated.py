@@ -55,40 +55,35 @@ def closed_jobs(
     )
 
 
-def work_experience_final(
-    work_experience: DataFrame, as_of: dt.date | str | None = None, hot_rows: int = 2_000_000
-) -> DataFrame:
-    """One row per job: cleaned text, closed end date, tenure and gap since the previous job.
-
-    Copies are removed first with map-side combining, so even a very large
-    group of identical rows reaches one reducer as at most one row per map
-    task; the previous-job window then shuffles by candidate.  A candidate
-    with more than ``hot_rows`` jobs is split into date ranges so no single
-    task orders their whole history (see :mod:`hirelens.operators.ordered`).
+def jobs_with_tenure(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """One row per job: cleaned text, closed end date and tenure in years.
 
     ``work_experience`` may be narrowed to experience_id, candidate_id and the
     two dates plus whatever a consumer needs; only text columns present are
     filled.
     """
-    as_of = resolve_as_of(as_of)
-    keys = candidate_partition(work_experience, "experience_id")
-    jobs = distinct_by_id(work_experience).withColumns({"_k0": keys[0], "_k1": keys[1]})
-    jobs = closed_jobs(jobs, as_of, distinct=False)
-    # Large candidates are found on the raw key columns, which is cheap to scan.
-    raw_keys = work_experience.select(keys[0].alias("_k0"), keys[1].alias("_k1"))
-    hot = ordered.hot_keys(raw_keys, ["_k0", "_k1"], hot_rows, ordered.MAX_HOT_KEYS)
-    jobs = ordered.previous_value(
-        jobs, ["_k0", "_k1"], "start_date", "experience_id", "end_date", "_prev", hot=hot
+    return closed_jobs(work_experience, as_of).withColumn(
+        "number_of_years", dates.tenure_years("start_date", "end_date")
     )
+
+
+def work_experience_final(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """The jobs of :func:`jobs_with_tenure` with the gap since the candidate's previous job.
+
+    Consumers that need no previous job take :func:`jobs_with_tenure` and save
+    the ordering of job histories.
+    """
+    keys = candidate_partition(work_experience, "experience_id")
+    jobs = jobs_with_tenure(work_experience, as_of).withColumns({"_k0": keys[0], "_k1": keys[1]})
+    jobs = ordered.previous_value(jobs, ["_k0", "_k1"], "start_date", "experience_id", "end_date", "_prev")
     return (
-        jobs.withColumn("number_of_years", dates.tenure_years("start_date", "end_date"))
-        .withColumn("prev_end_date", F.when(F.col("candidate_id").isNotNull(), F.col("_prev")))
+        jobs.withColumn("prev_end_date", F.when(F.col("candidate_id").isNotNull(), F.col("_prev")))
         .withColumn("gap_days_between_jobs", dates.gap_days("prev_end_date", "start_date"))
         .drop("_k0", "_k1", "_prev")
     )
 
 
-def career_profile(work_experience_final_df: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def career_profile(jobs: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Per candidate, one aggregation over the job history.
 
     total_years_experience, job_changes (the number of jobs), latest_end_date,
@@ -98,7 +93,7 @@ def career_profile(work_experience_final_df: DataFrame, as_of: dt.date | str | N
     """
     as_of = resolve_as_of(as_of)
     agg = (
-        work_experience_final_df.where(F.col("candidate_id").isNotNull())
+        jobs.where(F.col("candidate_id").isNotNull())
         .groupBy("candidate_id")
         .agg(
             F.round(F.sum("number_of_years"), 1).alias("total_years_experience"),
@@ -123,11 +118,11 @@ def career_profile(work_experience_final_df: DataFrame, as_of: dt.date | str | N
 
 def candidates_final(
     candidates: DataFrame,
-    work_experience_final_df: DataFrame,
+    jobs: DataFrame,
     as_of: dt.date | str | None = None,
     ties: str = "first",
 ) -> DataFrame:
-    """Candidates with validated contacts and their career profile.
+    """Candidates with validated contacts and their career profile, from their jobs with tenure.
 
     With ``ties="first"`` (the default) each candidate has one row, the
     current role coming from the latest end, then latest start, then highest
@@ -138,7 +133,7 @@ def candidates_final(
     as_of = resolve_as_of(as_of)
     if ties not in ("first", "keep"):
         raise ValueError("ties must be 'first' or 'keep'")
-    profile = career_profile(work_experience_final_df, as_of).select(
+    profile = career_profile(jobs, as_of).select(
         "candidate_id",
         "total_years_experience",
         "current_role",
@@ -150,10 +145,10 @@ def candidates_final(
         {"phone": cleaning.valid_phone("phone"), "email": cleaning.valid_email("email")}
     )
     if ties == "keep":
-        latest = work_experience_final_df.select(
+        latest = jobs.select(
             "candidate_id", F.col("end_date").alias("_end"), F.col("job_title").alias("_title")
         )
-        ends = career_profile(work_experience_final_df, as_of).select(
+        ends = career_profile(jobs, as_of).select(
             "candidate_id", F.col("latest_end_date").alias("_end")
         )
         tied = latest.join(ends, ["candidate_id", "_end"]).select("candidate_id", "_title")

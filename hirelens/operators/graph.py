@@ -89,8 +89,8 @@ def pagerank(
     the round's change.  Iterates until the L1 change of
     a round is below ``tol``.  Returns (node, rank).
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     nodes = (
         edges.select(F.col("src").alias("node"))
         .unionByName(edges.select(F.col("dst").alias("node")))
@@ -137,6 +137,6 @@ def pagerank(
         # One pass gives both the change of this round and the next dangling mass.
         delta, dangling = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), dangling_mass).first()
         ranks = nxt.drop("old")
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "rank")
+        if delta < tol:
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")

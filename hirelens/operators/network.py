@@ -91,7 +91,6 @@ def career_moves(work_experience: DataFrame) -> DataFrame:
         "experience_id",
         "company_name",
         "src",
-        hot=ordered.raw_hot_keys(work_experience, "candidate_id"),
     ).select("src", F.col("company_name").alias("dst"))
     return pairs.where(
         ~cleaning.is_blank(F.col("src")) & ~cleaning.is_blank(F.col("dst")) & (F.col("src") != F.col("dst"))
@@ -191,7 +190,7 @@ def fuzzy_duplicate_names(
     across = scored.join(ia, "ka").join(ib, "kb").select("ia", "ib", "similarity")
     same = (
         ia.join(ib, F.col("ka") == F.col("kb"))
-        .where(F.col("ia") != F.col("ib"))
+        .where(F.col("ia") < F.col("ib"))
         .select("ia", "ib", F.lit(1.0).alias("similarity"))
     )
     pairs = across.unionByName(same)
@@ -199,4 +198,4 @@ def fuzzy_duplicate_names(
         F.least("ia", "ib").alias("candidate_id_a"),
         F.greatest("ia", "ib").alias("candidate_id_b"),
         "similarity",
-    ).dropDuplicates(["candidate_id_a", "candidate_id_b"])
+    )

@@ -1,205 +1,60 @@
-"""Ordered per-key operators that stay parallel when one key holds a large share of rows.
+"""Ordered per-key operators whose tasks stay small however many rows a key has.
 
-A window per key sorts all of a key's rows in one task.  These operators
-find the few largest keys, cut each into ranges at quantiles of the leading
-order column (equal values always share a range, NULLs form the first
-range), compute the window inside each range in parallel, and combine the
-ranges through a small table with one row per (key, range).
+A window per key sorts all rows of a key in one task.  These operators first
+reduce each key to one row per calendar day, so what is ordered in one place has no
+more rows than there are days, and what remains is ordered within a day.  All keys
+are treated alike and nothing runs before the result is asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS = 2_000_000
-MAX_HOT_KEYS = 10_000
-SPLITS = 64
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, limit: int) -> list[tuple]:
-    """Up to ``limit`` keys holding more than ``min_rows`` rows, largest first.
-
-    Only keys are counted (with map-side combining) and at most ``limit``
-    tuples reach the driver.
-    """
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_rows)
-    top = counted.orderBy(F.col("_n").desc()).limit(limit).collect()
-    return [tuple(r[k] for k in keys) for r in top]
-
-
-def raw_hot_keys(raw: DataFrame, key: str) -> list[tuple]:
-    """Hot keys counted on one raw column, before any de-duplication (copies count too)."""
-    return hot_keys(raw.select(key), [key], HOT_ROWS, MAX_HOT_KEYS)
-
-
-def _is_hot(keys: Sequence[str], hot: list[tuple]) -> Column:
-    if not hot:
-        return F.lit(False)
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([h[0] for h in hot])
-    packed = F.struct(*[F.col(k) for k in keys])
-    return packed.isin([F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, h)]) for h in hot])
-
-
-def assign_ranges(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_date: str,
-    hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    splits: int = SPLITS,
-    hot: list[tuple] | None = None,
-) -> tuple[DataFrame, list[tuple]]:
-    """Add ``_range``: 0 for ordinary keys; for hot keys -1 for NULL dates, else the
-    number of quantile bounds below the date.  Returns the frame and the hot keys.
-
-    ``hot`` may be given by the caller, for example counted on the raw key
-    column before an expensive de-duplication; otherwise it is counted on ``df``.
-    """
-    if hot is None:
-        hot = hot_keys(df, keys, hot_rows, max_hot_keys)
-    if not hot:
-        return df.withColumn("_range", F.lit(0)), hot
-    day = F.unix_date(F.col(order_date))
-    points = [i / splits for i in range(1, splits)]
-    # One row per hot key, so this table is bounded by ``max_hot_keys``.
-    bounds = (
-        df.where(_is_hot(keys, hot) & F.col(order_date).isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile_approx(day, points, 10_000).alias("_bounds"))
-    )
-    ranged = (
-        df.join(F.broadcast(bounds), list(keys), "left")
-        .withColumn(
-            "_range",
-            F.when(F.col("_bounds").isNull(), F.lit(0))
-            .when(F.col(order_date).isNull(), F.lit(-1))
-            .otherwise(F.size(F.filter("_bounds", lambda b: b < day))),
-        )
-        .drop("_bounds")
-    )
-    return ranged, hot
-
-
-def _carry(
-    ranked: DataFrame, keys: Sequence[str], hot: list[tuple], aggs: dict[str, Column], prefix
-) -> DataFrame:
-    """Per (hot key, range): ``aggs`` over the range, then ``prefix`` over earlier ranges.
-
-    The result has one row per hot key and range, so it is broadcast.
-    """
-    per_range = ranked.where(_is_hot(keys, hot)).groupBy(*keys, "_range").agg(
-        *[expr.alias(name) for name, expr in aggs.items()]
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_range")
-    return per_range.select(*keys, "_range", *prefix(earlier))
+NO_DAY = -(2**31)
 
 
 def previous_value(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_date: str,
-    tiebreak: str,
-    value: str,
-    out: str,
-    hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    splits: int = SPLITS,
-    hot: list[tuple] | None = None,
+    df: DataFrame, keys: Sequence[str], order_date: str, tiebreak: str, value: str, out: str
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key, ordered by
     ``order_date`` (NULL first) then ``tiebreak``; NULL for a key's first row.
 
-    The first row of a range takes the last row of the nearest earlier range.
+    The first row of a day takes the last row of the nearest earlier day.
+    ``keys`` must not be NULL.
     """
-    part, hot = assign_ranges(df, keys, order_date, hot_rows, max_hot_keys, splits, hot)
-    order = [F.col(order_date).asc_nulls_first(), F.col(tiebreak).asc()]
-    w = Window.partitionBy(*keys, "_range").orderBy(*order)
-    ranked = part.withColumns(
-        {"_inner": F.lag(value).over(w), "_first": F.row_number().over(w) == 1}
+    dated = df.withColumn("_day", F.coalesce(F.unix_date(order_date), F.lit(NO_DAY)))
+    within = Window.partitionBy(*keys, "_day").orderBy(tiebreak)
+    across = Window.partitionBy(*keys).orderBy("_day")
+    last = (
+        dated.groupBy(*keys, "_day")
+        .agg(F.max_by(value, tiebreak).alias("_last"))
+        .select(*keys, "_day", F.lag("_last").over(across).alias("_before"))
     )
-    if not hot:
-        return ranked.withColumn(out, F.col("_inner")).drop("_inner", "_first", "_range")
-    carried = _carry(
-        ranked,
-        keys,
-        hot,
-        {"_last": F.max_by(value, F.struct(order_date, tiebreak))},
-        lambda earlier: [F.lag("_last").over(earlier).alias("_carry")],
+    ranked = dated.withColumns({"_inner": F.lag(value).over(within), "_n": F.row_number().over(within)})
+    return (
+        ranked.join(last, [*keys, "_day"])
+        .withColumn(out, F.when(F.col("_n") == 1, F.col("_before")).otherwise(F.col("_inner")))
+        .select(*df.columns, out)
     )
-    joined = ranked.join(F.broadcast(carried), [*keys, "_range"], "left")
-    return joined.withColumn(
-        out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inner"))
-    ).drop("_inner", "_first", "_range", "_carry")
 
 
 def number_islands(
-    df: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    tiebreak: str,
-    adjoin_days: int = 0,
-    out: str = "period_no",
-    hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    splits: int = SPLITS,
-    hot: list[tuple] | None = None,
+    days: DataFrame, keys: Sequence[str], start: str, end: str, adjoin_days: int = 0, out: str = "period_no"
 ) -> DataFrame:
-    """Number merged periods per key (gaps and islands) over rows ordered by start, end, id.
+    """Number the merged periods of each key (gaps and islands).
 
-    A row opens a new period when it starts more than ``adjoin_days`` after
-    the latest end of all earlier rows of its key.  Both the running maximum
-    of earlier ends and the running count of period openings are computed
-    inside each range and completed with the maxima and counts of earlier
-    ranges.
+    ``days`` has one row for each key and start date, with the latest end of the
+    periods that start then.  A period opens when it starts more than
+    ``adjoin_days`` after the latest end of all that started earlier.
     """
-    part, hot = assign_ranges(df, keys, start, hot_rows, max_hot_keys, splits, hot)
-    order = [F.col(start), F.col(end), F.col(tiebreak)]
-    w = Window.partitionBy(*keys, "_range").orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    inner_max = F.max(end).over(before)
-    if hot:
-        maxes = _carry(
-            part,
-            keys,
-            hot,
-            {"_rmax": F.max(end)},
-            lambda earlier: [
-                F.max("_rmax")
-                .over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-                .alias("_carry_max")
-            ],
-        )
-        part = part.join(F.broadcast(maxes), [*keys, "_range"], "left")
-        prev_max = F.greatest(inner_max, F.col("_carry_max"))
-    else:
-        prev_max = inner_max
-    flagged = part.withColumn(
-        "_new",
-        F.when(
-            prev_max.isNull() | (F.datediff(F.col(start), prev_max) > adjoin_days), 1
-        ).otherwise(0),
-    )
-    numbered = flagged.withColumn("_inner_no", F.sum("_new").over(upto))
-    if not hot:
-        return numbered.withColumn(out, F.col("_inner_no")).drop("_new", "_inner_no", "_range")
-    counts = _carry(
-        flagged,
-        keys,
-        hot,
-        {"_rnew": F.sum("_new")},
-        lambda earlier: [
-            F.sum("_rnew")
-            .over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("_carry_no")
-        ],
+    ordered = Window.partitionBy(*keys).orderBy(start)
+    latest = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = latest.isNull() | (F.datediff(F.col(start), latest) > adjoin_days)
+    return (
+        days.withColumn("_opens", F.when(opens, 1).otherwise(0))
+        .withColumn(out, F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("_opens")
     )
-    joined = numbered.join(F.broadcast(counts), [*keys, "_range"], "left")
-    return joined.withColumn(
-        out, F.col("_inner_no") + F.coalesce(F.col("_carry_no"), F.lit(0))
-    ).drop("_new", "_inner_no", "_range", "_carry_no", "_carry_max")

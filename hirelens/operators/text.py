@@ -32,17 +32,18 @@ def normalized_title_counts(work_experience: DataFrame) -> DataFrame:
 def description_term_counts(work_experience: DataFrame) -> DataFrame:
     """Occurrences of every term across job descriptions, and how many descriptions hold it.
 
-    Terms are counted per description first, then per term; both steps combine
-    map-side, so common words never pile up in one task.
+    The terms of a description are sorted, so the first of each run of equal
+    terms stands for the description.  One aggregation by term then gives both
+    counts, and combines map-side.
     """
     docs = distinct_by_id(work_experience.select("experience_id", "description")).where(
         F.col("description").isNotNull() & (F.col("description") != "")
     )
-    per_doc = (
-        docs.select("experience_id", F.explode(text.terms(F.col("description"))).alias("term"))
-        .groupBy("experience_id", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_doc.groupBy("term").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("documents")
+    terms = docs.select(F.array_sort(text.terms(F.col("description"))).alias("terms"))
+    each = terms.select("terms", F.posexplode("terms").alias("i", "term"))
+    first = (F.col("i") == 0) | (F.get("terms", F.col("i") - 1) != F.col("term"))
+    return (
+        each.select("term", first.alias("first"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("documents"))
     )

@@ -117,7 +117,7 @@ def write_candidates_final_table(
     """Create the target: candidates_final partitioned into hash buckets, plus fingerprints."""
     as_of = resolve_as_of(as_of)
     base = target.rstrip("/")
-    cf = curated.candidates_final(candidates, curated.work_experience_final(work_experience, as_of), as_of)
+    cf = curated.candidates_final(candidates, curated.jobs_with_tenure(work_experience, as_of), as_of)
     fp = candidate_fingerprints(candidates, work_experience, as_of)
     cf.join(fp, "candidate_id", "left").withColumn("bucket", _bucket()).write.mode(
         "overwrite"
@@ -155,7 +155,7 @@ def upsert_candidates_final(
     ids = changed.select("candidate_id")
     cands = candidates.join(ids, "candidate_id", "left_semi")
     jobs = work_experience.join(ids, "candidate_id", "left_semi")
-    fresh = curated.candidates_final(cands, curated.work_experience_final(jobs, as_of), as_of)
+    fresh = curated.candidates_final(cands, curated.jobs_with_tenure(jobs, as_of), as_of)
     fresh = fresh.join(changed, "candidate_id").withColumn("bucket", _bucket())
     touched = fresh.select("bucket").distinct()
     kept = (

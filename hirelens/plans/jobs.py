@@ -23,6 +23,7 @@ from hirelens.operators import (
     approx,
     careers,
     curated,
+    hiring,
     learning,
     network,
     profiles,
@@ -60,6 +61,12 @@ def _wef(
     return curated.work_experience_final(raw, as_of)
 
 
+def _jobs(spark: SparkSession, data_dir: str, as_of: dt.date, *columns: str) -> DataFrame:
+    """Jobs with tenure, narrowed to the id, candidate, dates and ``columns``."""
+    raw = _raw(spark, data_dir, "work_experience").select(*JOB_KEYS, *columns)
+    return curated.jobs_with_tenure(raw, as_of)
+
+
 def _af(spark: SparkSession, data_dir: str, as_of: dt.date, *columns: str) -> DataFrame:
     """applications_final, narrowed to application_id and ``columns`` when given."""
     raw = _raw(spark, data_dir, "applications")
@@ -70,7 +77,7 @@ def _af(spark: SparkSession, data_dir: str, as_of: dt.date, *columns: str) -> Da
 
 def _cf(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return curated.candidates_final(
-        _raw(spark, data_dir, "candidates"), _wef(spark, data_dir, as_of, ("job_title",)), as_of
+        _raw(spark, data_dir, "candidates"), _jobs(spark, data_dir, as_of, "job_title"), as_of
     )
 
 
@@ -119,7 +126,7 @@ def top_10_candidates_by_experience(
     spark: SparkSession, data_dir: str, as_of: AsOf = None
 ) -> DataFrame:
     """The ten candidates with the most summed job tenure."""
-    return reports.top_candidates_by_experience(_wef(spark, data_dir, resolve_as_of(as_of), ()), 10)
+    return reports.top_candidates_by_experience(_jobs(spark, data_dir, resolve_as_of(as_of)), 10)
 
 
 def applications_per_job_role(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -374,7 +381,7 @@ def employment_gap_summary(spark: SparkSession, data_dir: str, as_of: AsOf = Non
 def company_tenure_stats(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per employer: jobs, people, mean and median job length."""
     return careers.company_tenure_stats(
-        _wef(spark, data_dir, resolve_as_of(as_of), ("company_name",))
+        _jobs(spark, data_dir, resolve_as_of(as_of), "company_name")
     )
 
 
@@ -385,6 +392,65 @@ def degree_to_first_job_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_retention_curve(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per title, the share of people still in the job after each year."""
+    return hiring.job_retention_curve(_raw(spark, data_dir, "work_experience"), resolve_as_of(as_of))
+
+
+# Hiring speed -----------------------------------------------------------------------
+
+
+def application_stage_periods(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Which status each application had, from when to when."""
+    return hiring.application_stage_periods(_raw(spark, data_dir, "status_changes"), resolve_as_of(as_of))
+
+
+def stage_conversion_rates(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per role, which status follows which, how often and how fast."""
+    periods = application_stage_periods(spark, data_dir, as_of)
+    return hiring.stage_conversion_rates(periods, _raw(spark, data_dir, "applications"))
+
+
+def time_to_decision_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role, how many applications were decided and how fast."""
+    return hiring.time_to_decision_by_role(
+        _raw(spark, data_dir, "applications"), _raw(spark, data_dir, "status_changes")
+    )
+
+
+def company_hiring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hiring company, its vacancies, applicants and hires."""
+    names = ("applications", "requisitions", "application_requisitions")
+    return hiring.company_hiring_summary(*[_raw(spark, data_dir, n) for n in names])
+
+
+def requisition_time_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the last opening of each vacancy was filled."""
+    names = ("requisitions", "application_requisitions", "status_changes")
+    return hiring.requisition_time_to_fill(*[_raw(spark, data_dir, n) for n in names])
+
+
+def monthly_open_applications(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, from_month: AsOf = None, to_month: AsOf = None
+) -> DataFrame:
+    """Applications waiting for a decision on the first day of each month."""
+    as_of = resolve_as_of(as_of)
+    periods = application_stage_periods(spark, data_dir, as_of)
+    return hiring.monthly_open_applications(periods, as_of, from_month, to_month)
+
+
+def application_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications whose stored status disagrees with their history."""
+    return hiring.application_status_mismatches(
+        _raw(spark, data_dir, "applications"), _raw(spark, data_dir, "status_changes")
+    )
+
+
+def candidate_reapplication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How candidates fared who applied again to a role that had rejected them."""
+    return hiring.candidate_reapplication_outcomes(_raw(spark, data_dir, "applications"))
+
+
 # Text -------------------------------------------------------------------------------
 
 
@@ -478,7 +544,7 @@ def approx_tenure_quantiles_by_title(
 ) -> DataFrame:
     """Approximate median and 90th percentile job length per title."""
     return approx.approx_tenure_quantiles_by_title(
-        _wef(spark, data_dir, resolve_as_of(as_of), ("job_title",))
+        _jobs(spark, data_dir, resolve_as_of(as_of), "job_title")
     )
 
 

@@ -58,6 +58,37 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "applications": APPLICATIONS,
 }
 
+REQUISITIONS = T.StructType(
+    [
+        T.StructField("requisition_id", T.LongType()),
+        T.StructField("company_name", T.StringType()),
+        T.StructField("job_role", T.StringType()),
+        T.StructField("opened_on", T.DateType()),
+        T.StructField("closed_on", T.DateType()),
+        T.StructField("openings", T.LongType()),
+    ]
+)
+
+APPLICATION_REQUISITIONS = T.StructType(
+    [T.StructField("application_id", T.LongType()), T.StructField("requisition_id", T.LongType())]
+)
+
+STATUS_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("application_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("changed_at", T.DateType()),
+    ]
+)
+
+# Tables of the hiring process beside the four that curation reads.
+HIRING_SCHEMAS: dict[str, T.StructType] = {
+    "requisitions": REQUISITIONS,
+    "application_requisitions": APPLICATION_REQUISITIONS,
+    "status_changes": STATUS_CHANGES,
+}
+
 # The key of every raw table is its first column.
 PRIMARY_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in RAW_SCHEMAS.items()}
 

@@ -50,7 +50,7 @@ def read_table(
 
     A name that does not exist fails here instead of yielding an empty table.
     """
-    expected = schema if schema is not None else schemas.RAW_SCHEMAS.get(name)
+    expected = schema if schema is not None else (schemas.RAW_SCHEMAS | schemas.HIRING_SCHEMAS).get(name)
     path = table_path(base, name) if fmt == "parquet" else f"{base.rstrip('/')}/{name}"
     df = spark.read.format(fmt).load(path)
     if expected is None:

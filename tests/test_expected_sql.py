@@ -12,6 +12,7 @@ from hirelens.operators import (
     approx_sql,
     careers_sql,
     curated_sql,
+    hiring_sql,
     network_sql,
     profiles_sql,
     quality_sql,
@@ -46,6 +47,15 @@ CASES = {
     "repeat_applications": applications_sql.REPEAT_APPLICATIONS,
     "days_between_applications": applications_sql.DAYS_BETWEEN_APPLICATIONS,
     "late_arriving_applications": applications_sql.LATE_ARRIVING_APPLICATIONS,
+    "application_stage_periods": hiring_sql.APPLICATION_STAGE_PERIODS,
+    "stage_conversion_rates": hiring_sql.STAGE_CONVERSION_RATES,
+    "time_to_decision_by_role": hiring_sql.TIME_TO_DECISION_BY_ROLE,
+    "company_hiring_summary": hiring_sql.COMPANY_HIRING_SUMMARY,
+    "requisition_time_to_fill": hiring_sql.REQUISITION_TIME_TO_FILL,
+    "monthly_open_applications": hiring_sql.MONTHLY_OPEN_APPLICATIONS,
+    "application_status_mismatches": hiring_sql.APPLICATION_STATUS_MISMATCHES,
+    "job_retention_curve": hiring_sql.JOB_RETENTION_CURVE,
+    "candidate_reapplication_outcomes": hiring_sql.CANDIDATE_REAPPLICATION_OUTCOMES,
     "approx_top_companies": approx_sql.APPROX_TOP_COMPANIES,
     "applicant_profile_by_role": profiles_sql.APPLICANT_PROFILE_BY_ROLE,
     "experience_band_success_rate": profiles_sql.EXPERIENCE_BAND_SUCCESS_RATE,

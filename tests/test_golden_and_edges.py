@@ -1,4 +1,4 @@
-"""Small hand-built tables: a six-candidate example with known reports, and edge cases."""
+"""Small hand-built tables: four candidates with reports worked out by hand, and edge cases."""
 
 from __future__ import annotations
 
@@ -10,110 +10,79 @@ from hirelens import schemas
 from hirelens.operators import careers, curated, reports
 
 D = dt.date.fromisoformat
-AS_OF = D("2025-02-01")
-
-# Six candidates with their job periods, degrees and applications.  Names,
-# titles and companies are made up for the test; dates and statuses are what
-# the reports depend on.
-JOBS = {
-    1: [("2015-06-01", "2017-12-31"), ("2018-01-01", "2023-06-01"), ("2023-06-21", None)],
-    2: [("2014-11-01", "2019-02-22"), ("2019-03-01", "2023-07-01"), ("2023-08-05", None)],
-    3: [("2015-04-01", "2018-06-01"), ("2018-06-18", "2020-03-10"), ("2020-04-01", None)],
-    4: [
-        ("2014-07-01", "2018-04-25"),
-        ("2018-05-10", "2021-01-28"),
-        ("2021-02-13", "2023-06-03"),
-        ("2023-06-15", None),
-    ],
-    5: [("2020-06-15", "2022-12-01"), ("2023-01-01", "2025-01-23")],
-    6: [("2010-11-11", "2014-06-01"), ("2014-07-25", "2020-02-23"), ("2020-03-11", "2025-01-30")],
-}
-DEGREES = {1: ["BSc", "MSc"], 2: ["BSc", "MBA"], 3: ["BSc", "MSc"], 4: ["BSc"], 5: ["BSc"], 6: ["BSc"]}
-APPS = [
-    (1, "Senior Software Engineer", "2024-01-15", "Pending"),
-    (2, "Data Analyst", "2023-11-30", "Accepted"),
-    (2, "Data Scientist", "2024-01-20", "Interview"),
-    (3, "Project Manager", "2020-03-12", "Accepted"),
-    (3, "IT Manager", "2024-01-22", "Rejected"),
-    (3, "IT Manager", "2024-10-05", "Rejected"),
-    (4, "IT Project Manager", "2024-12-25", "Accepted"),
-    (5, "Data Scientist", "2024-11-26", "Accepted"),
-    (6, "IT Manager", "2024-10-27", None),
+AS_OF = D("2024-07-01")
+
+# Made up for the test.  Job lengths by hand: 730 and 717 days (2.0 + 2.0 years),
+# 3652 days (10.0), 365 and 182 days (1.0 + 0.5); candidate 4 never had a job.
+JOBS = [
+    (1, "2020-07-01", "2022-07-01"),
+    (1, "2022-07-15", None),
+    (2, "2013-01-01", "2023-01-01"),
+    (3, "2021-01-01", "2022-01-01"),
+    (3, "2024-01-01", None),
+]
+DEGREES = [(1, "MSc Finance"), (2, "PhD Biology"), (2, "BSc Biology"), (3, "Diploma of Nursing")]
+APPLICATIONS = [
+    (1, "Teacher", "2024-03-05", "Accepted"),
+    (1, "Teacher", "2024-03-05", "Rejected"),
+    (2, "Teacher", "2024-03-05", "Pending"),
+    (2, "Nurse", "2024-04-10", "Interview"),
+    (3, "Nurse", "2024-04-10", None),
+    (4, "Teacher", "2024-05-01", "Accepted"),
 ]
 
 
 @pytest.fixture(scope="module")
-def seed(spark):
-    cands = spark.createDataFrame(
-        [(i, f"Person {i}", f"p{i}@example.com", "555-0100", "1 Road", "Town", "ST", "00000", "Land") for i in JOBS],
-        schemas.CANDIDATES,
-    )
-    jobs, eid = [], 0
-    for cid, periods in JOBS.items():
-        for s, e in periods:
-            eid += 1
-            jobs.append((eid, cid, f"Role {eid}", f"Firm {eid}", D(s), D(e) if e else None, "duties"))
-    work = spark.createDataFrame(jobs, schemas.WORK_EXPERIENCE)
-    edu, k = [], 0
-    for cid, degs in DEGREES.items():
-        for deg in degs:
-            k += 1
-            edu.append((k, cid, f"{deg} Studies", "College", D("2005-01-01"), D("2009-01-01")))
-    education = spark.createDataFrame(edu, schemas.EDUCATION)
-    apps = spark.createDataFrame(
-        [(i + 1, c, r, D(d), s) for i, (c, r, d, s) in enumerate(APPS)], schemas.APPLICATIONS
-    )
-    wef = curated.work_experience_final(work, AS_OF)
-    af = curated.applications_final(apps, AS_OF)
-    return {"candidates": cands, "wef": wef, "af": af, "education": education}
-
-
-def test_daily_summary(seed):
-    out = [tuple(r) for r in reports.daily_application_summary(seed["af"]).collect()]
-    assert len(out) == 9
-    assert [r[0] for r in out] == sorted(D(a[2]) for a in APPS)
-    for (date, total, acc, pend, rej, inter) in out:
-        assert total == 1
-        status = next(a[3] for a in APPS if D(a[2]) == date)
-        expected = {"Accepted": acc, "Pending": pend, "Rejected": rej, "Interview": inter}
-        for name, value in expected.items():
-            assert value == (1 if status == name else 0)
-
-
-def test_success_rate(seed):
-    out = {r[0]: (r[2], r[3], r[4]) for r in reports.candidate_success_rate(seed["af"], seed["candidates"]).collect()}
-    assert out == {
-        1: (1, 0, 0.0),
-        2: (2, 1, 0.5),
-        3: (3, 1, 1 / 3),
-        4: (1, 1, 1.0),
-        5: (1, 1, 1.0),
-        6: (1, 0, 0.0),
+def example(spark):
+    people = [(i, f"Person {i}", *["x"] * 7) for i in (1, 2, 3, 4)]
+    jobs = [(i, c, "Title", "Firm", D(s), D(e) if e else None, "duties") for i, (c, s, e) in enumerate(JOBS)]
+    degrees = [(i, c, name, "College", D("2005-01-01"), D("2009-01-01")) for i, (c, name) in enumerate(DEGREES)]
+    applications = [(i, c, role, D(day), status) for i, (c, role, day, status) in enumerate(APPLICATIONS)]
+    return {
+        "candidates": spark.createDataFrame(people, schemas.CANDIDATES),
+        "jobs": curated.jobs_with_tenure(spark.createDataFrame(jobs, schemas.WORK_EXPERIENCE), AS_OF),
+        "education": spark.createDataFrame(degrees, schemas.EDUCATION),
+        "applications": curated.applications_final(spark.createDataFrame(applications, schemas.APPLICATIONS), AS_OF),
     }
 
 
-def test_top_candidates_by_experience(seed):
-    out = [tuple(r) for r in reports.top_candidates_by_experience(seed["wef"], 10).collect()]
-    assert out == [(6, 14.1), (4, 10.4), (2, 10.1), (3, 9.7), (1, 9.6), (5, 4.6)]
+def test_daily_summary(example):
+    """Total, accepted, pending, rejected and interviewed applications of each day."""
+    found = reports.daily_application_summary(example["applications"]).collect()
+    assert [tuple(r) for r in found] == [
+        (D("2024-03-05"), 3, 1, 1, 1, 0),
+        (D("2024-04-10"), 2, 0, 0, 0, 1),
+        (D("2024-05-01"), 1, 1, 0, 0, 0),
+    ]
 
 
-def test_applications_per_role(seed):
-    out = [tuple(r) for r in reports.applications_per_job_role(seed["af"]).collect()]
-    assert out[:2] == [("IT Manager", 3), ("Data Scientist", 2)]
-    assert sorted(out[2:]) == [
-        ("Data Analyst", 1),
-        ("IT Project Manager", 1),
-        ("Project Manager", 1),
-        ("Senior Software Engineer", 1),
-    ]
+def test_success_rate(example):
+    found = reports.candidate_success_rate(example["applications"], example["candidates"]).collect()
+    assert {r[0]: tuple(r)[2:] for r in found} == {1: (2, 1, 0.5), 2: (2, 0, 0.0), 3: (1, 0, 0.0), 4: (1, 1, 1.0)}
+
+
+def test_top_candidates_by_experience(example):
+    found = reports.top_candidates_by_experience(example["jobs"], 10).collect()
+    assert [tuple(r) for r in found] == [(2, 10.0), (1, 4.0), (3, 1.5)]
 
 
-def test_education_levels_by_role(seed):
-    out = [tuple(r) for r in reports.education_levels_by_job_role(seed["af"], seed["education"]).collect()]
-    roles = sorted({a[1] for a in APPS})
-    expected = [(r, "Bachelor", 2 if r in ("Data Scientist", "IT Manager") else 1) for r in roles]
-    expected += [(r, "Master", 1) for r in roles if r != "IT Project Manager"]
-    assert out == sorted(expected)
+def test_applications_per_role(example):
+    found = reports.applications_per_job_role(example["applications"]).collect()
+    assert [tuple(r) for r in found] == [("Teacher", 4), ("Nurse", 2)]
+
+
+def test_education_levels_by_role(example):
+    """Candidate 4, who has no degree, counts as 'Other'."""
+    found = reports.education_levels_by_job_role(example["applications"], example["education"]).collect()
+    assert [tuple(r) for r in found] == [
+        ("Nurse", "Bachelor", 1),
+        ("Nurse", "Doctorate", 1),
+        ("Nurse", "Other", 1),
+        ("Teacher", "Bachelor", 1),
+        ("Teacher", "Doctorate", 1),
+        ("Teacher", "Master", 1),
+        ("Teacher", "Other", 1),
+    ]
 
 
 # Edge cases ---------------------------------------------------------------------
