@@ -48,7 +48,8 @@ class Vocabulary:
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in (x.split() for x in ranks.splitlines() if x)}
         tokens = sorted(self.ranks, key=self.ranks.__getitem__)
-        if [self.ranks[t] for t in tokens] != list(range(len(tokens))) or any(bytes([i]) not in self.ranks for i in range(256)):
+        all_bytes = all(bytes([i]) in self.ranks for i in range(256))
+        if not all_bytes or [self.ranks[t] for t in tokens] != list(range(len(tokens))):
             raise ValueError("ranks must run from 0 without gaps and cover every byte")
         self.lengths = np.array([len(t) for t in tokens])
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -279,6 +280,7 @@ def encoded(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFram
     """
     name = send_ranks(docs, rank_file)
     out = docs.drop("token_ids").withColumn("token_ids", F.array().cast("array<int>"))
+    columns = out.columns
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = vocabulary(name)
@@ -286,7 +288,7 @@ def encoded(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFram
             ids, at = words.encode(data, bounds)
             made = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
             kept = batch.slice(rows.start, rows.stop - rows.start)
-            yield pa.RecordBatch.from_arrays([*kept.columns[:-1], made], out.columns)
+            yield pa.RecordBatch.from_arrays([*kept.columns[:-1], made], columns)
 
     return ragged.map_texts(out, out.schema, work)
 
@@ -298,6 +300,7 @@ def decoded(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", out_col
     """
     name = send_ranks(docs, rank_file)
     out = docs.drop(out_col).withColumn(out_col, F.lit("").cast("string"))
+    columns = out.columns
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = vocabulary(name)
@@ -305,7 +308,7 @@ def decoded(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", out_col
             words.decode(np.asarray(x.values if x.is_valid else [], np.int64)).tobytes().decode("utf-8", "replace")
             for x in batch.column(ids_col)
         ]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], out.columns)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], columns)
 
     return ragged.map_texts(out, out.schema, work)
 
