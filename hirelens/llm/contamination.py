@@ -87,7 +87,10 @@ def item_seeds(words: DataFrame) -> DataFrame:
 
 
 def seed_filter(found: DataFrame) -> np.ndarray:
-    """A Bloom filter of all seeds; its size is fixed, and Spark merges its parts before they reach the driver."""
+    """A Bloom filter of all seeds, eight bits to a byte.
+
+    Its size is fixed, and Spark merges its parts before they reach the driver.
+    """
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for bits in _probes(batch.column(0).to_numpy().view(np.uint64)):
@@ -101,7 +104,7 @@ def seed_filter(found: DataFrame) -> np.ndarray:
     )
     out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool) if len(words) else np.zeros(1 << FILTER_BITS, bool)
+    return out.view(np.uint8)
 
 
 def passages(docs: DataFrame, id_col: str, text_col: str, known: np.ndarray, margin: int) -> DataFrame:
@@ -110,7 +113,7 @@ def passages(docs: DataFrame, id_col: str, text_col: str, known: np.ndarray, mar
     ``words`` reaches ``margin`` words beyond the first and the last hit, so it
     holds the whole of any test item that a hit belongs to.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(known))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         packed = shared.value
@@ -122,7 +125,7 @@ def passages(docs: DataFrame, id_col: str, text_col: str, known: np.ndarray, mar
                 hit = np.arange(len(made))
                 for bits in _probes(made):
                     bits = bits[hit].astype(np.int64)
-                    hit = hit[(packed[bits >> 3] >> (7 - (bits & 7))) & 1 == 1]
+                    hit = hit[(packed[bits >> 3] >> (bits & 7)) & 1 == 1]
                 if not len(hit):
                     continue
                 text = np.searchsorted(words, hit, "right") - 1

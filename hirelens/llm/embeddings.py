@@ -118,7 +118,12 @@ def near_duplicates(
     distinct = stored(
         rows.where("usable")
         .groupBy("k1", "k2")
-        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("id").alias("id"),
+            F.count(F.lit(1)).alias("copies"),
+            F.first("label").alias("label"),
+            F.first("vector").alias("vector"),
+        )
         .withColumn("size", F.size("vector")),
         "distinct-vectors",
     )
@@ -127,7 +132,8 @@ def near_duplicates(
     def padded(column: pa.Array) -> np.ndarray:
         out = np.zeros((len(column), longest))
         sizes = np.diff(column.offsets.to_numpy())
-        out[np.repeat(np.arange(len(column)), sizes), ragged.spread(np.zeros(len(sizes), int), sizes)] = column.flatten().to_numpy()
+        places = np.repeat(np.arange(len(column)), sizes), ragged.spread(np.zeros(len(sizes), int), sizes)
+        out[places] = column.flatten().to_numpy()
         return _unit(out / np.abs(out).max(axis=1, keepdims=True))
 
     moments = ragged.summed_products(distinct.select("vector"), lambda batch: padded(batch.column(0)))
@@ -136,11 +142,12 @@ def near_duplicates(
 
     tiles = distinct.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("tiles"))
     own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    pair = F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b")
     dealt = (
         distinct.join(tiles, ["label", "size"])
         .withColumn("tile", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("label", "size", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"), "tile", "id", "copies", "vector")
+        .select("label", "size", *pair, "tile", "id", "copies", "vector")
     )
 
     def compare(group: pa.Table) -> pa.Table:

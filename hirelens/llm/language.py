@@ -182,7 +182,8 @@ def count_grams(rows: DataFrame, text_col: str, lang_col: str, order: int) -> Da
                     pa.array(windows[first].ravel(), pa.int32()),
                 )
                 n = np.bincount(back, weights).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([str(lang)] * len(first)), made, pa.array(n)], ["lang", "gram", "n"])
+                own = pa.array([str(lang)] * len(first))
+                yield pa.RecordBatch.from_arrays([own, made, pa.array(n)], ["lang", "gram", "n"])
 
     texts = rows.select(ragged.text_column(text_col), F.col(lang_col).alias("lang"))
     counted = ragged.map_texts(texts, "lang string, gram array<int>, n long", work)

@@ -94,9 +94,8 @@ def scanned(
         .withColumn("pair", F.xxhash64("word", "next"))
     )
     # The notices are a fixed few hundred pairs.  Of a text's words, only its first and those that match go on.
-    votes = each.join(
-        F.broadcast(pairs), (F.col("pair") == F.col("hash")) & (F.col("word") == F.col("first")) & (F.col("next") == F.col("second")), "left"
-    ).where(F.col("template").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
+    same = (F.col("pair") == F.col("hash")) & (F.col("word") == F.col("first")) & (F.col("next") == F.col("second"))
+    votes = each.join(F.broadcast(pairs), same, "left").where(F.col("template").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
     diagonals = (
         votes.groupBy("row", "template", (F.col("pos") - F.col("at")).alias("diagonal"))
         .agg(

@@ -231,7 +231,8 @@ def summed_products(rows: DataFrame, make: Callable[[pa.RecordBatch], np.ndarray
                 total = total + z.T @ z
         if np.ndim(total):
             own = total[np.triu_indices(len(total))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own)], ["cell", "value"])
+            cells = np.arange(len(own), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(own)], ["cell", "value"])
 
     cells = rows.mapInArrow(task, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     size = int((2 * len(cells)) ** 0.5)

@@ -94,7 +94,8 @@ class TokenTotals:
 
     def totals(self) -> DataFrame:
         """(source, lang, tokenizer, documents, tokens) over all committed batches; keys without documents are gone."""
-        first = self._read(self.commits).groupBy("batch").agg(F.min_by("attempt", F.struct("at", "attempt")).alias("attempt"))
+        attempt = F.min_by("attempt", F.struct("at", "attempt")).alias("attempt")
+        first = self._read(self.commits).groupBy("batch").agg(attempt)
         return (
             self._read(self.changes)
             .join(first, ["batch", "attempt"])
