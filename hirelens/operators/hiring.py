@@ -17,9 +17,8 @@ DECIDED = (ACCEPTED, "Rejected")
 
 
 def dated_changes(status_changes: DataFrame) -> DataFrame:
-    """Distinct status changes that name an application and a day; a blank status is 'Unknown'."""
-    changes = distinct_by_id(status_changes, "change_id")
-    return changes.where(F.col("application_id").isNotNull() & F.col("changed_at").isNotNull()).withColumn(
+    """Status changes that name an application and a day; a blank status is 'Unknown'."""
+    return status_changes.where(F.col("application_id").isNotNull() & F.col("changed_at").isNotNull()).withColumn(
         "status", cleaning.fill_blank("status")
     )
 
@@ -34,7 +33,7 @@ def application_stage_periods(status_changes: DataFrame, as_of: dt.date | str |
     history = Window.partitionBy("application_id").orderBy("changed_at", "change_id")
     before = F.lag("status").over(history)
     starts = (
-        dated_changes(status_changes)
+        dated_changes(distinct_by_id(status_changes, "change_id"))
         .withColumn("_opens", before.isNull() | (before != F.col("status")))
         .where("_opens")
     )
@@ -198,7 +197,7 @@ def application_status_mismatches(applications: DataFrame, status_changes: DataF
         "application_id", cleaning.fill_blank("status").alias("stored_status")
     )
     last = (
-        dated_changes(status_changes)
+        dated_changes(distinct_by_id(status_changes, "change_id"))
         .groupBy("application_id")
         .agg(F.max(F.struct("changed_at", "change_id", "status")).alias("last"))
         .select("application_id", F.col("last.status").alias("history_status"), "last.changed_at")
@@ -227,11 +226,9 @@ def job_retention_curve(work_experience: DataFrame, as_of: dt.date | str | None
     )
     ended = F.coalesce(F.col("end_date") < today, F.lit(False))
     days = F.datediff(F.when(ended, F.col("end_date")).otherwise(today), "start_date")
-    lengths = (
-        jobs.groupBy(
-            cleaning.fill_blank("job_title").alias("job_title"), F.floor(days / dates.DAYS_PER_YEAR).cast("int").alias("year")
-        )
-        .agg(F.count(F.lit(1)).alias("jobs"), F.count_if(ended).alias("ended"))
+    years = F.floor(days / dates.DAYS_PER_YEAR).cast("int").alias("year")
+    lengths = jobs.groupBy(cleaning.fill_blank("job_title").alias("job_title"), years).agg(
+        F.count(F.lit(1)).alias("jobs"), F.count_if(ended).alias("ended")
     )
     years = (
         lengths.groupBy("job_title")
@@ -274,3 +271,112 @@ def candidate_reapplication_outcomes(applications: DataFrame) -> DataFrame:
             F.datediff("_accepted_on", "first_rejected_date").alias("days_to_acceptance"),
         )
     )
+
+
+def applicant_profile_at_application(
+    applications: DataFrame, work_experience: DataFrame, education: DataFrame, status_changes: DataFrame
+) -> DataFrame:
+    """What was known of each applicant on the day they applied; nothing dated later plays a part."""
+    day = F.col("application_date")
+    apps = distinct_by_id(applications.select("application_id", "candidate_id", "application_date")).where(
+        F.col("candidate_id").isNotNull() & day.isNotNull()
+    )
+    jobs = distinct_by_id(work_experience.select("experience_id", "candidate_id", "start_date", "end_date"))
+    end = F.col("end_date")
+    careers = (
+        apps.join(jobs, "candidate_id")
+        .where(F.col("start_date") <= day)
+        .groupBy("application_id")
+        .agg(
+            F.round(F.sum(dates.tenure_years("start_date", F.least(end, day))), 1).alias("years_experience"),
+            F.max(end.isNull() | (end >= day)).alias("is_employed"),
+        )
+    )
+    level = cleaning.education_level(cleaning.fill_blank("degree"))
+    degrees = (
+        apps.join(education.select("candidate_id", level.alias("level"), "completion_year"), "candidate_id")
+        .where(F.col("completion_year") <= day)
+        .groupBy("application_id")
+        .agg(F.max_by("level", cleaning.level_rank(F.col("level"))).alias("highest_level"))
+    )
+    # An application counts as accepted once both it and its acceptance lie in the past.
+    accepted = apps.join(first_days(status_changes, ACCEPTED), "application_id").select(
+        F.lit(None).cast("long").alias("application_id"),
+        "candidate_id",
+        F.greatest(day, "decided_on").alias("application_date"),
+    )
+    earlier = Window.partitionBy("candidate_id").orderBy(F.unix_date(day)).rangeBetween(Window.unboundedPreceding, -1)
+    own = F.col("application_id").isNotNull()
+    before = (
+        apps.unionByName(accepted)
+        .withColumns(
+            {
+                "prior_applications": F.count_if(own).over(earlier),
+                "prior_accepted": F.count_if(~own).over(earlier),
+            }
+        )
+        .where(own)
+    )
+    return (
+        before.join(careers, "application_id", "left")
+        .join(degrees, "application_id", "left")
+        .select(
+            *("application_id", "candidate_id", "application_date", "years_experience"),
+            F.coalesce("is_employed", F.lit(False)).alias("is_employed"),
+            *("highest_level", "prior_applications", "prior_accepted"),
+        )
+    )
+
+
+def requisition_shortlist(
+    candidates: DataFrame,
+    jobs: DataFrame,
+    applications: DataFrame,
+    requisitions: DataFrame,
+    links: DataFrame,
+    as_of: dt.date | str | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """For each open requisition, the ``k`` candidates with most years in its role who have not applied to it.
+
+    ``jobs`` are jobs with tenure.  Candidates are ranked once for each role.  A
+    requisition then only looks at as many of the best as it needs: ``k``, and one
+    more for each of its own applicants.
+    """
+    today = dates.as_of_lit(resolve_as_of(as_of))
+    open_ones = requisitions.where(
+        (F.col("closed_on").isNull() | (F.col("closed_on") > today)) & ~cleaning.is_blank(F.col("job_role"))
+    ).select("requisition_id", "job_role")
+    years = (
+        jobs.where(F.col("number_of_years").isNotNull())
+        .groupBy(F.col("job_title").alias("job_role"), "candidate_id")
+        .agg(F.round(F.sum("number_of_years"), 1).alias("years_in_role"))
+        .join(candidates.select("candidate_id"), "candidate_id")
+    )
+    applied = (
+        links.join(applications.select("application_id", "candidate_id"), "application_id")
+        .select("requisition_id", "candidate_id")
+        .distinct()
+    )
+    own = applied.groupBy("requisition_id").agg(F.count(F.lit(1)).alias("n"))
+    wanted = open_ones.join(own, "requisition_id", "left").withColumn("look_at", k + F.coalesce("n", F.lit(0))).drop("n")
+    # How many have more years than this: one row for each role and tenth of a year.
+    longer = Window.partitionBy("job_role").orderBy(F.desc("years_in_role")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = (
+        years.groupBy("job_role", "years_in_role")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(longer), F.lit(0)))
+        .join(wanted.groupBy("job_role").agg(F.max("look_at").alias("most")), "job_role")
+        .where(F.col("before") < F.col("most"))
+        .select("job_role", "years_in_role")
+    )
+    best = Window.partitionBy("job_role").orderBy(F.desc("years_in_role"), "candidate_id")
+    ranked = years.join(levels, ["job_role", "years_in_role"]).withColumn("place", F.row_number().over(best))
+    order = Window.partitionBy("requisition_id").orderBy("place")
+    return (
+        wanted.join(ranked, "job_role")
+        .where(F.col("place") <= F.col("look_at"))
+        .join(applied, ["requisition_id", "candidate_id"], "left_anti")
+        .select("requisition_id", F.row_number().over(order).alias("rank"), "candidate_id", "years_in_role")
+        .where(F.col("rank") <= k)
+    )

@@ -1,5 +1,7 @@
 """DuckDB statements that state what the hiring-speed queries return; ``:as_of`` is the as-of date."""
 
+from hirelens.operators.curated_sql import round_half_up
+
 PERIODS_CTE = """
 changes AS (
   SELECT DISTINCT change_id, application_id, changed_at, COALESCE(NULLIF(status, ''), 'Unknown') AS status
@@ -128,3 +130,70 @@ SELECT a.candidate_id, a.job_role, day AS first_rejected_date, count(*) AS later
 FROM a JOIN f ON a.candidate_id = f.candidate_id AND a.job_role IS NOT DISTINCT FROM f.job_role
 WHERE (application_date, application_id) > first_one GROUP BY a.candidate_id, a.job_role, day
 """
+
+APPLICANT_PROFILE_AT_APPLICATION = f"""
+WITH a AS (
+  SELECT DISTINCT application_id, candidate_id, application_date AS day FROM applications
+  WHERE candidate_id IS NOT NULL AND application_date IS NOT NULL
+),
+j AS (
+  SELECT application_id, sum({round_half_up("(LEAST(end_date, day) - start_date) / 365.0", 1)}) AS years,
+         bool_or(end_date IS NULL OR end_date >= day) AS employed
+  FROM a JOIN (SELECT DISTINCT experience_id, candidate_id, start_date, end_date FROM work_experience) USING (candidate_id)
+  WHERE start_date <= day GROUP BY 1
+),
+e AS (
+  SELECT application_id, max(CASE WHEN starts_with(degree, 'PhD') THEN 4 WHEN starts_with(degree, 'MSc') THEN 3
+    WHEN starts_with(degree, 'MBA') THEN 3 WHEN starts_with(degree, 'BSc') THEN 2 ELSE 1 END) AS level
+  FROM a JOIN education USING (candidate_id) WHERE completion_year <= day GROUP BY 1
+),
+ok AS (SELECT application_id, min(changed_at) AS accepted FROM status_changes WHERE status = 'Accepted' GROUP BY 1),
+p AS (
+  SELECT a.application_id, count(*) AS n, count(*) FILTER (ok.accepted < a.day) AS n_accepted
+  FROM a JOIN a b ON a.candidate_id = b.candidate_id AND b.day < a.day LEFT JOIN ok ON ok.application_id = b.application_id
+  GROUP BY 1
+)
+SELECT application_id, candidate_id, day AS application_date, {round_half_up("years", 1)} AS years_experience,
+       COALESCE(employed, false) AS is_employed, ['Other', 'Bachelor', 'Master', 'Doctorate'][level] AS highest_level,
+       COALESCE(n, 0) AS prior_applications, COALESCE(n_accepted, 0) AS prior_accepted
+FROM a LEFT JOIN j USING (application_id) LEFT JOIN e USING (application_id) LEFT JOIN p USING (application_id)
+"""
+
+PURGE_INACTIVE_CANDIDATES = """
+WITH gone AS (
+  SELECT candidate_id, max(application_date) AS last_application_date
+  FROM applications JOIN candidates USING (candidate_id) GROUP BY 1 HAVING max(application_date) < :as_of - INTERVAL 24 MONTH
+)
+SELECT candidate_id, last_application_date,
+  (SELECT count(DISTINCT experience_id) FROM work_experience w WHERE w.candidate_id = g.candidate_id) AS jobs_removed,
+  (SELECT count(DISTINCT education_id) FROM education e WHERE e.candidate_id = g.candidate_id) AS degrees_removed,
+  (SELECT count(DISTINCT application_id) FROM applications a WHERE a.candidate_id = g.candidate_id) AS applications_removed,
+  (SELECT count(DISTINCT change_id) FROM status_changes JOIN applications a USING (application_id)
+   WHERE a.candidate_id = g.candidate_id) AS status_changes_removed
+FROM gone g
+"""
+
+CURRENT_STATUS = f"""
+WITH {PERIODS_CTE}
+SELECT application_id, arg_max(status, (changed_at, change_id)) AS status, max(changed_at) AS changed_at, count(*) AS n_changes
+FROM changes GROUP BY 1
+"""
+
+REQUISITION_SHORTLIST = f"""
+WITH wef AS (
+  SELECT DISTINCT experience_id, candidate_id, COALESCE(NULLIF(job_title, ''), 'Unknown') AS job_title,
+         {round_half_up("(COALESCE(end_date, :as_of) - start_date) / 365.0", 1)} AS years
+  FROM work_experience WHERE start_date IS NOT NULL
+),
+y AS (
+  SELECT job_title, candidate_id, {round_half_up("sum(years)", 1)} AS years_in_role
+  FROM wef JOIN candidates USING (candidate_id) GROUP BY 1, 2
+),
+applied AS (SELECT DISTINCT requisition_id, candidate_id FROM application_requisitions JOIN applications USING (application_id))
+SELECT requisition_id, CAST(row_number() OVER w AS INTEGER) AS rank, y.candidate_id, years_in_role
+FROM requisitions r JOIN y ON y.job_title = r.job_role AND r.job_role <> ''
+ANTI JOIN applied a ON a.requisition_id = r.requisition_id AND a.candidate_id = y.candidate_id
+WHERE closed_on IS NULL OR closed_on > :as_of
+WINDOW w AS (PARTITION BY requisition_id ORDER BY years_in_role DESC, y.candidate_id)
+QUALIFY rank <= 10
+"""

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
-from hirelens.config import resolve_as_of
+from hirelens.config import resolve_as_of, stored
 from hirelens.functions import dates
 from hirelens.operators import curated
 from hirelens.sources.sinks import write_table
@@ -76,35 +76,64 @@ def append_new_applications(
 
 # Upsert of candidates_final ------------------------------------------------------
 
-UPSERT_BUCKETS = 64
 PROFILE_COLUMNS = [f.name for f in schemas.CANDIDATES_FINAL.fields]
 
 
-def candidate_fingerprints(
-    candidates: DataFrame, work_experience: DataFrame, as_of: dt.date
-) -> DataFrame:
-    """Per candidate, a hash of their candidate row, their job rows and the as-of date.
+def _with_null_flags(columns: list[str]) -> list[Column]:
+    """Hashes skip NULLs, so each column goes with a flag: a value that moves to a neighbour then shows."""
+    return [x for c in columns for x in (F.col(c), F.col(c).isNull())]
 
-    Job rows are hashed one by one and summed, so the fingerprint ignores row
-    order and is one aggregation with map-side combining.
+
+def candidate_fingerprints(candidates: DataFrame, work_experience: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per candidate, a hash of all that their profile depends on.
+
+    That is their row, their jobs, and of the as-of date only what matters to
+    them: the date itself while a job is ongoing, else whether the last job has
+    ended by then.  Job rows are hashed one by one and summed, so their order
+    doesn't matter and one aggregation with map-side combining does it.
     """
-    jobs = curated.distinct_by_id(work_experience, "experience_id").where(
-        F.col("candidate_id").isNotNull()
+    today = dates.as_of_lit(as_of)
+    jobs = curated.distinct_by_id(work_experience, "experience_id").where(F.col("candidate_id").isNotNull())
+    of_jobs = jobs.groupBy("candidate_id").agg(
+        F.sum(F.xxhash64(*_with_null_flags(work_experience.columns)).cast("decimal(38,0)")).alias("jobs"),
+        F.max(F.when(F.col("end_date").isNull(), today)).alias("ongoing"),
+        (F.max("end_date") >= today).alias("employed"),
     )
-    job_hash = jobs.groupBy("candidate_id").agg(
-        F.sum(F.xxhash64(*work_experience.columns).cast("decimal(38,0)")).alias("jh")
+    of_candidate = candidates.select("candidate_id", F.xxhash64(*_with_null_flags(candidates.columns)).alias("row"))
+    return of_candidate.join(of_jobs, "candidate_id", "left").select(
+        "candidate_id", F.xxhash64(*_with_null_flags(["row", "jobs", "ongoing", "employed"])).alias("fingerprint")
     )
-    cand_hash = candidates.select(
-        "candidate_id", F.xxhash64(*candidates.columns, F.lit(as_of.isoformat())).alias("ch")
-    )
-    return cand_hash.join(job_hash, "candidate_id", "left").select(
-        "candidate_id",
-        F.xxhash64("ch", F.coalesce(F.col("jh"), F.lit(0).cast("decimal(38,0)"))).alias("fingerprint"),
+
+
+def _commit_version(spark: SparkSession, rows: DataFrame, target: str, complete: bool) -> None:
+    """Add ``rows`` as the next version; it counts once its marker is written."""
+    base = target.rstrip("/")
+    version = max([v for v, _ in _versions(spark, target)], default=0) + 1
+    write_table(rows, f"{base}/versions/version={version}")
+    marker = spark.createDataFrame([(version, complete)], "version int, complete boolean")
+    marker.write.mode("append").parquet(f"{base}/_committed")
+
+
+def _versions(spark: SparkSession, target: str) -> list[tuple[int, bool]]:
+    """(version, whether it holds all candidates) of the committed versions: one small row for each run."""
+    path = f"{target.rstrip('/')}/_committed"
+    return sorted(map(tuple, spark.read.parquet(path).collect())) if _fs_exists(spark, path) else []
+
+
+def _current(spark: SparkSession, target: str) -> DataFrame:
+    """Each candidate's latest row since the last complete version, removed candidates left out."""
+    versions = _versions(spark, target)
+    first = max(v for v, complete in versions if complete)
+    rows = spark.read.parquet(f"{target.rstrip('/')}/versions").where(
+        F.col("version").isin([v for v, _ in versions if v >= first])
     )
+    latest = rows.groupBy("candidate_id").agg(F.max_by(F.struct(*rows.columns), "version").alias("r"))
+    return latest.select("r.*").where("NOT removed").drop("removed", "version")
 
 
-def _bucket(col: str = "candidate_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(UPSERT_BUCKETS)).cast("int")
+def _profiles(candidates: DataFrame, work_experience: DataFrame, prints: DataFrame, as_of: dt.date) -> DataFrame:
+    made = curated.candidates_final(candidates, curated.jobs_with_tenure(work_experience, as_of), as_of)
+    return made.join(prints, "candidate_id").select(*PROFILE_COLUMNS, "fingerprint", F.lit(False).alias("removed"))
 
 
 def write_candidates_final_table(
@@ -114,14 +143,10 @@ def write_candidates_final_table(
     target: str,
     as_of: dt.date | str | None = None,
 ) -> None:
-    """Create the target: candidates_final partitioned into hash buckets, plus fingerprints."""
+    """Write all of candidates_final as a complete version of the table at ``target``."""
     as_of = resolve_as_of(as_of)
-    base = target.rstrip("/")
-    cf = curated.candidates_final(candidates, curated.jobs_with_tenure(work_experience, as_of), as_of)
-    fp = candidate_fingerprints(candidates, work_experience, as_of)
-    cf.join(fp, "candidate_id", "left").withColumn("bucket", _bucket()).write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(f"{base}/table")
+    prints = candidate_fingerprints(candidates, work_experience, as_of)
+    _commit_version(spark, _profiles(candidates, work_experience, prints, as_of), target, complete=True)
 
 
 def upsert_candidates_final(
@@ -131,50 +156,40 @@ def upsert_candidates_final(
     target: str,
     as_of: dt.date | str | None = None,
 ) -> int:
-    """Merge the current inputs into the target; return the number of candidates written.
+    """Merge the current inputs into the target; return the number of candidates that changed.
 
-    Changed candidates are those whose fingerprint differs or who are new.
-    Their profiles are recomputed from their own rows only, and only the hash
-    buckets holding them are rewritten (dynamic partition overwrite); every
-    other bucket's files are left untouched.
+    Only the profiles of candidates whose fingerprint is new are computed, from
+    their own rows, and only these are written: as a further version, beside a mark
+    for each candidate that is gone.  :func:`compact_candidates_final` folds the
+    versions into one from time to time.
     """
     as_of = resolve_as_of(as_of)
-    base = target.rstrip("/")
-    current = spark.read.parquet(f"{base}/table")
-    fp = candidate_fingerprints(candidates, work_experience, as_of)
-    old_fp = current.select("candidate_id", F.col("fingerprint").alias("old"))
-    changed = (
-        fp.join(old_fp, "candidate_id", "left")
-        .where(F.col("old").isNull() | (F.col("old") != F.col("fingerprint")))
-        .select("candidate_id", "fingerprint")
-        .checkpoint()
+    prints = candidate_fingerprints(candidates, work_experience, as_of)
+    known = _current(spark, target).select("candidate_id", F.col("fingerprint").alias("known"))
+    changes = stored(
+        prints.join(known, "candidate_id", "full").where(~F.col("fingerprint").eqNullSafe(F.col("known"))),
+        "changed-candidates",
     )
-    n_changed = changed.count()
-    if n_changed == 0:
+    n = changes.count()
+    if not n:
         return 0
-    ids = changed.select("candidate_id")
-    cands = candidates.join(ids, "candidate_id", "left_semi")
-    jobs = work_experience.join(ids, "candidate_id", "left_semi")
-    fresh = curated.candidates_final(cands, curated.jobs_with_tenure(jobs, as_of), as_of)
-    fresh = fresh.join(changed, "candidate_id").withColumn("bucket", _bucket())
-    touched = fresh.select("bucket").distinct()
-    kept = (
-        current.join(touched, "bucket", "left_semi")
-        .join(ids, "candidate_id", "left_anti")
-        .select(*PROFILE_COLUMNS, "fingerprint", "bucket")
-    )
-    merged = kept.unionByName(fresh.select(*PROFILE_COLUMNS, "fingerprint", "bucket")).checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/table")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return n_changed
+    new = changes.where(F.col("fingerprint").isNotNull()).select("candidate_id", "fingerprint")
+    own = [df.join(new.select("candidate_id"), "candidate_id", "left_semi") for df in (candidates, work_experience)]
+    own = [df.select(columns) for df, columns in zip(own, (candidates.columns, work_experience.columns))]
+    gone = changes.where(F.col("fingerprint").isNull()).select("candidate_id", F.lit(True).alias("removed"))
+    rows = _profiles(*own, new, as_of).unionByName(gone, allowMissingColumns=True)
+    _commit_version(spark, rows, target, complete=False)
+    return n
+
+
+def compact_candidates_final(spark: SparkSession, target: str) -> None:
+    """Write the current rows as one complete version, so that readers can skip all earlier ones."""
+    _commit_version(spark, _current(spark, target).withColumn("removed", F.lit(False)), target, complete=True)
 
 
 def read_candidates_final_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target.rstrip('/')}/table").select(*PROFILE_COLUMNS)
+    """The table as of its last committed version."""
+    return _current(spark, target).select(*PROFILE_COLUMNS)
 
 
 # Month-partitioned applications --------------------------------------------------
@@ -191,12 +206,10 @@ def write_applications_by_month(
     leaves every month absent from the input as it was.
     """
     df = applications_final_df.withColumn("month", dates.month_start("application_date"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition("month").write.mode("overwrite").partitionBy("month").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Rebalancing gathers each month in few files, and splits a month that is too large for one task.
+    df.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "month"
+    ).parquet(target)
 
 
 def stored_month_counts(spark: SparkSession, target: str) -> DataFrame:

@@ -451,6 +451,23 @@ def candidate_reapplication_outcomes(spark: SparkSession, data_dir: str) -> Data
     return hiring.candidate_reapplication_outcomes(_raw(spark, data_dir, "applications"))
 
 
+def applicant_profile_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each applicant on the day they applied."""
+    names = ("applications", "work_experience", "education", "status_changes")
+    return hiring.applicant_profile_at_application(*[_raw(spark, data_dir, n) for n in names])
+
+
+def requisition_shortlist(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The ten most experienced candidates for each open vacancy who have not applied to it."""
+    as_of = resolve_as_of(as_of)
+    return hiring.requisition_shortlist(
+        _raw(spark, data_dir, "candidates"),
+        _jobs(spark, data_dir, as_of, "job_title"),
+        *[_raw(spark, data_dir, n) for n in ("applications", "requisitions", "application_requisitions")],
+        as_of,
+    )
+
+
 # Text -------------------------------------------------------------------------------
 
 
@@ -645,11 +662,10 @@ def curate_then_report(
 
 
 def csv_report_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the per-role report as CSV twice and read it back losslessly."""
+    """Write the per-role report as CSV and read it back losslessly."""
     path = target or work_area(spark, "csv")
     report = applications_per_job_role(spark, data_dir)
     write_csv_report(report, path)
-    write_csv_report(report, path)
     return read_csv_report(spark, path, REPORT_SCHEMAS["applications_per_job_role"])
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelens import schemas
-from hirelens.config import resolve_as_of
+from hirelens.config import resolve_as_of, stored
 from hirelens.functions import cleaning, dates
 from hirelens.operators.reports import STATUS_COLUMNS, status_count
 
@@ -138,13 +138,38 @@ def start_change_log(
     return _trigger(writer, available_now).start()
 
 
+def _snapshots(spark: SparkSession, output_dir: str) -> list[int]:
+    """The last batch that each finished snapshot holds."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir.rstrip('/')}/snapshots/upto=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+
+def _latest_rows(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
+    """For each key, its row from the latest micro-batch that changed it, with that ``batch_id``."""
+    base = output_dir.rstrip("/")
+    rows = spark.read.option("basePath", f"{base}/changes").parquet(f"{base}/changes/batch_id=*")
+    for upto in _snapshots(spark, output_dir)[-1:]:
+        rows = rows.where(F.col("batch_id") > upto).unionByName(spark.read.parquet(f"{base}/snapshots/upto={upto}"))
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def compact_change_log(spark: SparkSession, output_dir: str, keys: list[str]) -> None:
+    """Write the current rows as a snapshot, so that readers skip the changes before it.
+
+    Nothing is deleted; changes up to the snapshot may be archived by whoever owns
+    the folder.
+    """
+    current = stored(_latest_rows(spark, output_dir, keys), "change-log")
+    upto = current.agg(F.max("batch_id")).first()[0]
+    if upto is not None and upto not in _snapshots(spark, output_dir):
+        current.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/snapshots/upto={upto}")
+
+
 def read_change_log(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
     """The current table: for each key, its row from the latest micro-batch that changed it."""
-    log = spark.read.option("basePath", f"{output_dir.rstrip('/')}/changes").parquet(
-        f"{output_dir.rstrip('/')}/changes/batch_id=*"
-    )
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    return _latest_rows(spark, output_dir, keys).drop("batch_id")
 
 
 def daily_summary_stream(

@@ -17,7 +17,7 @@ from hirelens.operators import (
     profiles_sql,
     quality_sql,
 )
-from hirelens.plans import curation_sql, jobs, jobs_sql
+from hirelens.plans import curation_sql, jobs, jobs_sql, upkeep
 
 CASES = {
     "fill_blank_values": jobs_sql.FILL_BLANK_VALUES,
@@ -56,6 +56,9 @@ CASES = {
     "application_status_mismatches": hiring_sql.APPLICATION_STATUS_MISMATCHES,
     "job_retention_curve": hiring_sql.JOB_RETENTION_CURVE,
     "candidate_reapplication_outcomes": hiring_sql.CANDIDATE_REAPPLICATION_OUTCOMES,
+    "applicant_profile_at_application": hiring_sql.APPLICANT_PROFILE_AT_APPLICATION,
+    "requisition_shortlist": hiring_sql.REQUISITION_SHORTLIST,
+    "purge_inactive_candidates": hiring_sql.PURGE_INACTIVE_CANDIDATES,
     "approx_top_companies": approx_sql.APPROX_TOP_COMPANIES,
     "applicant_profile_by_role": profiles_sql.APPLICANT_PROFILE_BY_ROLE,
     "experience_band_success_rate": profiles_sql.EXPERIENCE_BAND_SUCCESS_RATE,
@@ -86,7 +89,7 @@ DATASETS = ["sf001", "odd"]
 
 def run_job(spark, name, data_dir, tmp_path):
     """Run a job with the fixed as-of date and, for writing jobs, a fresh target folder."""
-    fn = getattr(jobs, name)
+    fn = getattr(jobs, name, None) or getattr(upkeep, name)
     params = inspect.signature(fn).parameters
     kwargs = {}
     if "as_of" in params:

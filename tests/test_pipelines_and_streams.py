@@ -10,7 +10,7 @@ from conftest import AS_OF, assert_same_rows, rows, sf_dir
 from pyspark.sql import functions as F
 
 from hirelens import schemas
-from hirelens.operators import curated, reports
+from hirelens.operators import applications, curated, reports
 from hirelens.plans import curation, incremental, jobs
 from hirelens.sources import sinks
 from hirelens.sources.tables import SchemaMismatch, read_raw_tables, read_table
@@ -86,29 +86,38 @@ def test_incremental_append_survives_a_stopped_run(spark, tiny, tmp_path):
     assert_same_rows(rows(got), rows(curated.applications_final(raw, AS_OF)))
 
 
-def test_upsert_matches_full_rebuild_and_leaves_other_buckets(spark, tiny, tmp_path):
-    cands = read_table(spark, tiny, "candidates")
-    work = read_table(spark, tiny, "work_experience")
-    boundary = sorted(r[0] for r in work.select("experience_id").collect())[len(work.collect()) // 2]
+def test_upsert_equals_a_full_rebuild(spark, tiny, tmp_path):
+    cands, work = (read_table(spark, tiny, name) for name in ("candidates", "work_experience"))
     target = str(tmp_path / "upsert")
-    incremental.write_candidates_final_table(spark, cands, work.where(F.col("experience_id") <= boundary), target, AS_OF)
-    before = {
-        d: os.listdir(os.path.join(target, "table", d))
-        for d in os.listdir(os.path.join(target, "table"))
-        if d.startswith("bucket=")
-    }
-    changed = incremental.upsert_candidates_final(spark, cands, work, target, AS_OF)
-    assert changed > 0
-    got = incremental.read_candidates_final_table(spark, target)
-    want = curated.candidates_final(cands, curated.work_experience_final(work, AS_OF), AS_OF)
-    assert_same_rows(rows(got), rows(want))
-    after = {
-        d: os.listdir(os.path.join(target, "table", d))
-        for d in os.listdir(os.path.join(target, "table"))
-        if d.startswith("bucket=")
-    }
-    assert any(before[d] == after.get(d) for d in before) or len(before) == 0
-    assert incremental.upsert_candidates_final(spark, cands, work, target, AS_OF) == 0
+    incremental.write_candidates_final_table(spark, cands, work.where("experience_id % 2 = 0"), target, AS_OF)
+
+    def check(cands, work, as_of, changed):
+        n = incremental.upsert_candidates_final(spark, cands, work, target, as_of)
+        assert changed(n)
+        want = curated.candidates_final(cands, curated.jobs_with_tenure(work, as_of), as_of)
+        assert_same_rows(rows(incremental.read_candidates_final_table(spark, target)), rows(want))
+
+    total = cands.count()
+    check(cands, work, AS_OF, lambda n: 0 < n < total)
+    check(cands, work, AS_OF, lambda n: n == 0)
+    # A day later, only those with an ongoing job, or one that ended meanwhile, change.
+    ongoing = work.where("end_date IS NULL").select("candidate_id").distinct().count()
+    check(cands, work, AS_OF + dt.timedelta(1), lambda n: ongoing * 0.9 < n < ongoing + 20 < total)
+    check(cands.where("candidate_id % 10 != 0"), work, AS_OF + dt.timedelta(1), lambda n: 0 < n < total / 5)
+    incremental.compact_candidates_final(spark, target)
+    check(cands, work, AS_OF + dt.timedelta(1), lambda n: 0 < n < total / 5)
+
+
+def test_upsert_sees_a_value_that_moves_to_the_next_column(spark, tiny, tmp_path):
+    cands = read_table(spark, tiny, "candidates").limit(1)
+    cid, day = cands.first().candidate_id, dt.date(2020, 1, 1)
+    job = lambda start, end: spark.createDataFrame([(1, cid, "T", "C", start, end, None)], schemas.WORK_EXPERIENCE)
+    target = str(tmp_path / "moved")
+    incremental.write_candidates_final_table(spark, cands, job(day, None), target, AS_OF)
+    assert incremental.read_candidates_final_table(spark, target).first().is_currently_employed == 1
+    assert incremental.upsert_candidates_final(spark, cands, job(None, day), target, AS_OF) == 1
+    row = incremental.read_candidates_final_table(spark, target).first()
+    assert (row.is_currently_employed, row.total_years_experience) == (0, None)
 
 
 def test_partition_overwrite_replaces_only_given_months(spark, tiny, tmp_path):
@@ -194,3 +203,64 @@ def test_quality_gate_blocks_curation(spark, tiny, tmp_path):
     with pytest.raises(QualityGateFailed):
         curation.curate_all_tables(spark, tiny, str(target), AS_OF, require_gate=True)
     assert not target.exists()
+
+
+def test_quarantine_splits_every_table_without_loss(spark, tiny, tmp_path):
+    found = jobs.quarantine_invalid_rows(spark, tiny, target=str(tmp_path)).collect()
+    for name, raw in read_raw_tables(spark, tiny).items():
+        clean, bad = (spark.read.parquet(f"{tmp_path}/{kind}/{name}") for kind in ("clean", "quarantine"))
+        reasons = {r[1] for r in found if r[0] == name}
+        ids = lambda df: {r[0] for r in df.select(raw.columns[0]).collect()}
+        assert ids(bad) == reasons and not ids(clean) & reasons
+        assert_same_rows(rows(clean.select(raw.columns).unionByName(bad.select(raw.columns)).distinct()), rows(raw.distinct()))
+
+
+def test_deduplicated_tables_hold_each_row_once(spark, tiny, tmp_path):
+    jobs.dedupe_raw_rows(spark, tiny, target=str(tmp_path / "once"))
+    for name, raw in read_raw_tables(spark, tiny).items():
+        written = spark.read.parquet(f"{tmp_path}/once/{name}")
+        assert_same_rows(rows(written), rows(raw.distinct()))
+        written.write.parquet(f"{tmp_path}/again/{name}.parquet")
+    again = jobs.dedupe_raw_rows(spark, str(tmp_path / "again"), target=str(tmp_path / "twice")).collect()
+    assert all(r.removed == 0 for r in again)
+
+
+def test_curation_stops_at_the_first_failed_write(spark, tiny, tmp_path):
+    target = tmp_path / "curated"
+    target.mkdir()
+    (target / "blocked").write_text("")
+    (target / "candidates_final").symlink_to(target / "blocked" / "nowhere")  # a path that can't be written
+    with pytest.raises(Exception):
+        curation.curate_all_tables(spark, tiny, str(target), AS_OF)
+    assert (target / "work_experience_final").exists()
+    assert not (target / "applications_final").exists() and not (target / "education_final").exists()
+
+
+def test_role_demand_shows_roles_that_vanish(spark):
+    """By hand: 'gains' goes from 1 to 2, 'loses' from 2 to 1, and 'gone' from 1 to none."""
+    day = dt.date
+    counts = [("gains", day(2023, 5, 3), 1), ("gains", day(2024, 5, 9), 2), ("loses", day(2023, 5, 1), 2)]
+    counts += [("loses", day(2024, 5, 31), 1), ("gone", day(2023, 5, 8), 1), (None, day(2024, 6, 1), 1)]
+    each = [(role, when) for role, when, n in counts for _ in range(n)]
+    table = spark.createDataFrame([(i, i, role, when, None) for i, (role, when) in enumerate(each)], schemas.APPLICATIONS)
+    found = {(r.job_role, r.month): tuple(r)[2:] for r in applications.role_demand_trend(table).collect()}
+    may = day(2024, 5, 1)
+    assert {role: found[role, may] for role in ("gains", "loses", "gone")} == {
+        "gains": (2, 1, 1),
+        "loses": (1, 2, -1),
+        "gone": (0, 1, -1),
+    }
+    assert found[None, day(2024, 6, 1)] == (1, 0, 1) and len(found) == 7
+
+
+def test_a_far_id_does_not_gather_applications_in_one_range(spark):
+    table = spark.range(2000).selectExpr("id as application_id", "date_add(date'2020-01-01', cast(id % 90 as int)) as application_date")
+    far = spark.createDataFrame([(10**15, dt.date(2020, 1, 1))], table.schema)
+    found = applications.late_arriving_applications(table.unionByName(far)).collect()
+    latest, want = None, {}
+    for i in [*range(2000), 10**15]:
+        own = dt.date(2020, 1, 1) + dt.timedelta(i % 90 if i < 2000 else 0)
+        if latest and (latest - own).days > 7:
+            want[i] = latest
+        latest = max(latest or own, own)
+    assert {r.application_id: r.max_seen_date for r in found} == want
