@@ -13,7 +13,7 @@ the corpus are shared with every task, the rest are joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +34,9 @@ PAIRS = 2048
 #: Tokens that make up one in so many of the corpus, at least, are known to every task; there can't be more of them.
 SHARED = 1_000_000
 
-#: Tokens whose class weights are added up at once.
+#: Contexts whose class weights are added up at once, and bytes of text worked on together.
 BLOCK = 1 << 15
+CHUNK_BYTES = 4 << 20
 
 #: Stands for the end of a text.  It is the hash of a blank, which no word holds.
 END = ragged.xxh64(np.array([32, *[0] * ragged.PAD], np.uint8), np.array([0]), np.array([1]))[0]
@@ -119,78 +120,79 @@ class MaxEnt:
 
     @staticmethod
     def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return (((first * TYPES + second).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(53)).astype(np.int64)
+        """The bucket, one of PAIRS, that both tokens before hash to."""
+        hashes = (first * TYPES + second).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (hashes >> np.uint64(53)).astype(np.int64)
 
-    def class_odds(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Log probability of every class after each context."""
-        out = self.class_bias + self.before[first] + self.skipped[second] + self.pairs[self.pair(first, second)]
-        return _normalised(out)
+    def contexts(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(first, second, weight of every class) of contexts, a block at a time."""
+        for at in range(0, len(first), BLOCK):
+            f, s = first[at : at + BLOCK], second[at : at + BLOCK]
+            yield f, s, self.class_bias + self.before[f] + self.skipped[s] + self.pairs[self.pair(f, s)]
 
-    def member_odds(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log probability of every member of each token's class."""
-        return _normalised(self.member_bias[classes] + self.member[self.class_of(first), classes])
+    def member_odds(self) -> np.ndarray:
+        """Log probability of every member of a word class, by the class of the token before."""
+        odds = self.member_bias + self.member
+        return odds - np.log(np.exp(odds).sum(axis=-1, keepdims=True))
 
     def log_probabilities(self, kinds: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Of each token; for a rare one, of its class alone."""
-        out = np.empty(len(kinds))
+        """Of each token; for a rare one, of its class alone.  Equal contexts are normalised once."""
+        own, back = np.unique(first * TYPES + second, return_inverse=True)
+        total = np.concatenate([np.log(np.exp(w).sum(axis=1)) for _, _, w in self.contexts(*np.divmod(own, TYPES))])
         classes = self.class_of(kinds)
-        for at in range(0, len(kinds), BLOCK):
-            own = slice(at, at + BLOCK)
-            odds = self.class_odds(first[own], second[own])
-            out[own] = odds[np.arange(len(odds)), classes[own]]
-            word = at + np.flatnonzero(kinds[own] < FREQUENT)
-            odds = self.member_odds(classes[word], first[word])
-            out[word] += odds[np.arange(len(word)), kinds[word] % MEMBERS]
+        out = self.class_bias[classes] + self.before[first, classes] + self.skipped[second, classes]
+        out = out.astype(float) + self.pairs[self.pair(first, second), classes] - total[back]
+        word = np.flatnonzero(kinds < FREQUENT)
+        out[word] += self.member_odds()[self.class_of(first[word]), classes[word], kinds[word] % MEMBERS]
         return out
 
     def gradient(self, kinds: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
         """Seen minus expected counts for each weight, with the times that its context was seen."""
-        out = [np.zeros((n, CLASSES + 1)) for n in (TYPES, TYPES, PAIRS)]
-        out.append(np.zeros((CLASSES * WORD_CLASSES, MEMBERS + 1)))
-        classes = self.class_of(kinds)
-        for at in range(0, len(kinds), BLOCK):
-            own = slice(at, at + BLOCK)
-            change = -np.exp(self.class_odds(first[own], second[own]))
-            change[np.arange(len(change)), classes[own]] += 1
-            for to, rows in zip(out, (first[own], second[own], self.pair(first[own], second[own]))):
-                _add_rows(to, rows, change)
-            word = at + np.flatnonzero(kinds[own] < FREQUENT)
-            change = -np.exp(self.member_odds(classes[word], first[word]))
-            change[np.arange(len(word)), kinds[word] % MEMBERS] += 1
-            _add_rows(out[3], self.class_of(first[word]) * WORD_CLASSES + classes[word], change)
-        return out
+        classes, pair = self.class_of(kinds), self.pair(first, second)
+        seen = [_count(rows, classes, n, CLASSES) for rows, n in ((first, TYPES), (second, TYPES), (pair, PAIRS))]
+        own, times = np.unique(first * TYPES + second, return_counts=True)
+        for f, s, weights in self.contexts(*np.divmod(own, TYPES)):
+            odds = np.exp(weights)
+            odds *= (times[: len(f)] / odds.sum(axis=1)).astype(np.float32)[:, None]
+            times = times[len(f) :]
+            for to, rows in zip(seen, (f, s, self.pair(f, s))):
+                _take_rows(to, rows, odds)
+        word = np.flatnonzero(kinds < FREQUENT)
+        places = self.class_of(first[word]) * WORD_CLASSES + classes[word]
+        members = _count(places, kinds[word] % MEMBERS, CLASSES * WORD_CLASSES, MEMBERS)
+        members[:, :-1] -= members[:, -1:] * np.exp(self.member_odds()).reshape(-1, MEMBERS)
+        return [*seen, members]
 
     def step(self, sums: list[np.ndarray], rate: float = 1 / 3) -> None:
         """Move each weight by its gradient, in proportion to how often it was expected to count."""
-        share = np.exp(_normalised(self.class_bias[None, :]))[0]
+        share = np.exp(self.class_bias) / np.exp(self.class_bias).sum()
         for weights, own in zip((self.before, self.skipped, self.pairs), sums):
             weights += rate * np.log1p(np.clip(own[:, :-1] / (own[:, -1:] * share + 5), -0.95, 50))
         own = sums[3].reshape(CLASSES, WORD_CLASSES, -1)
-        share = np.exp(_normalised(self.member_bias))
+        share = np.exp(self.member_bias) / np.exp(self.member_bias).sum(axis=1, keepdims=True)
         self.member += 2 * rate * np.log1p(np.clip(own[..., :-1] / (own[..., -1:] * share + 5), -0.95, 50))
 
 
-def _normalised(odds: np.ndarray) -> np.ndarray:
-    odds = odds - odds.max(axis=1, keepdims=True)
-    return odds - np.log(np.exp(odds).sum(axis=1, keepdims=True))
+def _count(rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns: int) -> np.ndarray:
+    """How often each row goes with each column, and in a last column how often at all."""
+    counts = np.bincount(rows * n_columns + columns, minlength=n_rows * n_columns).reshape(n_rows, n_columns)
+    return np.concatenate([counts, counts.sum(axis=1, keepdims=True)], axis=1).astype(float)
 
 
-def _add_rows(to: np.ndarray, rows: np.ndarray, change: np.ndarray) -> None:
-    """Add each row of ``change``, and a 1 after it, to the row of ``to`` that ``rows`` names."""
-    if len(rows):
-        by = np.argsort(rows, kind="stable")
-        cuts = np.flatnonzero(np.concatenate([[True], np.diff(rows[by]) > 0]))
-        to[rows[by][cuts], :-1] += np.add.reduceat(change[by], cuts, axis=0)
-        to[rows[by][cuts], -1] += np.diff(np.append(cuts, len(rows)))
+def _take_rows(to: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Subtract each row of ``values`` from the row of ``to`` that ``rows`` names."""
+    by = np.argsort(rows, kind="stable")
+    cuts = np.flatnonzero(np.concatenate([[True], np.diff(rows[by]) > 0]))
+    to[rows[by][cuts], :-1] -= np.add.reduceat(values[by], cuts, axis=0)
 
 
-def _sum_arrays(texts: DataFrame, make, size: int) -> np.ndarray:
+def _sum_arrays(texts: DataFrame, make: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """The sum of the flat arrays that ``make`` gives for all chunks of texts; each task sums its own."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
-            for _, data, bounds in ragged.chunks(batch.column(0)):
+            for _, data, bounds in ragged.chunks(batch.column(0), CHUNK_BYTES):
                 total += make(data, bounds)
         cells = np.flatnonzero(total)
         made = [pa.array(cells.astype(np.int32)), pa.array(total[cells].astype(np.float32))]
@@ -260,10 +262,11 @@ def learn(texts: DataFrame, counts: DataFrame, rounds: int = 3, class_texts: int
     by_type[model.types[top]] = n[top]
     by_class = by_type.reshape(WORD_CLASSES, MEMBERS)
     model.rare_log = np.log10(rare[:, 0] + 0.5 * (rare[:, 1] + 1))
-    model.class_bias = np.log(np.concatenate([by_class.sum(axis=1), rare[:, 0]]) + 0.5)
-    model.member_bias = np.log(np.maximum(by_class, 1e-3))
-    model.before, model.skipped = np.zeros((2, TYPES, CLASSES))
-    model.pairs, model.member = np.zeros((PAIRS, CLASSES)), np.zeros((CLASSES, WORD_CLASSES, MEMBERS))
+    share = np.concatenate([by_class.sum(axis=1), rare[:, 0]]) + 0.5
+    model.class_bias = np.log(share / share.sum()).astype(np.float32)
+    model.member_bias = np.log(np.maximum(by_class, 1e-3) / np.maximum(by_class.sum(axis=1, keepdims=True), 1e-3))
+    model.before, model.skipped = np.zeros((2, TYPES, CLASSES), np.float32)
+    model.pairs, model.member = np.zeros((PAIRS, CLASSES), np.float32), np.zeros((CLASSES, WORD_CLASSES, MEMBERS))
 
     shapes_of = [(TYPES, CLASSES + 1), (TYPES, CLASSES + 1), (PAIRS, CLASSES + 1), (CLASSES * WORD_CLASSES, MEMBERS + 1)]
     cuts = np.cumsum([a * b for a, b in shapes_of])
@@ -297,7 +300,7 @@ def scored(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         now = sent.value
-        for rows, data, bounds in ragged.chunks(batch.column(2)):
+        for rows, data, bounds in ragged.chunks(batch.column(2), CHUNK_BYTES):
             own, shape, at = tokens(data, bounds)
             count, kind = now.look_up(own, shape)
             value = now.log_probabilities(kind, *now.context(kind, at, now.end_type)) / np.log(10)
@@ -305,7 +308,7 @@ def scored(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col
             log = np.log10(np.maximum(count, 0) + 0.5)
             value += np.where(known & (kind >= FREQUENT), log - now.rare_log[shape], 0)
             text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            # Tokens whose count is elsewhere, once for each text; the texts' own rows have none.
+            # Tokens whose count is elsewhere, once for each text.
             rest = np.flatnonzero(~known)
             rest = rest[np.lexsort((own[rest], text[rest]))]
             new = np.ones(len(rest), bool)
@@ -314,9 +317,11 @@ def scored(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col
             of, n = text[rest][cuts], np.diff(np.append(cuts, len(rest)))
             texts, zeros = len(at) - 1, np.zeros(len(cuts))
             rows_of = np.asarray(batch.column(0)[rows])
+            # The texts' own rows need no count; keys of their own deal them out evenly in the join.
+            spread_keys = rows_of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             columns = [
                 np.concatenate([rows_of, rows_of[of]]),
-                np.concatenate([ragged._turn(rows_of.astype(np.uint64), 32) * np.uint64(0x9E3779B97F4A7C15), own[rest][cuts]]).view(np.int64),
+                np.concatenate([spread_keys, own[rest][cuts]]).view(np.int64),
                 np.concatenate([np.zeros(texts, np.int8), shape[rest][cuts]]),
                 np.concatenate([np.zeros(texts, np.int64), n]),
                 np.concatenate([np.diff(at), zeros.astype(np.int64)]),
@@ -329,8 +334,10 @@ def scored(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col
 
     names = ["id", "row", "hash", "shape", "times", "n_tokens", "n_known", "base", "value"]
     kind = dict(docs.dtypes)[id_col]
-    schema = f"id {kind}, row long, hash long, shape byte, times long, n_tokens long, n_known long, base double, value double"
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), ragged.text_column(text_col))
+    schema = f"id {kind}, row long, hash long, shape byte, times long, n_tokens long, n_known long"
+    schema += ", base double, value double"
+    row = F.monotonically_increasing_id().alias("row")
+    texts = docs.select(row, F.col(id_col).alias("id"), ragged.text_column(text_col))
     parts = ragged.map_texts(texts, schema, work).join(counts.select("hash", "n"), "hash", "left")
     log = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
     rare_log = F.element_at(F.array(*[F.lit(float(x)) for x in model.rare_log]), F.col("shape") + 1)
@@ -338,7 +345,7 @@ def scored(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col
         parts.groupBy("row")
         .agg(
             F.max("id").alias(id_col),
-            F.sum(F.col("n_tokens") + 0).alias("n_tokens"),
+            F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
             F.lit(model.total).cast("long").alias("train_tokens"),
             F.sum(F.col("base") + F.col("times") * (log - base_log)).alias("base_score"),

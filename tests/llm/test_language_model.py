@@ -52,6 +52,8 @@ def test_both_factors_are_distributions(spark):
     docs = spark.read.parquet(sf_dir("sf0.001") + "/documents.parquet").select("text")
     texts = docs.select(F.concat("text", F.lit(" ")).alias("text"))
     model = maxent.learn(texts, maxent.count_tokens(texts).cache())
-    contexts = np.random.default_rng(0).integers(0, maxent.TYPES, (2, 200))
-    assert np.allclose(np.exp(model.class_odds(*contexts)).sum(axis=1), 1)
-    assert np.allclose(np.exp(model.member_odds(contexts[0] % maxent.WORD_CLASSES, contexts[1])).sum(axis=1), 1)
+    # After any context, the frequent tokens and the classes of rare ones share a probability of one.
+    for first, second in np.random.default_rng(0).integers(0, maxent.TYPES, (20, 2)):
+        kinds = np.arange(maxent.TYPES)
+        odds = model.log_probabilities(kinds, np.full(len(kinds), first), np.full(len(kinds), second))
+        assert np.exp(odds).sum() == pytest.approx(1, abs=1e-4)
