@@ -25,9 +25,6 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7))
 FILTER_BITS = 25
 FILTER_PROBES = 3
 
-#: Of seeds of one mask that hit at consecutive words, the first and then every such one is joined.
-HIT_STRIDE = 6
-
 NOT_WORDS = np.ones(256, bool)
 NOT_WORDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
@@ -130,9 +127,6 @@ def passages(docs: DataFrame, id_col: str, text_col: str, known: np.ndarray, mar
                     continue
                 text = np.searchsorted(words, hit, "right") - 1
                 hit = hit[hit + mask[-1] < words[text + 1]]  # a seed lies within one text
-                new = np.concatenate([[True], np.diff(hit) != 1])[: len(hit)]
-                run = np.arange(len(hit)) - np.maximum.accumulate(np.where(new, np.arange(len(hit)), 0))
-                hit = hit[run % HIT_STRIDE == 0]
                 at.append(hit)
                 keys.append(made[hit])
             if not at or not sum(map(len, at)):

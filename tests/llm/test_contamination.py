@@ -43,6 +43,14 @@ def test_passages_are_found_with_some_words_changed(spark, documents):
     assert (first.first_word, first.n_words, first.n_equal) == (200, 40, 34)
 
 
+def test_items_inside_longer_items_are_found(spark, documents):
+    longer = sentence(0, 40)
+    items = [(0, " ".join(longer)), (1, " ".join(longer[10:17]))]
+    docs = documents([" ".join(sentence(1, 50) + longer[8:17] + sentence(2, 50))])
+    found = contamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [(r.item_id, r.first_word, r.n_words) for r in found] == [(1, 52, 7)]
+
+
 def test_documents_agree_with_a_search_for_whole_items(spark):
     folder = sf_dir("sf0.01")
     docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
