@@ -21,6 +21,10 @@ from hirelens.llm import ragged
 #: Word positions that a seed looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7))
 
+#: Items of fewer than SHORT words have these seeds as well: one of them hits wherever four of five words are equal.
+SHORT = 12
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+
 #: Bits of the filter that tells which document seeds can occur in a test item: 4 MB, however many items there are.
 FILTER_BITS = 25
 FILTER_PROBES = 3
@@ -72,7 +76,7 @@ def item_seeds(words: DataFrame) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for item, own in zip(batch.column(0), batch.column(1)):
             own = own.values.to_numpy().view(np.uint64)
-            for k, mask in enumerate(MASKS):
+            for k, mask in enumerate(MASKS + SHORT_MASKS if len(own) < SHORT else MASKS):
                 made = seeds(own, mask, k).view(np.int64)
                 at = np.arange(len(made), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -117,7 +121,7 @@ def passages(docs: DataFrame, id_col: str, text_col: str, known: np.ndarray, mar
         for rows, data, bounds in ragged.chunks(batch.column(1)):
             hashes, words = word_hashes(data, bounds)
             at, keys = [], []
-            for k, mask in enumerate(MASKS):
+            for k, mask in enumerate(MASKS + SHORT_MASKS):
                 made = seeds(hashes, mask, k)
                 hit = np.arange(len(made))
                 for bits in _probes(made):

@@ -51,6 +51,16 @@ def test_items_inside_longer_items_are_found(spark, documents):
     assert [(r.item_id, r.first_word, r.n_words) for r in found] == [(1, 52, 7)]
 
 
+def test_short_items_are_found_with_any_one_word_changed(spark, documents):
+    items = {n: sentence(n, n) for n in range(5, 12)}
+    cases = [(n, at) for n in items for at in range(n)]
+    fill = lambda seed: sentence(1000 + seed, 20)
+    texts = [fill(n) + items[n][:at] + ["other"] + items[n][at + 1 :] + fill(at) for n, at in cases]
+    table = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = contamination.contaminated(documents([" ".join(words) for words in texts]), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, n) for i, (n, _) in enumerate(cases)]
+
+
 def test_documents_agree_with_a_search_for_whole_items(spark):
     folder = sf_dir("sf0.01")
     docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
