@@ -18,17 +18,26 @@ PHRASES = {"cc-by": ["cc by"], "gpl": ["general public license"], "reserved": ["
 
 #: Notices that may differ a little, by the label of their license.
 NOTICES = {
-    "apache": ["licensed under the apache license version"],
+    "apache": ["licensed under the apache license version", "licensed under the apache 2 0 license"],
     "bsd": [
         "redistribution and use in source and binary forms with or without modification are permitted"
         " provided that the following conditions are met"
     ],
-    "cc-by-nc": ["licensed under cc by nc"],
-    "cc-by-sa": ["licensed under cc by sa"],
+    "cc-by-nc": ["licensed under cc by nc", "licensed under the cc by nc"],
+    "cc-by-sa": ["licensed under cc by sa", "licensed under the cc by sa"],
     "cc0": ["to the extent possible under law the author has waived all copyright"],
-    "creative-commons": ["licensed under a creative commons attribution"],
-    "gnu-gpl": ["licensed under the gnu general public license"],
-    "gnu-lgpl": ["licensed under the gnu lesser general public license"],
+    "creative-commons": [
+        "licensed under a creative commons attribution",
+        "licensed under the creative commons attribution",
+    ],
+    "gnu-gpl": [
+        "licensed under the gnu general public license",
+        "under the terms of the gnu general public license",
+    ],
+    "gnu-lgpl": [
+        "licensed under the gnu lesser general public license",
+        "under the terms of the gnu lesser general public license",
+    ],
     "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee"],
     "mit": [
         "released under the mit license",
@@ -39,14 +48,36 @@ NOTICES = {
     "unlicense": ["this is free and unencumbered software released into the public domain"],
 }
 
+#: The words that name a license.  A notice that holds them counts only with them, and may then miss one other pair.
+NAMES = {
+    "apache": ["apache license", "apache 2 0"],
+    "cc-by-nc": ["cc by nc"],
+    "cc-by-sa": ["cc by sa"],
+    "creative-commons": ["creative commons"],
+    "gnu-gpl": ["gnu general"],
+    "mit": ["mit license"],
+}
+
 #: What parts the words of a text in lower case: all of ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def name_pairs(words: Sequence[str], names: Sequence[str]) -> list[int]:
+    """The positions of the word pairs within the first of ``names`` that ``words`` hold."""
+    for name in map(str.split, names):
+        for i in range(len(words) - len(name) + 1):
+            if words[i : i + len(name)] == name:
+                return list(range(i, i + len(name) - 1))
+    return []
+
+
 def template_pairs(
-    spark: SparkSession, phrases: Mapping[str, Sequence[str]], notices: Mapping[str, Sequence[str]]
+    spark: SparkSession,
+    phrases: Mapping[str, Sequence[str]],
+    notices: Mapping[str, Sequence[str]],
+    names: Mapping[str, Sequence[str]],
 ) -> DataFrame:
-    """(template, label, exact, pairs, at, first, second, hash): the word pairs of all phrases and notices."""
+    """(template, label, exact, pairs, name, at, first, second, hash): the word pairs of all phrases and notices."""
     found, template = [], 0
     for exact, texts in ((True, phrases), (False, notices)):
         for label, own in texts.items():
@@ -54,11 +85,13 @@ def template_pairs(
                 words = text.split()
                 if len(words) < 2:
                     raise ValueError(f"{text!r} has fewer than two words")
+                name = name_pairs(words, names.get(label, ()))
                 found += [
-                    (template, label, exact, len(words) - 1, i, a, b) for i, (a, b) in enumerate(zip(words, words[1:]))
+                    (template, label, exact, len(words) - 1, name, i, a, b)
+                    for i, (a, b) in enumerate(zip(words, words[1:]))
                 ]
                 template += 1
-    schema = "template int, label string, exact boolean, pairs int, at int, first string, second string"
+    schema = "template int, label string, exact boolean, pairs int, name array<int>, at int, first string, second string"
     return spark.createDataFrame(found, schema).withColumn("hash", F.xxhash64("first", "second"))
 
 
@@ -68,6 +101,7 @@ def scanned(
     text_col: str = "text",
     phrases: Mapping[str, Sequence[str]] = PHRASES,
     notices: Mapping[str, Sequence[str]] = NOTICES,
+    names: Mapping[str, Sequence[str]] = NAMES,
     least: float = 0.85,
     slack: int = 2,
 ) -> DataFrame:
@@ -77,10 +111,11 @@ def scanned(
     places count from word 0, null without any); labels of these and of ``notices``,
     each sorted and joined by commas; score, the largest share of a found text's word
     pairs.  A notice counts when at least that share ``least`` of its pairs lies on
-    diagonals no more than ``slack`` apart.  A null or empty text has no words and
-    score 0.
+    diagonals no more than ``slack`` apart, or all but one where it holds one of the
+    ``names`` of its license; the pairs of that name must be among them.  A null or
+    empty text has no words and score 0.
     """
-    pairs = template_pairs(docs.sparkSession, phrases, notices)
+    pairs = template_pairs(docs.sparkSession, phrases, notices, names)
     # A-Z in lower case only: of all other characters, just the Kelvin sign would become an ASCII letter.
     text = F.lower(F.replace(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit("K"), F.lit("ĸ")))
     words = docs.select(
@@ -99,8 +134,8 @@ def scanned(
     diagonals = (
         votes.groupBy("row", "template", (F.col("pos") - F.col("at")).alias("diagonal"))
         .agg(
-            *[F.first(c).alias(c) for c in ("id", "n_words", "label", "exact", "pairs")],
-            F.collect_set("at").alias("covered"),
+            *[F.first(c).alias(c) for c in ("id", "n_words", "label", "exact", "pairs", "name")],
+            F.collect_set("at").alias("places"),
             F.min("pos").alias("start"),
             F.max("pos").alias("end"),
         )
@@ -112,16 +147,20 @@ def scanned(
         .withColumn("span", F.sum("new").over(along))
         .groupBy("row", "template", "span")
         .agg(
-            *[F.first(c).alias(c) for c in ("id", "n_words", "label", "exact", "pairs")],
-            F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("covered"),
+            *[F.first(c).alias(c) for c in ("id", "n_words", "label", "exact", "pairs", "name")],
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
+        .withColumn("covered", F.size("places"))
         .withColumn("share", F.col("covered") / F.col("pairs"))
+        .withColumn("enough", (F.col("share") >= least) | ((F.size("name") > 0) & (F.col("covered") >= F.col("pairs") - 1)))
         .withColumn(
             "found",
             F.when(F.col("exact"), F.col("covered") == F.col("pairs")).otherwise(
-                (F.col("share") >= least) & (F.col("end") - F.col("start") < F.col("pairs") + slack)
+                F.col("enough")
+                & (F.size(F.array_except("name", "places")) == 0)
+                & (F.col("end") - F.col("start") < F.col("pairs") + slack)
             ),
         )
     )

@@ -70,6 +70,21 @@ def test_notices_may_differ_a_little(documents):
     assert [found[i].labels for i in range(7)] == ["mit", "mit", "mit", "", "apache", "gnu-lgpl,gpl", "cc-by,cc-by-nc"]
 
 
+def test_short_notices_may_miss_a_pair_but_not_the_name(documents):
+    texts = {
+        "Licensed under the Apache License 2.0": "apache",
+        "released under the permissive MIT license": "mit",
+        "licensed under the CC BY-SA 4.0 license": "cc-by,cc-by-sa",
+        "Distributed under the Apache 2.0 license": "apache",
+        "licensed under CC BY 4.0": "cc-by",
+        "released under the new license": "",
+        "under the terms of the GNU Lesser General Public License": "gnu-lgpl,gpl",
+        "under the terms of the GNU General Public License": "gnu-gpl,gpl",
+    }
+    found = check(documents(list(texts)))
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+
+
 def test_repeated_rows_and_no_rows(documents, no_documents):
     docs = documents(["all rights reserved"])
     assert [r.n_base for r in licenses.scanned(docs.unionByName(docs)).collect()] == [1, 1]
