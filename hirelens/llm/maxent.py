@@ -218,11 +218,11 @@ def _similar_order(neighbours: np.ndarray) -> np.ndarray:
     return np.concatenate(groups)
 
 
-def learn(texts: DataFrame, counts: DataFrame, rounds: int = 3, class_texts: int = 4000) -> MaxEnt:
+def learn(texts: DataFrame, counts: DataFrame, rounds: int = 3) -> MaxEnt:
     """Train on all ``texts``; ``counts`` are those of :func:`count_tokens` for them.
 
-    Every round takes its own share of the texts.  Only the grouping of frequent
-    tokens into classes looks at no more than about ``class_texts`` texts.
+    The classes of frequent tokens follow from their neighbours in all texts; every
+    round of training then takes its own share of the texts.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     if not total:
@@ -240,16 +240,14 @@ def learn(texts: DataFrame, counts: DataFrame, rounds: int = 3, class_texts: int
     def neighbours(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         own, shape, at = tokens(data, bounds)
         _, kind = model.look_up(own, shape)
-        out = np.zeros((FREQUENT, 2, 64))
+        out = np.zeros(FREQUENT * 128)
         for side, (a, b) in enumerate(((kind[1:], kind[:-1]), (kind[:-1], kind[1:]))):
             both = (a < FREQUENT) & (b < 64)
-            np.add.at(out, (a[both], side, b[both]), 1)
-        return out.ravel()
+            out += np.bincount(a[both] * 128 + side * 64 + b[both], minlength=len(out))
+        return out
 
     part = F.pmod(F.xxhash64(texts.columns[0]), F.lit(1 << 30))
-    ends = int(n[hashes == END][0])
-    some = texts.where(part < int((1 << 30) * min(1, class_texts / ends)))
-    order = _similar_order(_sum_arrays(some, neighbours, FREQUENT * 128).reshape(FREQUENT, 128))
+    order = _similar_order(_sum_arrays(texts, neighbours, FREQUENT * 128).reshape(FREQUENT, 128))
     place = np.empty(FREQUENT, np.int64)
     place[order] = np.arange(FREQUENT)
     model.types = np.where(kinds >= 0, place[kinds], -1)

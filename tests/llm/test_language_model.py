@@ -48,6 +48,14 @@ def test_odd_texts(odd_documents, no_documents):
         maxent.scored(no_documents, F.lit(True))
 
 
+def test_word_classes_are_learned_from_all_texts(spark, monkeypatch):
+    seen, order = [], maxent._similar_order
+    monkeypatch.setattr(maxent, "_similar_order", lambda neighbours: seen.append(neighbours) or order(neighbours))
+    texts = spark.range(9000).select(F.concat(F.lit("one two "), "id", F.lit(" ")).alias("text"))
+    maxent.learn(texts, maxent.count_tokens(texts).cache())
+    assert seen[0].max() == 9000
+
+
 def test_both_factors_are_distributions(spark):
     docs = spark.read.parquet(sf_dir("sf0.001") + "/documents.parquet").select("text")
     texts = docs.select(F.concat("text", F.lit(" ")).alias("text"))
