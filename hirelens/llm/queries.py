@@ -6,9 +6,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.llm import bpe, contamination, embeddings, language, licenses, maxent, quality, simhash, toxicity
+from hirelens.llm import (
+    bpe,
+    contamination,
+    embeddings,
+    infill,
+    language,
+    licenses,
+    maxent,
+    merkle,
+    pieces,
+    quality,
+    simhash,
+    toxicity,
+)
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +83,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model learned from four fifths of them."""
     scores = maxent.scored(table(spark, data_dir, "documents"), ~maxent.held_out())
     return scores.withColumn("held_out", maxent.held_out())
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every document for fill-in-the-middle training; digests of the result and of the text restored from it."""
+    return infill.digests(table(spark, data_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove for every document that it is, or is no longer, the one that the table's manifest vouches for."""
+    return merkle.proofs(table(spark, data_dir, "documents"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document to sentencepiece ids and back; digests of the ids and of the decoded text."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_FILE)
+    return pieces.digests(table(spark, data_dir, "documents"), path)
