@@ -11,6 +11,7 @@ only bind inputs and parameters.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +26,14 @@ from hirelens.operators import (
     curated,
     hiring,
     learning,
+    matching,
     network,
+    paths,
     profiles,
     quality,
     reports,
+    search,
+    sourcing,
 )
 from hirelens.operators import text as text_ops
 from hirelens.plans import curation, incremental
@@ -368,6 +373,20 @@ def job_title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.job_title_transitions(_raw(spark, data_dir, "work_experience"))
 
 
+def frequent_career_paths(
+    spark: SparkSession, data_dir: str, min_share: float = 0.001, min_candidates: int = 5
+) -> DataFrame:
+    """Sequences of job titles that many candidates held one after another."""
+    return paths.frequent_career_paths(_raw(spark, data_dir, "work_experience"), min_share, min_candidates)
+
+
+def description_search(
+    spark: SparkSession, data_dir: str, queries: Sequence[str] = search.QUERIES, k: int = 10
+) -> DataFrame:
+    """The candidates whose job descriptions fit each query best."""
+    return search.description_search(_raw(spark, data_dir, "work_experience"), queries, k)
+
+
 def title_seniority_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves up, level or down the seniority ladder between consecutive jobs."""
     return careers.title_seniority_progression(_raw(spark, data_dir, "work_experience"))
@@ -411,6 +430,30 @@ def stage_conversion_rates(spark: SparkSession, data_dir: str, as_of: AsOf = Non
     return hiring.stage_conversion_rates(periods, _raw(spark, data_dir, "applications"))
 
 
+def openings_assignment(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Whom to hire for which open requisition, so that nobody would rather have each other."""
+    as_of = resolve_as_of(as_of)
+    names = ("applications", "requisitions", "application_requisitions")
+    return matching.openings_assignment(
+        _raw(spark, data_dir, "candidates"),
+        _jobs(spark, data_dir, as_of, "job_title"),
+        *(_raw(spark, data_dir, name) for name in names),
+        as_of,
+    )
+
+
+def hiring_channel_performance(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per hiring channel: applications, hires, how many stay a year, and what a hire cost."""
+    names = ("applications", "application_channels", "hires", "channel_costs")
+    return sourcing.hiring_channel_performance(*(_raw(spark, data_dir, name) for name in names), resolve_as_of(as_of))
+
+
+def source_of_hire_quality(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per institution and degree level, how long its graduates stay in the jobs they are hired for."""
+    names = ("applications", "education", "hires")
+    return sourcing.source_of_hire_quality(*(_raw(spark, data_dir, name) for name in names), resolve_as_of(as_of))
+
+
 def time_to_decision_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per role, how many applications were decided and how fast."""
     return hiring.time_to_decision_by_role(

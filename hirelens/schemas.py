@@ -82,11 +82,36 @@ STATUS_CHANGES = T.StructType(
     ]
 )
 
+APPLICATION_CHANNELS = T.StructType(
+    [T.StructField("application_id", T.LongType()), T.StructField("channel", T.StringType())]
+)
+
+HIRES = T.StructType(
+    [
+        T.StructField("application_id", T.LongType()),
+        T.StructField("started_on", T.DateType()),
+        T.StructField("left_on", T.DateType()),
+    ]
+)
+
+CHANNEL_COSTS = T.StructType(
+    [
+        T.StructField("cost_id", T.LongType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("requisition_id", T.LongType()),
+        T.StructField("billed_on", T.DateType()),
+        T.StructField("amount_cents", T.LongType()),
+    ]
+)
+
 # Tables of the hiring process beside the four that curation reads.
 HIRING_SCHEMAS: dict[str, T.StructType] = {
     "requisitions": REQUISITIONS,
     "application_requisitions": APPLICATION_REQUISITIONS,
     "status_changes": STATUS_CHANGES,
+    "application_channels": APPLICATION_CHANNELS,
+    "hires": HIRES,
+    "channel_costs": CHANNEL_COSTS,
 }
 
 # The key of every raw table is its first column.

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 RAW = (
     *("candidates", "work_experience", "education", "applications"),
     *("requisitions", "application_requisitions", "status_changes"),
+    *("application_channels", "hires", "channel_costs"),
 )
 
 # A fixed as-of date keeps every expected value reproducible.

@@ -16,6 +16,8 @@ from hirelens.operators import (
     network_sql,
     profiles_sql,
     quality_sql,
+    search_sql,
+    sourcing_sql,
 )
 from hirelens.plans import curation_sql, jobs, jobs_sql, upkeep
 
@@ -58,6 +60,9 @@ CASES = {
     "candidate_reapplication_outcomes": hiring_sql.CANDIDATE_REAPPLICATION_OUTCOMES,
     "applicant_profile_at_application": hiring_sql.APPLICANT_PROFILE_AT_APPLICATION,
     "requisition_shortlist": hiring_sql.REQUISITION_SHORTLIST,
+    "hiring_channel_performance": sourcing_sql.HIRING_CHANNEL_PERFORMANCE,
+    "source_of_hire_quality": sourcing_sql.SOURCE_OF_HIRE_QUALITY,
+    "description_search": search_sql.DESCRIPTION_SEARCH,
     "purge_inactive_candidates": hiring_sql.PURGE_INACTIVE_CANDIDATES,
     "approx_top_companies": approx_sql.APPROX_TOP_COMPANIES,
     "applicant_profile_by_role": profiles_sql.APPLICANT_PROFILE_BY_ROLE,
