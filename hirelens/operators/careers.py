@@ -314,11 +314,11 @@ def job_title_transitions(work_experience: DataFrame) -> DataFrame:
     )
 
 
-def employment_gap_summary(work_experience_final_df: DataFrame) -> DataFrame:
+def employment_gap_summary(job_gaps: DataFrame) -> DataFrame:
     """Per candidate: jobs, gaps, overlaps and the length of the gaps."""
     gap = F.col("gap_days_between_jobs")
     return (
-        work_experience_final_df.where(F.col("candidate_id").isNotNull())
+        job_gaps.where(F.col("candidate_id").isNotNull())
         .groupBy("candidate_id")
         .agg(
             F.count(F.lit(1)).alias("jobs"),

@@ -32,17 +32,6 @@ def distinct_by_id(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.distinct()
 
 
-def candidate_partition(df: DataFrame, row_key: str) -> list[Column]:
-    """Window partition keys that group rows of one candidate.
-
-    Rows without a candidate become their own singleton partitions (keyed by
-    the row id) instead of one giant partition for all NULL ids, so a large
-    share of unattributed rows never lands in one task.
-    """
-    cid = F.col("candidate_id")
-    return [cid.isNull(), F.coalesce(cid, F.col(row_key))]
-
-
 def closed_jobs(
     work_experience: DataFrame, as_of: dt.date | str | None = None, distinct: bool = True
 ) -> DataFrame:
@@ -55,31 +44,46 @@ def closed_jobs(
     )
 
 
-def jobs_with_tenure(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def jobs_with_tenure(
+    work_experience: DataFrame, as_of: dt.date | str | None = None, distinct: bool = True
+) -> DataFrame:
     """One row per job: cleaned text, closed end date and tenure in years.
 
     ``work_experience`` may be narrowed to experience_id, candidate_id and the
     two dates plus whatever a consumer needs; only text columns present are
     filled.
     """
-    return closed_jobs(work_experience, as_of).withColumn(
+    return closed_jobs(work_experience, as_of, distinct).withColumn(
         "number_of_years", dates.tenure_years("start_date", "end_date")
     )
 
 
+def job_gaps(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Ids and dates of all jobs that name a candidate, with the end of the previous job and the gap since."""
+    dated = work_experience.select("experience_id", "candidate_id", "start_date", "end_date")
+    known = closed_jobs(dated.where(F.col("candidate_id").isNotNull()), as_of)
+    found = ordered.previous_value(
+        known, ["candidate_id"], "start_date", "experience_id", "end_date", "prev_end_date"
+    )
+    return found.withColumn("gap_days_between_jobs", dates.gap_days("prev_end_date", "start_date"))
+
+
 def work_experience_final(work_experience: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """The jobs of :func:`jobs_with_tenure` with the gap since the candidate's previous job.
 
+    Only ids and dates are put in order; whole rows are shuffled once.
+
     Consumers that need no previous job take :func:`jobs_with_tenure` and save
     the ordering of job histories.
     """
-    keys = candidate_partition(work_experience, "experience_id")
-    jobs = jobs_with_tenure(work_experience, as_of).withColumns({"_k0": keys[0], "_k1": keys[1]})
-    jobs = ordered.previous_value(jobs, ["_k0", "_k1"], "start_date", "experience_id", "end_date", "_prev")
-    return (
-        jobs.withColumn("prev_end_date", F.when(F.col("candidate_id").isNotNull(), F.col("_prev")))
-        .withColumn("gap_days_between_jobs", dates.gap_days("prev_end_date", "start_date"))
-        .drop("_k0", "_k1", "_prev")
+    previous = job_gaps(work_experience, as_of).select("experience_id", "prev_end_date")
+    # Copies merge before the shuffle by id, which the join then uses again.
+    jobs = work_experience.dropDuplicates(["experience_id"]).join(previous, "experience_id", "left")
+    return jobs_with_tenure(jobs, as_of, distinct=False).select(
+        *work_experience.columns,
+        "number_of_years",
+        "prev_end_date",
+        dates.gap_days("prev_end_date", "start_date").alias("gap_days_between_jobs"),
     )
 
 

@@ -394,7 +394,8 @@ def title_seniority_progression(spark: SparkSession, data_dir: str) -> DataFrame
 
 def employment_gap_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per candidate: gaps, overlaps and gap lengths."""
-    return careers.employment_gap_summary(_wef(spark, data_dir, resolve_as_of(as_of), ()))
+    jobs = curated.job_gaps(_raw(spark, data_dir, "work_experience"), resolve_as_of(as_of))
+    return careers.employment_gap_summary(jobs)
 
 
 def company_tenure_stats(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
