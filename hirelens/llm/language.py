@@ -203,14 +203,15 @@ def learn(
 
     A tenth of these texts is kept apart to set the limit for rejection: ``slack``
     times the highest cross-entropy per character found there.  Rows without a
-    language are left out.
+    language are left out.  Where no labelled text has a letter, the only language is
+    ``und``, which every text with letters fits.
     """
     rows = labelled.where(F.col(lang_col).isNotNull()).select(id_col, text_col, lang_col)
     rows = _sampled(rows, lang_col, id_col, max_texts)
     apart = F.pmod(F.xxhash64(id_col, F.lit("limit")), F.lit(10)) == 0
     counted = count_grams(rows.where(~apart), text_col, lang_col, order).toArrow()
     if not len(counted):
-        raise ValueError("no labelled text has a letter")
+        return CharacterModels.fit([UNKNOWN], np.zeros((1, order), np.int64), np.ones((1, 1)))
     langs, lang_at = np.unique(np.array(counted["lang"].to_pylist()), return_inverse=True)
     grams = counted["gram"].combine_chunks().flatten().to_numpy().astype(np.int64).reshape(-1, order)
     grams, at = np.unique(grams, axis=0, return_inverse=True)

@@ -225,8 +225,6 @@ def learn(texts: DataFrame, counts: DataFrame, rounds: int = 3) -> MaxEnt:
     round of training then takes its own share of the texts.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    if not total:
-        raise ValueError("no texts to learn from")
     ends = F.col("hash") == F.lit(int(END.view(np.int64)))
     shared = counts.where((F.col("n") * SHARED >= total) | ends).toArrow()
     hashes = shared["hash"].to_numpy().view(np.uint64)
@@ -289,9 +287,12 @@ def scored(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col
 
     ``score`` is the model's log10 probability of the whole text, ``base_score`` that
     of its tokens' smoothed frequencies alone.  A null or empty text is just an end.
+    Where there is nothing to learn from, both scores are 0.
     """
     training = docs.where(learn_from).select(ragged.text_column(text_col).alias("text"))
     counts = stored(count_tokens(training), "token-frequencies")
+    if counts.isEmpty():
+        return _unlearned(docs, id_col, text_col)
     model = learn(training, counts)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     base_log = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
@@ -353,6 +354,22 @@ def scored(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col
     )
 
 
+def _unlearned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """What :func:`scored` returns without training texts: the number of each text's tokens, none of them known."""
+
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in ragged.chunks(batch.column(1), CHUNK_BYTES):
+            n = pa.array(np.diff(tokens(data, bounds)[2]))
+            yield pa.RecordBatch.from_arrays([batch.column(0)[rows], n], ["id", "n_tokens"])
+
+    texts = docs.select(F.col(id_col).alias("id"), ragged.text_column(text_col))
+    found = ragged.map_texts(texts, f"id {dict(docs.dtypes)[id_col]}, n_tokens long", work)
+    none = [F.lit(0).cast("long").alias(c) for c in ("n_known", "train_tokens")]
+    return found.select(
+        F.col("id").alias(id_col), "n_tokens", *none, F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score")
+    )
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A fifth of the ids, whose texts are never learned from."""
     return ragged.id_bucket(id_col, 5) == 1

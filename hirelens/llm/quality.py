@@ -155,7 +155,8 @@ def isotonic(x: np.ndarray, mean: np.ndarray, weight: np.ndarray) -> tuple[np.nd
 def fit(rows: DataFrame, waves: int = 128, width: float = 4.0, ridge: float = 1.0, seed: int = 7) -> KernelRidge:
     """Learn from all ``rows`` (statistics, label 0 or 1); what reaches the driver has a fixed size.
 
-    ``width`` is that of the Gaussian kernel over standardised statistics.
+    ``width`` is that of the Gaussian kernel over standardised statistics.  Without any
+    label every text gets the score 0.5.
     """
     rows = rows.where(F.col("label").isNotNull())
     n = len(STATISTICS)
@@ -164,7 +165,8 @@ def fit(rows: DataFrame, waves: int = 128, width: float = 4.0, ridge: float = 1.
         *[f(F.col("statistics")[i]) for f in (F.avg, F.stddev_pop) for i in range(n)],
     ).first()
     if not one[0]:
-        raise ValueError("no labelled rows to learn from")
+        same = (np.zeros(1), np.full(1, 0.5))
+        return KernelRidge(np.zeros(n), np.ones(n), np.zeros((n, 1)), np.zeros(1), np.zeros(n + 2), same)
     random = np.random.default_rng(seed)
     model = KernelRidge(
         np.array(one[1 : n + 1], float),
@@ -208,7 +210,7 @@ def scored(
 
     The texts are read once: their statistics are stored, and only these are joined
     with the labels.  Null and empty texts get a score like all others.  Without any
-    label in ``learn_from`` this raises ValueError.
+    label in ``learn_from`` every score is 0.5.
     """
     found = stored(statistics(docs, id_col, text_col), "quality-statistics")
     model = _learned(found, labels, learn_from, id_col, label_col)

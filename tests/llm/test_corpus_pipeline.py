@@ -38,3 +38,10 @@ def test_run_encodes_what_is_left(spark, corpus):
     assert done.columns == [*corpus.columns, "token_ids", "n_tokens"]
     assert 0.5 * corpus.count() < done.count() < corpus.count()
     assert done.where(F.size("token_ids") != F.col("n_tokens")).count() == 0
+
+
+def test_tables_without_rows(spark, corpus, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet")
+        table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

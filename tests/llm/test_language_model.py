@@ -44,8 +44,9 @@ def test_frequencies_are_exact_and_the_model_beats_them(spark, monkeypatch):
 
 def test_odd_texts(odd_documents, no_documents):
     check(odd_documents, F.lit(True), 1)
-    with pytest.raises(ValueError):
-        maxent.scored(no_documents, F.lit(True))
+    assert maxent.scored(no_documents, F.lit(True)).count() == 0
+    for row in maxent.scored(odd_documents, F.lit(False)).join(odd_documents.select("doc_id", "text"), "doc_id").collect():
+        assert row.n_tokens == len(split(row.text)) and row.score == row.base_score == row.n_known == 0
 
 
 def test_word_classes_are_learned_from_all_texts(spark, monkeypatch):
