@@ -25,6 +25,23 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     return pairs.join(hubs, "g").select(F.col("m").alias("src"), F.col("hub").alias("dst"))
 
 
+#: Rows that look up the same node are dealt out to this many groups.
+SPREAD = 256
+
+
+def look_up(rows: DataFrame, key: str, by: str, labels: DataFrame, out: str) -> DataFrame:
+    """``rows`` with the label of the node that ``key`` names as ``out``.
+
+    A third of all rows may name the same node.  So rows are dealt into groups by a hash
+    of ``by``, each group asks once for each node, and the answer is joined within it.
+    """
+    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(by), F.lit(SPREAD)))
+    asked = grouped.select(F.col(key).alias("_node"), F.col("_group").alias("_of")).distinct()
+    answers = asked.join(labels.select(F.col("node").alias("_node"), F.col("label").alias(out)), "_node")
+    same = (F.col(key) == F.col("_node")) & (F.col("_group") == F.col("_of"))
+    return grouped.join(answers, same).select(*rows.columns, out)
+
+
 def connected_components(
     edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200
 ) -> DataFrame:
@@ -50,17 +67,13 @@ def connected_components(
         .checkpoint()
     )
     for _ in range(max_rounds):
-        hop = (
-            und.join(labels, und.src == labels.node)
-            .groupBy("dst")
-            .agg(F.min("label").alias("nl"))
-        )
+        hop = look_up(und, "src", "dst", labels, "near").groupBy("dst").agg(F.min("near").alias("nl"))
         stepped = labels.join(hop, labels.node == hop.dst, "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
-        parent = stepped.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = stepped.join(parent, stepped.label == parent.p, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
+        # Every label is a node, so each has a label itself, and never a higher one.
+        jumped = look_up(stepped, "label", "node", stepped, "further").select(
+            "node", F.col("further").alias("label")
         ).checkpoint()
         changed = (
             jumped.alias("n")
