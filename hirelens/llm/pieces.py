@@ -21,6 +21,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -31,15 +32,21 @@ from hirelens.llm import ragged
 #: What stands for a blank inside pieces.
 BLANK = "▁"
 
-#: Words up to this length are encoded once and remembered, as many as WORDS_KEPT.
+#: Bytes of text encoded together: the more, the more often a word repeats.
+CHUNK_BYTES = 4 << 20
+
+#: Words up to this number of bytes are encoded once and remembered, as many as WORDS_KEPT.
 SHORT_WORD = 48
-WORDS_KEPT = 1 << 19
+WORDS_KEPT = 1 << 18
+
+#: Rows of a batch worked on at once, which bounds the copies of their texts.
+ROWS = 1000
 
 #: Score of two neighbours that form no piece.
 NEVER = float("-inf")
 
 #: Pairs of pieces whose fit is remembered.
-PAIRS_KEPT = 1 << 19
+PAIRS_KEPT = 1 << 18
 
 codecs.register_error("mark each byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -79,11 +86,11 @@ class PieceModel:
         self.scores = {name: model.get_score(i) for name, i in self.ids.items()}
         self.finder = ahocorasick.Automaton()
         for name in self.ids:
-            self.finder.add_word(name, (len(name) - 1, name))
+            if len(name) > 1:
+                self.finder.add_word(name, (len(name) - 1, name))
         self.finder.make_automaton()
-        # Where no piece has a blank after another character, texts can be encoded word by word.
-        inner = any(re.search(f"[^{BLANK}]{BLANK}", name) for name in self.ids)
-        self.words = re.compile("(?s:.+)" if inner else f"{BLANK}+[^{BLANK}]*")
+        #: Where no piece has a blank after another character, texts can be encoded word by word.
+        self.by_word = not any(re.search(f"[^{BLANK}]{BLANK}", name) for name in self.ids)
         self.bytes = [
             b"" if model.is_control(i) else name.replace(BLANK, " ").encode() for i, name in enumerate(names)
         ]
@@ -96,6 +103,7 @@ class PieceModel:
         self.edges = Remembered(self._edges, PAIRS_KEPT)
         self.fits = Remembered(self._fits, PAIRS_KEPT)
         self.shorter = Remembered(self._shorter, PAIRS_KEPT)
+        self.packed = Remembered(self._packed, PAIRS_KEPT)
         self.short_words = Remembered(self.encode_word, WORDS_KEPT)
 
     def _edges(self, piece: str) -> tuple[list[str], list[str]]:
@@ -148,7 +156,7 @@ class PieceModel:
         return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids), "")
 
     def split_word(self, word: str) -> list[str]:
-        """The pieces of a word; a character that is no piece stands alone."""
+        """The pieces of a word; a character that starts no longer piece stands alone."""
         longest = list(word)
         for end, (back, piece) in self.finder.iter(word):
             longest[end - back] = piece  # later ends come later, so the longest stays
@@ -170,23 +178,37 @@ class PieceModel:
                 at -= len(last)
                 last = found[-1] if found else ""
 
-    def encode_word(self, word: str) -> bytes:
-        """The ids of a word's pieces as 32-bit integers."""
-        out: list[int] = []
-        for piece in self.split_word(word):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out.extend(self.byte_ids[b] for b in piece.encode())
-        return array("i", out).tobytes()
+    def _packed(self, piece: str) -> bytes:
+        """The ids that stand for a piece, or for the bytes of a character that is none, as 32-bit integers."""
+        ids = [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+        return array("i", ids).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, without ids for its begin and end."""
-        if not text:
-            return np.zeros(0, np.int32)
-        known, alone = self.short_words, self.encode_word
-        words = self.words.findall(BLANK + text.replace(" ", BLANK))
-        return np.frombuffer(b"".join([known[w] if len(w) <= SHORT_WORD else alone(w) for w in words]), np.int32)
+    def encode_word(self, word: bytes) -> bytes:
+        """The ids of a word's pieces, packed."""
+        return b"".join(map(self.packed.__getitem__, self.split_word(word.decode().replace(" ", BLANK))))
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds of each text's ids) of a chunk of texts from :func:`opened_by_blank`.
+
+        Equal words of a chunk are encoded once.
+        """
+        size = int(bounds[-1])
+        if not size:
+            return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
+        opens = np.zeros(size, bool)
+        if self.by_word:
+            blank = data[:size] == ord(" ")
+            opens[1:] = blank[1:] & ~blank[:-1]
+        opens[bounds[bounds < size]] = True
+        starts = np.flatnonzero(opens)
+        kind, flat, at = ragged.distinct(data, starts, np.append(starts[1:], size))
+        words, known, alone = flat.tobytes(), self.short_words, self.encode_word
+        spans = zip(at.tolist(), at[1:].tolist())
+        found = [known[words[a:b]] if b - a <= SHORT_WORD else alone(words[a:b]) for a, b in spans]
+        counts = np.array(list(map(len, found))) // 4
+        ids, first = np.frombuffer(b"".join(found), np.int32), np.cumsum(counts) - counts
+        word_at = np.concatenate([[0], np.cumsum(counts[kind])])
+        return ids[ragged.spread(first[kind], counts[kind])], word_at[np.searchsorted(starts, bounds)]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for, without the blank that encoding puts first.
@@ -198,6 +220,15 @@ class PieceModel:
         return text[1:] if first in self.opening else text
 
 
+def opened_by_blank(texts: pa.Array) -> pa.Array:
+    """Each text with the blank before it that the models expect; null and empty texts are empty.
+
+    The sign for a blank means the same as a blank.
+    """
+    texts = pc.replace_substring(pc.fill_null(texts, ""), BLANK, " ")
+    return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
+
+
 @lru_cache(4)
 def opened(name: str) -> PieceModel:
     """The model of a file that Spark has sent to this worker, read once per process."""
@@ -210,6 +241,10 @@ def send_model(docs: DataFrame, model_file: str) -> str:
     return os.path.basename(model_file)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, ROWS) for i in range(0, len(batch), ROWS))
+
+
 def encoded(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``piece_ids`` (array<int>) of each whole text; null and empty texts give an empty array.
 
@@ -221,10 +256,12 @@ def encoded(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFra
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         model = opened(name)
-        ids = [model.encode(x.as_py() or "") for x in batch.column(text_col)]
-        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        made = pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *ids]))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], columns)
+        for part in _slices(batch):
+            for rows, data, bounds in ragged.chunks(opened_by_blank(part.column(text_col)), CHUNK_BYTES):
+                ids, at = model.encode(data, bounds)
+                made = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
+                kept = part.slice(rows.start, rows.stop - rows.start)
+                yield pa.RecordBatch.from_arrays([*kept.columns[:-1], made], columns)
 
     return ragged.map_texts(out, out.schema, work)
 
@@ -240,8 +277,9 @@ def decoded(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", out_co
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         model = opened(name)
-        texts = [model.decode(x.values.to_pylist() if x.is_valid else []) for x in batch.column(ids_col)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], columns)
+        for part in _slices(batch):
+            texts = [model.decode(x.values.to_pylist() if x.is_valid else []) for x in part.column(ids_col)]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], columns)
 
     return ragged.map_texts(out, out.schema, work)
 

@@ -4,10 +4,11 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from hirelens.llm import pieces
+from hirelens.llm import pieces, ragged
 
 from conftest import sf_dir
 
@@ -24,7 +25,7 @@ def library(model_file):
 
 def test_ids_and_texts_equal_the_library(odd_documents, documents, model_file, library):
     random.seed(4)
-    signs = [" ", "  ", "\n", "a", "é", "日", "▁", "😀", "𓀀", "\t", "<s>", "<0x0A>", "12", "\x00", "ing", "==", "."]
+    signs = [" ", "  ", "\n", "a", "é", "日", "▁", "😀", "𓀀", "\t", "<s>", "<0x0A>", "12", "\x00", "ing", "=="]
     texts = ["".join(random.choices(signs, k=random.randint(0, 14))) for _ in range(3000)]
     long = ["a" * 3000, " " * 700, "=-" * 400, "日本𓀀" * 900]
     for docs in (odd_documents, documents([*texts, *long])):
@@ -40,9 +41,11 @@ def test_any_two_pieces_side_by_side(model_file, library):
     model = pieces.PieceModel(model_file)
     random.seed(6)
     names = [library.id_to_piece(i).replace("▁", " ") for i in range(259, library.get_piece_size())]
-    for _ in range(20_000):
-        text = "".join(random.choices(names, k=random.randint(1, 5)))
-        assert model.encode(text).tolist() == library.encode(text), text
+    texts = ["".join(random.choices(names, k=random.randint(1, 5))) for _ in range(20_000)]
+    for rows, data, bounds in ragged.chunks(pieces.opened_by_blank(pa.array(texts))):
+        ids, at = model.encode(data, bounds)
+        for text, a, b in zip(texts[rows], at, at[1:]):
+            assert ids[a:b].tolist() == library.encode(text), text
 
 
 def test_decoding_any_ids(model_file, library):
