@@ -1,66 +1,20 @@
-"""Alerts for applications left undecided too long, while applications and status changes stream in.
+"""Applications left undecided too long, kept current while applications and status changes stream in.
 
-The clock is the latest day of any status change that has arrived.  Each application
-keeps its own state and a timer: when the clock passes its due day, it is reported.
+The clock is the latest day of any status change that has arrived, so replaying old
+files gives the same alerts as following them live.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirelens import schemas
-from hirelens.streaming.applications import read_change_log, start_change_log
+from hirelens.streaming.applications import read_application_stream, read_change_log, start_change_log
 
 FINAL_STATUSES = ("Accepted", "Rejected", "Withdrawn")
 
-DAY_MS = 86_400_000
-NEVER_LATE = "2262-01-01 00:00:00"
-
-STATE = "job_role string, applied_on date, decided_on date, is_overdue boolean"
-REPORT = "application_id long, job_role string, due_on date, decided_on date, is_overdue boolean"
-
-
-def _stream(spark: SparkSession, folder: str, schema, max_files: int) -> DataFrame:
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": max_files}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
-def _events(spark: SparkSession, applications_dir: str, changes_dir: str, max_files: int) -> DataFrame:
-    """Both streams as (application_id, job_role, applied_on, decided_on, clock).
-
-    Spark drops rows that are older than the watermark, but here a late decision still
-    counts.  So all rows are dated ``NEVER_LATE``, and the days of the changes move the
-    watermark, the earlier of the two, from a branch of their own.
-    """
-    applications = _stream(spark, applications_dir, schemas.APPLICATIONS, max_files)
-    changes = _stream(spark, changes_dir, schemas.STATUS_CHANGES, max_files).where("changed_at IS NOT NULL")
-    no_role, no_day = F.lit(None).cast("string").alias("job_role"), F.lit(None).cast("date")
-    never_late = F.lit(NEVER_LATE).cast("timestamp")
-    final = F.col("status").isin(*FINAL_STATUSES) & F.col("application_id").isNotNull()
-    applied = applications.select(
-        *("application_id", "job_role", F.col("application_date").alias("applied_on")),
-        *(no_day.alias("decided_on"), never_late.alias("clock")),
-    )
-    decided = changes.select(
-        *("application_id", no_role, no_day.alias("applied_on")),
-        *(F.when(final, F.col("changed_at")).alias("decided_on"), never_late.alias("clock")),
-    )
-    days = changes.select(
-        *("application_id", no_role, no_day.alias("applied_on"), no_day.alias("decided_on")),
-        F.timestamp_seconds(F.unix_date("changed_at") * 86_400).alias("clock"),
-    )
-    rows = applied.unionByName(decided).withWatermark("clock", "0 seconds")
-    # Naming the clock keeps this condition behind the watermarks, which have to see every row.
-    tells = F.when(F.col("clock") == never_late, F.coalesce("applied_on", "decided_on").isNotNull())
-    return days.withWatermark("clock", "0 seconds").unionByName(rows).where(tells)
-
 
 def overdue_stream(
     spark: SparkSession,
@@ -68,48 +22,54 @@ def overdue_stream(
     changes_dir: str,
     output_dir: str,
     checkpoint: str,
-    max_days: int = 30,
     max_files_per_trigger: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Report each application once that is undecided ``max_days`` after its date.
+    """Keep each application's day and first decision, and the clock, up to date.
 
-    It is reported as soon as the clock has passed that day.  A decision in time that
-    arrives late takes the report back, and a later decision is added to it.  Rows may
-    come repeated and in any order.
+    Rows may come late, repeated and in any order, also a change before its
+    application: a minimum and a maximum are all that is kept, in the checkpoint.
+    :func:`read_overdue` lists the alerts at any time, also while the stream runs.
     """
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        role, applied, decided, reported = state.get if state.exists else (None, None, None, False)
-        before = decided
-        for rows in batches:
-            for own_role, day, decision in zip(rows["job_role"], rows["applied_on"], rows["decided_on"]):
-                if not pd.isna(day):
-                    role, applied = own_role, day
-                if not pd.isna(decision):
-                    decided = decision if decided is None else min(decided, decision)
-        overdue = False
-        if applied is not None:
-            due = applied + dt.timedelta(days=max_days)
-            late = decided is None or decided > due
-            passes = ((due - dt.date(1970, 1, 1)).days + 1) * DAY_MS
-            overdue = late and state.getCurrentWatermarkMs() >= passes
-            if late and not overdue:
-                state.setTimeoutTimestamp(passes - 1)
-        state.update((role, applied, decided, overdue))
-        if overdue != reported or (overdue and decided != before):
-            report = {"job_role": role, "due_on": due, "decided_on": decided, "is_overdue": overdue}
-            yield pd.DataFrame([{"application_id": key[0], **report}])
-
-    reports = (
-        _events(spark, applications_dir, changes_dir, max_files_per_trigger)
+    changes = (
+        spark.readStream.schema(schemas.STATUS_CHANGES)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(changes_dir)
+    )
+    applied = read_application_stream(spark, applications_dir, max_files_per_trigger).select(
+        "application_id",
+        F.struct("application_date", "job_role").alias("applied"),
+        F.lit(None).cast("date").alias("decided_on"),
+        F.lit(None).cast("date").alias("day"),
+    )
+    decision = F.when(F.col("status").isin(*FINAL_STATUSES), F.col("changed_at"))
+    nobody, no_day = F.lit(None).cast("long"), F.lit(None).cast("date")
+    # Each change tells about its application and, under no id, about the clock.
+    both = F.array(
+        F.struct(F.col("application_id"), decision.alias("decided_on"), no_day.alias("day")),
+        F.struct(nobody.alias("application_id"), no_day.alias("decided_on"), F.col("changed_at").alias("day")),
+    )
+    told = changes.select(F.inline(both)).where("decided_on IS NOT NULL OR day IS NOT NULL")
+    known = (
+        applied.where("applied.application_date IS NOT NULL")
+        .unionByName(told, allowMissingColumns=True)
         .groupBy("application_id")
-        .applyInPandasWithState(follow, REPORT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
+        .agg(F.max("applied").alias("applied"), F.min("decided_on").alias("decided_on"), F.max("day").alias("day"))
     )
-    return start_change_log(reports, output_dir, checkpoint, available_now=available_now)
+    return start_change_log(known, output_dir, checkpoint, available_now=available_now)
+
 
+def read_overdue(spark: SparkSession, output_dir: str, max_days: int = 30) -> DataFrame:
+    """The applications undecided ``max_days`` after their date, as of the last finished batch.
 
-def read_overdue(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The applications that are reported as of the last finished batch."""
+    Each is listed once.  A decision in time that arrives late takes it off the list, and
+    a later decision is added to it.
+    """
     latest = read_change_log(spark, output_dir, ["application_id"])
-    return latest.where("is_overdue").select("application_id", "job_role", "due_on", "decided_on")
+    clock = latest.where("application_id IS NULL").agg(F.max("day")).first()[0]
+    due = F.date_add("applied.application_date", max_days)
+    late = (due < F.lit(clock).cast("date")) & (F.col("decided_on").isNull() | (F.col("decided_on") > due))
+    return latest.where(F.col("application_id").isNotNull() & late).select(
+        "application_id", "applied.job_role", due.alias("due_on"), "decided_on"
+    )

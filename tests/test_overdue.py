@@ -20,14 +20,10 @@ def deliver(spark, base, applications=(), changes=()):
     ):
         spark.createDataFrame(list(data), schema).coalesce(1).write.mode("append").parquet(f"{base}/{name}")
     folders = [f"{base}/{name}" for name in ("applications", "changes", "out", "checkpoint")]
-    overdue.overdue_stream(spark, *folders, max_days=30).awaitTermination()
-    return {r[0]: r[1:] for r in rows(overdue.read_overdue(spark, f"{base}/out"))}
-
-
-def reports(spark, base):
-    """How often each application was reported or taken back."""
-    found = spark.read.parquet(f"{base}/out/changes").groupBy("application_id").count().collect()
-    return {r[0]: r[1] for r in found}
+    overdue.overdue_stream(spark, *folders).awaitTermination()
+    found = rows(overdue.read_overdue(spark, f"{base}/out", max_days=30))
+    assert len({r[0] for r in found}) == len(found)
+    return {r[0]: r[1:] for r in found}
 
 
 def test_alerts_as_the_days_pass(spark, tmp_path):
@@ -38,14 +34,12 @@ def test_alerts_as_the_days_pass(spark, tmp_path):
     assert deliver(spark, base, applied + applied[:1], [(1, 77, "Pending", due), (2, 2, "Accepted", D(2024, 1, 20))]) == {}
     # A change without an application moves the clock too.
     assert deliver(spark, base, [], [(3, None, "Interview", D(2024, 2, 1))]) == {1: ("R1", due, None), 3: ("R3", due, None)}
-    assert reports(spark, base) == {1: 1, 3: 1}
     # 1 was decided in time, which arrives late; 3 only afterwards; 5 is new and long overdue.
     late = [(4, 1, "Rejected", D(2024, 1, 5)), (5, 3, "Withdrawn", D(2024, 2, 1)), (5, 3, "Withdrawn", D(2024, 2, 1))]
     found = deliver(spark, base, [(5, None, None, D(2020, 1, 1), "")], late)
     assert found == {3: ("R3", due, D(2024, 2, 1)), 5: (None, D(2020, 1, 31), None)}
-    # A restart without news reports nothing again.
-    seen = reports(spark, base)
-    assert deliver(spark, base, applied, late) == found and reports(spark, base) == seen
+    # A restart and repeated rows change nothing.
+    assert deliver(spark, base, applied, late) == found
     # A decision may arrive before its application.
     deliver(spark, base, [], [(6, 6, "Accepted", D(2024, 1, 2)), (7, 7, "accepted", D(2024, 1, 2))])
     more = deliver(spark, base, [(6, 1, "R6", day, None), (7, 1, "R7", day, None)])
