@@ -24,11 +24,13 @@ from hirelens.operators import (
     approx,
     careers,
     curated,
+    forecast,
     hiring,
     learning,
     matching,
     network,
     paths,
+    privacy,
     profiles,
     quality,
     reports,
@@ -474,6 +476,14 @@ def requisition_time_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return hiring.requisition_time_to_fill(*[_raw(spark, data_dir, n) for n in names])
 
 
+def time_to_fill_forecast(
+    spark: SparkSession, data_dir: str, cutoff: dt.date | str = dt.date(2025, 1, 1)
+) -> DataFrame:
+    """Days that requisitions opened since the cutoff are expected to take until they are filled."""
+    names = ("requisitions", "application_requisitions", "status_changes")
+    return forecast.time_to_fill_forecast(*[_raw(spark, data_dir, n) for n in names], cutoff)
+
+
 def monthly_open_applications(
     spark: SparkSession, data_dir: str, as_of: AsOf = None, from_month: AsOf = None, to_month: AsOf = None
 ) -> DataFrame:
@@ -660,6 +670,13 @@ def role_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.role_recommendations(_raw(spark, data_dir, "applications"))
 
 
+def anonymised_candidates(spark: SparkSession, data_dir: str, as_of: AsOf = None, k: int = 10) -> DataFrame:
+    """Candidate profiles for research, each sharing its traits with at least k - 1 others."""
+    education, applications = (_raw(spark, data_dir, name) for name in ("education", "applications"))
+    counts = privacy.trait_counts(_cf(spark, data_dir, resolve_as_of(as_of)), education, applications)
+    return privacy.anonymised_candidates(counts, k)
+
+
 def candidate_segments(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """K-means candidate segments for outreach."""
     as_of = resolve_as_of(as_of)
