@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelens.config import resolve_as_of, stored
 from hirelens.functions import cleaning, dates
+from hirelens.operators.graph import look_up
 from hirelens.operators.hiring import requisition_time_to_fill
 
 #: Text columns whose own speed of filling is learned.
@@ -69,27 +70,26 @@ def time_to_fill_forecast(
     cutoff, the forecast is the longest time that one was watched, or 0.
     """
     cutoff = resolve_as_of(cutoff)
-    asked = described(requisitions)
-    seen = stored(
-        asked.join(watched_before(requisitions, links, status_changes, cutoff), "requisition_id"), "requisitions-watched"
-    )
-    new = asked.where(F.col("opened_on") >= dates.as_of_lit(cutoff))
-    filled, days, longest = seen.agg(F.sum("filled"), F.sum(F.col("days") + 1), F.max("days")).first()
+    watched = watched_before(requisitions, links, status_changes, cutoff)
+    asked = stored(described(requisitions).join(watched, "requisition_id", "left"), "requisitions-watched")
+    is_new = F.col("opened_on") >= dates.as_of_lit(cutoff)
+    filled, days, longest = asked.agg(F.sum("filled"), F.sum(F.col("days") + 1), F.max("days")).first()
     if not filled:
-        return new.select("requisition_id", F.lit(float(longest or 0)).alias("expected_days"))
+        return asked.where(is_new).select("requisition_id", F.lit(float(longest or 0)).alias("expected_days"))
 
-    def with_speeds(rows: DataFrame) -> DataFrame:
-        for name in GROUPS:
-            speed = F.log((F.sum("filled") + PRIOR) / (F.sum(F.col("days") + 1) + PRIOR * days / filled))
-            own = seen.groupBy(name).agg(speed.alias("speed"))
-            rows = rows.join(own, name, "left").withColumn(name, F.coalesce("speed", F.lit(math.log(filled / days))))
-            rows = rows.drop("speed")
-        return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    rows = asked
+    for name in GROUPS:
+        own_filled, own_days = (F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("filled"), F.col("days") + 1))
+        speed = (own_filled + PRIOR) / (own_days + PRIOR * days / filled)
+        speeds = asked.groupBy(F.col(name).alias("node")).agg(F.log(speed).alias("label"))
+        # One company may have opened a third of all requisitions.
+        rows = look_up(rows, name, "requisition_id", speeds, "speed").drop(name).withColumnRenamed("speed", name)
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
 
     # A requisition can be filled on its first day, and the model needs times above 0.
-    examples = with_speeds(seen).select("features", "filled", (F.col("days") + 1.0).alias("label"))
+    examples = rows.where("days IS NOT NULL").select("features", "filled", (F.col("days") + 1.0).alias("label"))
     model = AFTSurvivalRegression(censorCol="filled").fit(examples)
     mean = F.col("prediction") * math.gamma(1 + model.scale) - 1
-    return model.transform(with_speeds(new)).select(
+    return model.transform(rows.where(is_new)).select(
         "requisition_id", F.greatest(mean, F.lit(0.0)).alias("expected_days")
     )

@@ -1,4 +1,4 @@
-"""Jobs that write whole sets of tables: merged records, purged records, and the hiring reports."""
+"""Jobs that write whole sets of tables: merged or purged records, the hiring reports and the hiring mart."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.config import resolve_as_of, stored, work_area
-from hirelens.operators import hiring, records
+from hirelens.operators import hiring, mart, records
 from hirelens.sources.sinks import read_csv_report, write_csv_report, write_table
 from hirelens.sources.tables import read_table
 
@@ -85,3 +85,21 @@ def hiring_performance_refresh(
         write_csv_report(report, f"{base}/{name}")
         written.append((name, "report", read_csv_report(spark, f"{base}/{name}", report.schema).count()))
     return spark.createDataFrame(written, "output_name string, kind string, row_count long")
+
+
+MART_LISTS = {"roles": "role", "companies": "company", "channels": "channel"}
+
+
+def hiring_mart_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the mart's facts and its lists of roles, companies and channels; return the facts.
+
+    The lists are made from exactly the facts that are written.  Any failed write stops the job.
+    """
+    base = (target or work_area(spark, "mart")).rstrip("/")
+    names = ("candidates", "applications", "requisitions", "application_requisitions", "status_changes")
+    tables = [read_table(spark, data_dir, name) for name in (*names, "application_channels", "hires")]
+    facts = stored(mart.application_facts(*tables), "application-facts")
+    write_table(facts.select(*mart.FACT_COLUMNS), f"{base}/applications")
+    for name, column in MART_LISTS.items():
+        write_table(mart.name_list(facts, column), f"{base}/{name}")
+    return spark.read.parquet(f"{base}/applications")
