@@ -9,6 +9,7 @@ are then compared word by word along the same offset.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,15 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7))
 SHORT = 12
 SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 
-#: Bits of the filter that tells which document seeds can occur in a test item: 4 MB, however many items there are.
-FILTER_BITS = 25
+#: The filter that tells which document seeds can occur in a test item has at least so many bits for each seed.
+#: It is sent to every task, so it takes 4 MB (2^25 bits) to 64 MB; from there on it lets more seeds pass.
+BITS_PER_SEED = 128
+SMALLEST_FILTER, LARGEST_FILTER = 25, 29
 FILTER_PROBES = 3
 
+#: Test items are searched for by length: those of up to 256 words together, then of up to 4,096 words, and so on.
+LENGTHS, NEXT_LENGTHS = 256, 16
+
 NOT_WORDS = np.ones(256, bool)
 NOT_WORDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
@@ -52,9 +58,10 @@ def seeds(words: np.ndarray, mask: tuple[int, ...], salt: int) -> np.ndarray:
     return h
 
 
-def _probes(hashes: np.ndarray) -> Iterator[np.ndarray]:
+def _probes(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The places of each hash in a filter of ``size`` bits."""
     for i in range(FILTER_PROBES):
-        yield (hashes >> np.uint64(i * 13)) & np.uint64((1 << FILTER_BITS) - 1)
+        yield (hashes >> np.uint64(i * 13)) & np.uint64(size - 1)
 
 
 def item_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -90,11 +97,12 @@ def item_seeds(words: DataFrame) -> DataFrame:
 def seed_filter(found: DataFrame) -> np.ndarray:
     """A Bloom filter of all seeds, eight bits to a byte.
 
-    Its size is fixed, and Spark merges its parts before they reach the driver.
+    Its size follows the number of seeds, and Spark merges its parts before they reach the driver.
     """
+    size = 1 << min(LARGEST_FILTER, max(SMALLEST_FILTER, (BITS_PER_SEED * found.count() - 1).bit_length()))
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for bits in _probes(batch.column(0).to_numpy().view(np.uint64)):
+        for bits in _probes(batch.column(0).to_numpy().view(np.uint64), size):
             yield pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int32))], ["bit"])
 
     bits = ragged.map_texts(found.select("seed"), "bit int", work)
@@ -103,7 +111,7 @@ def seed_filter(found: DataFrame) -> np.ndarray:
         .agg(F.bit_or(F.expr("shiftleft(1L, bit & 31)")).alias("bits"))
         .toArrow()
     )
-    out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    out = np.zeros(size // 32, np.uint32)
     out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return out.view(np.uint8)
 
@@ -124,7 +132,7 @@ def passages(docs: DataFrame, id_col: str, text_col: str, known: np.ndarray, mar
             for k, mask in enumerate(MASKS + SHORT_MASKS):
                 made = seeds(hashes, mask, k)
                 hit = np.arange(len(made))
-                for bits in _probes(made):
+                for bits in _probes(made, 8 * len(packed)):
                     bits = bits[hit].astype(np.int64)
                     hit = hit[(packed[bits >> 3] >> (bits & 7)) & 1 == 1]
                 if not len(hit):
@@ -192,10 +200,28 @@ def contaminated(
     their places.  Of several in one document, the longest is given for each item.
     Items of fewer than five words are too common to tell and are never reported.
     Null and empty texts hold nothing.  Rows that repeat an id count as one document.
+
+    The part of a document that is compared is as wide as the longest item searched for,
+    so much longer items are searched for apart, in a further pass over the documents.
     """
     words = stored(item_words(items.where(F.col(item_text_col).isNotNull()), item_id_col, item_text_col), "item-words")
+    longest = words.agg(F.max(F.size("words"))).first()[0] or 0
+    above, upto, checked = -1, LENGTHS, []
+    while not checked or above < longest:
+        own = words.where((F.size("words") > above) & (F.size("words") <= upto))
+        if not checked or not own.isEmpty():
+            checked.append(_compared(docs, own, id_col, text_col, min(upto, longest), min_words, similarity))
+        above, upto = upto, upto * NEXT_LENGTHS
+    best = F.max_by(F.struct("first_word", "n_words", "n_equal"), F.struct("n_words", "n_equal", -F.col("first_word")))
+    found = reduce(DataFrame.union, checked).groupBy("id", "item_id").agg(best.alias("best"))
+    return found.select(F.col("id").alias(id_col), "item_id", "best.*")
+
+
+def _compared(
+    docs: DataFrame, words: DataFrame, id_col: str, text_col: str, margin: int, min_words: int, similarity: float
+) -> DataFrame:
+    """The passages that :func:`contaminated` chooses from, for items of at most ``margin`` words."""
     found = stored(item_seeds(words), "item-seeds")
-    margin = words.agg(F.max(F.size("words"))).first()[0] or 0
     parts = stored(passages(docs, id_col, text_col, seed_filter(found), margin + MASKS[-1][-1]), "passages")
     part = parts.withColumn("part", F.xxhash64("id", "start", "words"))
     hits = part.select("part", F.explode(F.arrays_zip("hit_at", "hit_seed")).alias("hit"))
@@ -229,6 +255,4 @@ def contaminated(
 
     kinds = dict(pairs.dtypes)
     schema = f"id {kinds['id']}, item_id {kinds['item_id']}, first_word long, n_words long, n_equal long"
-    checked = ragged.map_texts(pairs.select("id", "item_id", "start", "offset", "words", "item"), schema, work)
-    best = F.max_by(F.struct("first_word", "n_words", "n_equal"), F.struct("n_words", "n_equal", -F.col("first_word")))
-    return checked.groupBy("id", "item_id").agg(best.alias("best")).select(F.col("id").alias(id_col), "item_id", "best.*")
+    return ragged.map_texts(pairs.select("id", "item_id", "start", "offset", "words", "item"), schema, work)

@@ -61,6 +61,36 @@ def test_short_items_are_found_with_any_one_word_changed(spark, documents):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, n) for i, (n, _) in enumerate(cases)]
 
 
+def test_long_items_do_not_widen_the_passages_of_others(spark, documents, monkeypatch):
+    items = {0: sentence(0, 20), 1: sentence(1, 300), 2: sentence(2, 5000)}
+    fill = sentence(3, 900)
+    docs = documents([" ".join(fill + items[i] + fill) for i in items])
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    widths, cut = [], contamination.passages
+
+    def passages(*args):
+        found = cut(*args).cache()
+        widths.append({r.id: len(r.words) for r in found.collect()})
+        return found
+
+    monkeypatch.setattr(contamination, "passages", passages)
+    found = {tuple(r) for r in contamination.contaminated(docs, table).collect()}
+    assert found == {(i, i, 900, len(w), len(w)) for i, w in items.items()}
+    assert [set(w) for w in widths] == [{0}, {1}, {2}] and widths[0][0] < 100
+
+
+def test_the_filter_grows_with_the_seeds(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "SMALLEST_FILTER", 5)
+    for n in (0, 1000, 40_000):
+        seeds = spark.range(n).selectExpr("xxhash64(id) AS seed")
+        known = contamination.seed_filter(seeds)
+        assert n * contamination.BITS_PER_SEED <= 8 * len(known) <= max(32, 2 * n * contamination.BITS_PER_SEED)
+        assert np.unpackbits(known).mean() < 0.05
+        own = np.array([r.seed for r in seeds.collect()], np.int64).view(np.uint64)
+        for bits in contamination._probes(own, 8 * len(known)):
+            assert ((known[bits.astype(np.int64) >> 3] >> (bits & np.uint64(7)).astype(np.uint8)) & 1).all()
+
+
 def test_documents_agree_with_a_search_for_whole_items(spark):
     folder = sf_dir("sf0.01")
     docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
