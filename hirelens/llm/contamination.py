@@ -205,12 +205,14 @@ def contaminated(
     so much longer items are searched for apart, in a further pass over the documents.
     """
     words = stored(item_words(items.where(F.col(item_text_col).isNotNull()), item_id_col, item_text_col), "item-words")
-    longest = words.agg(F.max(F.size("words"))).first()[0] or 0
+    size = F.size("words")
+    longest = words.agg(F.max(size)).first()[0] or 0
     above, upto, checked = -1, LENGTHS, []
     while not checked or above < longest:
-        own = words.where((F.size("words") > above) & (F.size("words") <= upto))
-        if not checked or not own.isEmpty():
-            checked.append(_compared(docs, own, id_col, text_col, min(upto, longest), min_words, similarity))
+        own = words.where((size > above) & (size <= upto))
+        margin = own.agg(F.max(size)).first()[0]
+        if margin is not None or not longest:
+            checked.append(_compared(docs, own, id_col, text_col, margin or 0, min_words, similarity))
         above, upto = upto, upto * NEXT_LENGTHS
     best = F.max_by(F.struct("first_word", "n_words", "n_equal"), F.struct("n_words", "n_equal", -F.col("first_word")))
     found = reduce(DataFrame.union, checked).groupBy("id", "item_id").agg(best.alias("best"))
