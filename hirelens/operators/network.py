@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.config import stored
 from hirelens.functions import cleaning, text
 from hirelens.operators import graph, ordered
 from hirelens.operators.curated import distinct_by_id
@@ -107,8 +108,11 @@ def company_mobility_rank(work_experience: DataFrame) -> DataFrame:
 
 # Near-duplicate names -------------------------------------------------------------
 
-LSH_BANDS = 15
-LSH_ROWS = 5
+#: Random orders of the trigrams; a similar pair is found if it agrees on the first few of some order.
+SKETCHES = 24
+#: (fewest, most trigrams of a key, trigrams compared).  The ranges overlap by more than a
+#: similar pair can differ in size, so each pair shares a range.
+SKETCH_SIZES = ((1, 10, 4), (9, 2**31 - 1, 6))
 
 
 def name_keys(candidates: DataFrame) -> DataFrame:
@@ -126,62 +130,71 @@ def name_keys(candidates: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_duplicate_names(
-    candidates: DataFrame, threshold: float = 0.8, bands: int = LSH_BANDS, rows: int = LSH_ROWS
-) -> DataFrame:
-    """Pairs of candidates whose name keys have trigram Jaccard similarity >= ``threshold``.
+def sketched_keys(keys: DataFrame, sketches: int = SKETCHES) -> DataFrame:
+    """(key_hash, n_grams, parity, bucket): a row for each sketch of each name key.
 
-    Distinct keys get a MinHash signature of ``bands * rows`` values; keys that
-    agree on every value of some band become candidate pairs, and each pair's
-    exact Jaccard index decides.  With 15 bands of 5 rows a pair at 0.8 is
-    found with probability above 0.99.  Candidates sharing one key are paired
-    directly with similarity 1.
+    A sketch hashes the first few trigrams in one random order.  ``parity`` folds
+    the trigram set into 64 bits: two keys differ there in at most as many bits as
+    their sets differ in trigrams.
     """
-    keyed = name_keys(candidates)
-    grams = keyed.select("name_key").distinct().withColumn("grams", text.trigrams(F.col("name_key")))
-    n_hash = bands * rows
-    sig = grams.select(
-        "name_key",
-        "grams",
-        F.array(
-            *[
-                F.array_min(F.transform("grams", lambda g, s=s: F.xxhash64(g, F.lit(s))))
-                for s in range(n_hash)
-            ]
-        ).alias("sig"),
+    grams = F.transform(text.trigrams(F.col("name_key")), lambda g: F.xxhash64(g))
+    hashed = keys.select("key_hash", grams.alias("grams"), F.size(grams).alias("n_grams"))
+    lengths = F.array_compact(
+        F.array(*[F.when(F.col("n_grams").between(fewest, most), length) for fewest, most, length in SKETCH_SIZES])
     )
-    banded = sig.select(
-        "name_key",
-        F.posexplode(
-            F.array(
-                *[
-                    F.xxhash64(*[F.col("sig")[b * rows + r] for r in range(rows)])
-                    for b in range(bands)
-                ]
-            )
-        ).alias("band", "bucket"),
+
+    def flipped(bits, gram):
+        place = F.pmod(gram, F.lit(64)).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    def sketches_of(order):
+        ranked = F.sort_array(F.transform("grams", lambda g: F.xxhash64(g, order)))
+        return F.transform(lengths, lambda n: F.xxhash64(F.slice(ranked, 1, n), order, n))
+
+    buckets = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(sketches)), sketches_of))
+    return hashed.select(
+        "key_hash",
+        "n_grams",
+        F.aggregate("grams", F.lit(0).cast("long"), flipped).alias("parity"),
+        F.explode(buckets).alias("bucket"),
     )
-    a = banded.alias("a")
-    b = banded.alias("b")
-    cand = (
+
+
+def likely_pairs(keys: DataFrame, threshold: float, sketches: int = SKETCHES) -> DataFrame:
+    """(ha, hb): hashes of keys that share a sketch and can be similar by size and parity bits."""
+    rows = stored(sketched_keys(keys, sketches), "name-sketches")
+    a, b = rows.alias("a"), rows.alias("b")
+    # Of n trigrams in all, similar sets differ in at most (1 - threshold) / (1 + threshold) * n.
+    most = (F.col("a.n_grams") + F.col("b.n_grams")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    return (
         a.join(
             b,
-            (F.col("a.band") == F.col("b.band"))
-            & (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.name_key") < F.col("b.name_key")),
+            (F.col("a.bucket") == F.col("b.bucket"))
+            & (F.col("a.key_hash") < F.col("b.key_hash"))
+            & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= most),
         )
-        .select(F.col("a.name_key").alias("ka"), F.col("b.name_key").alias("kb"))
+        .select(F.col("a.key_hash").alias("ha"), F.col("b.key_hash").alias("hb"))
         .distinct()
     )
-    ga = grams.select(F.col("name_key").alias("ka"), F.col("grams").alias("ga"))
-    gb = grams.select(F.col("name_key").alias("kb"), F.col("grams").alias("gb"))
+
+
+def fuzzy_duplicate_names(candidates: DataFrame, threshold: float = 0.8, sketches: int = SKETCHES) -> DataFrame:
+    """Pairs of candidates whose name keys have trigram Jaccard similarity >= ``threshold``.
+
+    Distinct keys that agree on a MinHash sketch are held against each other by size and
+    parity bits, which rule out nearly all dissimilar pairs; the exact Jaccard index
+    decides on the rest.  A pair at 0.8 is found with probability above 0.99.
+    Candidates sharing one key are paired directly with similarity 1.
+    """
+    keyed = stored(name_keys(candidates), "name-keys")
+    keys = keyed.select("name_key").distinct().withColumn("key_hash", F.xxhash64("name_key"))
+    cand = likely_pairs(keys, threshold, sketches)
+    ga, gb = text.trigrams(F.col("ka")), text.trigrams(F.col("kb"))
     scored = (
-        cand.join(ga, "ka")
-        .join(gb, "kb")
-        .withColumn(
-            "similarity",
-            F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb")),
-        )
+        cand.join(keys.select(F.col("key_hash").alias("ha"), F.col("name_key").alias("ka")), "ha")
+        .join(keys.select(F.col("key_hash").alias("hb"), F.col("name_key").alias("kb")), "hb")
+        .withColumn("common", F.size(F.array_intersect(ga, gb)))
+        .withColumn("similarity", F.col("common") / (F.size(ga) + F.size(gb) - F.col("common")))
         .where(F.col("similarity") >= threshold)
         .select("ka", "kb", "similarity")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -188,6 +189,18 @@ def test_fuzzy_duplicate_names(spark):
         assert len(got) >= 0.9 * len(want)
 
 
+def test_names_with_equal_parts_are_hardly_compared(spark):
+    # Made-up names: 1,600 people of 40 families, of whom only the last two are nearly alike.
+    parts = ["".join(x) for x in itertools.product("bdgklmrt", "aeiou", "n")]
+    names = [f"{first}{first[::-1]} {last}ovi{last}" for first in parts for last in parts]
+    keys = spark.createDataFrame([(n,) for n in [*names, "benedikta kallenberg", "benedikta kallenberge"]], "name_key string")
+    hashed = keys.withColumn("key_hash", F.xxhash64("name_key"))
+    sets = {r.key_hash: trigram_set(r.name_key) for r in hashed.collect()}
+    alike = [len(sets[r.ha] & sets[r.hb]) / len(sets[r.ha] | sets[r.hb]) for r in network.likely_pairs(hashed, 0.8).collect()]
+    assert max(alike) >= 0.8
+    assert len(alike) < 100
+
+
 def python_terms(text):
     return [m.group(0).lower() for m in re.finditer(r"[^\W_]+", text)]
 
