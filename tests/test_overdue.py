@@ -44,3 +44,9 @@ def test_alerts_as_the_days_pass(spark, tmp_path):
     deliver(spark, base, [], [(6, 6, "Accepted", D(2024, 1, 2)), (7, 7, "accepted", D(2024, 1, 2))])
     more = deliver(spark, base, [(6, 1, "R6", day, None), (7, 1, "R7", day, None)])
     assert more == found | {7: ("R7", due, None)}
+
+
+def test_state_is_kept_on_disk(spark, tmp_path):
+    deliver(spark, str(tmp_path), [(1, 1, "R1", D(2024, 1, 1), None)], [(1, 1, "Accepted", D(2024, 3, 1))])
+    assert list(tmp_path.glob("checkpoint/state/0/*/*.changelog")) or list(tmp_path.glob("checkpoint/state/0/*/*.zip"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
