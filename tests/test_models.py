@@ -49,3 +49,19 @@ def test_candidate_segments_cover_every_candidate(spark, data):
     assert seg.count() == n == seg.select("candidate_id").distinct().count()
     values = {r[0] for r in seg.select("segment").distinct().collect()}
     assert values <= set(range(6)) and len(values) > 1
+
+
+def test_role_factors_leave_no_shuffle_files_of_earlier_rounds(spark, monkeypatch):
+    """Spark's ALS frees the files of a round only when it checkpoints the factors."""
+    fitted = []
+
+    class Watched(learning.ALS):
+        def fit(self, *args):
+            fitted.append(self)
+            return super().fit(*args)
+
+    monkeypatch.setattr(learning, "ALS", Watched)
+    train = spark.createDataFrame([(i, i % 7, f"R{i % 5}") for i in range(30)], "application_id long, candidate_id long, job_role string")
+    # Of the 35 pairs of a candidate and a role, 5 are no applications.
+    assert learning.recommend_roles(train, train.select("candidate_id"), k=2, rank=2, max_iter=3).count() == 5
+    assert [als.getCheckpointInterval() for als in fitted] == [1]
