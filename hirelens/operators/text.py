@@ -32,17 +32,22 @@ def normalized_title_counts(work_experience: DataFrame) -> DataFrame:
 def description_term_counts(work_experience: DataFrame) -> DataFrame:
     """Occurrences of every term across job descriptions, and how many descriptions hold it.
 
-    Terms are counted per description first, then per term; both steps combine
-    map-side, so common words never pile up in one task.
+    Each description gives all its terms and, beside them, each of them once, so both
+    numbers come from one aggregation by term.  It combines map-side and holds no more
+    than the vocabulary.
     """
     docs = distinct_by_id(work_experience.select("experience_id", "description")).where(
         F.col("description").isNotNull() & (F.col("description") != "")
     )
-    per_doc = (
-        docs.select("experience_id", F.explode(text.terms(F.col("description"))).alias("term"))
-        .groupBy("experience_id", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
+    one, none = F.lit(1), F.lit(0)
+    both = F.array(
+        F.struct(F.col("terms"), one.alias("occurrences"), none.alias("documents")),
+        F.struct(F.array_distinct("terms").alias("terms"), none.alias("occurrences"), one.alias("documents")),
     )
-    return per_doc.groupBy("term").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("documents")
+    return (
+        docs.select(text.terms(F.col("description")).alias("terms"))
+        .select(F.inline(both))
+        .select(F.explode("terms").alias("term"), "occurrences", "documents")
+        .groupBy("term")
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
     )

@@ -205,6 +205,14 @@ def python_terms(text):
     return [m.group(0).lower() for m in re.finditer(r"[^\W_]+", text)]
 
 
+def test_description_terms_are_never_grouped_by_description(spark):
+    rows_in = spark.createDataFrame([(1, "a b a"), (2, "b")], "experience_id long, description string")
+    counts = text_ops.description_term_counts(rows_in)
+    assert {tuple(r) for r in counts.collect()} == {("a", 2, 1), ("b", 2, 2)}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2 and "Aggregate [experience_id#" in plan and "Aggregate [term#" in plan
+
+
 def test_description_term_counts(spark):
     # Descriptions made up for the test: accents, digits, underscores, punctuation and repeats.
     rows = [
