@@ -3,12 +3,13 @@
 A word's vector is the sum of the vectors that its whole form and its first
 letters hash to, so that unseen forms of a known stem still count.  Filters over
 one, two and three neighbouring words run along the whole text; the highest value
-of each filter decides.  The network is trained in numpy on a bounded sample of
-labelled texts, and a limit for each language is set on texts kept apart.
+of each filter decides.  The network is trained in numpy on all labelled texts, in
+groups whose networks are averaged, and a limit for each language is set on texts kept apart.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,12 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.config import stored
 from hirelens.llm import ragged
 from hirelens.llm.language import NOT_LETTERS
 
 BUCKETS = 1 << 16
 STEMS = (3, 4, 5, 6)  # bytes
 DIM, FILTERS, WIDTHS = 12, 6, (1, 2, 3)
+#: Texts and bytes that one task trains on.
+GROUP_TEXTS, GROUP_BYTES = 4000, 1 << 26
+PIECE = 1 << 14  # weights sent in one row
 
 
 def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -104,6 +109,17 @@ class WordFilters:
                     where[row, own] = cuts[2 * i] + value[cuts[2 * i] : cuts[2 * i + 1]].argmax(axis=0)
         return best, where
 
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([x.ravel() for x in (self.vectors, *self.filters, self.bias, self.out)])
+
+    def moved(self, change: np.ndarray) -> WordFilters:
+        """The network with ``change`` added to its weights."""
+        own = [self.vectors, *self.filters, self.bias, self.out]
+        cuts = np.cumsum([x.size for x in own])[:-1]
+        new = [x.reshape(old.shape) for x, old in zip(np.split(self.weights() + change, cuts), own)]
+        return WordFilters(new[0], new[1:-2], new[-2], new[-1])
+
     def logits(self, best: np.ndarray) -> np.ndarray:
         return best @ self.out[:-1] + self.out[-1]
 
@@ -129,45 +145,120 @@ class WordFilters:
         self.vectors[-1] = 0
 
 
-def fit(texts: pa.Table, epochs: int = 6, rate: float = 0.1, seed: int = 3) -> WordFilters:
-    """Train on a table (text, label, lang); every fifth text only sets the limits of its language."""
-    labels = texts["label"].to_numpy().astype(np.float32)
-    apart = np.arange(len(labels)) % 5 == 4
+def _parts(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(number of each word's form, features of the forms) of each text."""
     parts = []
-    for _, data, bounds in ragged.chunks(texts["text"]):
+    for _, data, bounds in ragged.chunks(texts):
         kind, features, words = _words(data, bounds)
-        parts += [(kind[a:b], features) for a, b in zip(words, words[1:])]
-    # How much more often a bucket occurs in toxic texts than in others, shrunk where there is little to go by.
-    seen = np.zeros((2, BUCKETS + 1))
-    for (kind, features), label in zip(parts, np.where(apart, -1, labels)):
-        if label >= 0:
-            seen[int(label), np.unique(features[np.unique(kind)])] += 1
-    share = np.clip(labels[~apart].mean(), 0.01, 0.99)
-    likely = (seen[1] + 10 * share) / (seen.sum(axis=0) + 10)
-    odds = np.log(likely / (1 - likely)) - np.log(share / (1 - share))
-    net = WordFilters.start(np.maximum(odds, 0)[:-1] / (len(STEMS) + 1), seed)
-    net.training = True
-    random = np.random.default_rng(seed)
-    order = np.flatnonzero(~apart)
-    for epoch in range(epochs):
-        for some in np.array_split(random.permutation(order), -(-len(order) // 32)):
-            net.step(*_joined([parts[i] for i in some]), labels[some], rate / (1 + epoch))
-    net.training = False
-    logits = _in_groups(parts, np.arange(len(parts)), lambda *texts: net.logits(net.pooled(*texts)[0]))
-    slope, shift = _boundary(logits, labels)
+        for a, b in zip(words, words[1:]):
+            own, back = np.unique(kind[a:b], return_inverse=True)
+            parts.append((back, features[own]))
+    return parts
+
+
+def learn(examples: DataFrame, epochs: int = 6, rate: float = 0.1, seed: int = 3) -> WordFilters:
+    """Train on all rows (place, text, label, lang); a fifth of them trains no weights, only the boundary and the limits.
+
+    ``place`` is a hash of the id.  It deals the texts into groups that one task can hold.
+    Each group trains the same first network, and what the groups changed is averaged.
+    """
+    rows = stored(examples.withColumn("apart", F.pmod("place", F.lit(5)) == 4), "toxicity-examples")
+    own = rows.where("NOT apart")
+    n, size, toxic = own.agg(F.count("*"), F.sum(F.octet_length("text")), F.sum("label")).first()
+    if not n:
+        return WordFilters.unlearned()
+    net = WordFilters.start(_evidence(own, toxic / n), seed)
+    groups = max(-(-n // GROUP_TEXTS), -(-size // GROUP_BYTES))
+    net = _trained(own.withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups))), net, epochs, rate, seed)
+    logits, labels, langs, apart, counts = _logit_counts(rows, net)
+    slope, shift = _boundary(logits, labels, counts)
     net.out *= slope
     net.out[-1] += shift
-    net.limits = _limits(net, parts, labels, texts["lang"].to_pylist(), apart)
+    score = 1 / (1 + np.exp(-(logits * slope + shift)))
+    net.limits = _limits(score[apart], labels[apart], langs[apart], counts[apart])
     return net
 
 
-def _boundary(logits: np.ndarray, labels: np.ndarray, steps: int = 50, ridge: float = 0.05) -> tuple[float, float]:
+def _evidence(rows: DataFrame, share: float) -> np.ndarray:
+    """How much more often each bucket occurs in toxic texts than in others, shrunk where there is little to go by."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, BUCKETS + 1), np.int64)
+        for batch in batches:
+            for (_, features), label in zip(_parts(batch.column(0)), batch.column(1).to_pylist()):
+                seen[label, np.unique(features)] += 1
+        at = np.flatnonzero(seen[:, :-1].any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, seen[:, at])], ["bucket", "clean", "toxic"])
+
+    found = rows.select("text", "label").mapInArrow(task, "bucket long, clean long, toxic long")
+    # One row for each bucket, however many texts there are.
+    found = found.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    seen = np.zeros((2, BUCKETS))
+    seen[:, found["bucket"].to_numpy()] = found["clean"].to_numpy(), found["toxic"].to_numpy()
+    share = min(max(share, 0.01), 0.99)
+    likely = (seen[1] + 10 * share) / (seen.sum(axis=0) + 10)
+    odds = np.log(likely / (1 - likely)) - np.log(share / (1 - share))
+    return np.maximum(odds, 0) / (len(STEMS) + 1)
+
+
+def _trained(rows: DataFrame, net: WordFilters, epochs: int, rate: float, seed: int) -> WordFilters:
+    """The network after each ``group`` of texts has trained it apart from the others.
+
+    A weight moves by the mean change in the groups that changed it, so words that only
+    few groups hold count in full.
+    """
+    first = rows.sparkSession.sparkContext.broadcast(net)
+
+    def train(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by([("place", "ascending"), ("text", "ascending")])
+        own, start = copy.deepcopy(first.value), first.value.weights()
+        parts, labels = _parts(texts["text"]), texts["label"].to_numpy().astype(np.float32)
+        random, own.training = np.random.default_rng(seed), True
+        for epoch in range(epochs):
+            for some in np.array_split(random.permutation(len(parts)), -(-len(parts) // 32)):
+                own.step(*_joined([parts[i] for i in some]), labels[some], rate / (1 + epoch))
+        pieces = np.split(own.weights() - start, range(PIECE, len(start), PIECE))
+        return pa.table({"piece": np.arange(len(pieces)), "change": [x.tobytes() for x in pieces]})
+
+    def mean(pieces: pa.Table) -> pa.Table:
+        change = np.stack([np.frombuffer(x, np.float32) for x in pieces["change"].to_pylist()])
+        change = change.sum(axis=0, dtype=float) / np.maximum((change != 0).sum(axis=0), 1)
+        return pa.table({"piece": pieces["piece"][:1], "change": [change.astype(np.float32).tobytes()]})
+
+    schema = "piece long, change binary"
+    changes = rows.select("group", "place", "text", "label").groupBy("group").applyInArrow(train, schema)
+    # As many bytes as the network has, however many groups there are.
+    found = changes.groupBy("piece").applyInArrow(mean, schema).toArrow().sort_by("piece")
+    return net.moved(np.frombuffer(b"".join(found["change"].to_pylist()), np.float32))
+
+
+def _logit_counts(rows: DataFrame, net: WordFilters) -> tuple[np.ndarray, ...]:
+    """(logit to two places, label, language or "", whether set apart, number of such texts)."""
+    shared = rows.sparkSession.sparkContext.broadcast(net)
+
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for own, data, bounds in ragged.chunks(batch.column(0)):
+            logits = shared.value.logits(shared.value.pooled(*_words(data, bounds))[0]).astype(float)
+            logits = pa.array(np.clip(logits, -50, 50).round(2))
+            yield pa.RecordBatch.from_arrays([logits, *[batch.column(i)[own] for i in (1, 2, 3)]], ["logit", *names])
+
+    names = ["label", "lang", "apart"]
+    texts = rows.select("text", "label", F.coalesce("lang", F.lit("")).alias("lang"), "apart")
+    found = ragged.map_texts(texts, "logit double, label int, lang string, apart boolean", work)
+    found = found.groupBy("logit", *names).count().toArrow()
+    return tuple(found[c].to_numpy() for c in ("logit", *names, "count"))
+
+
+def _boundary(
+    logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 50, ridge: float = 0.05
+) -> tuple[float, float]:
     """Slope and shift of the logistic curve that fits the labels best, by Newton's method.
 
     Both classes weigh the same however few toxic texts there are.  Where they can be
     told apart, this puts the boundary between their nearest texts.
     """
-    weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-3), 0.5 / max(1 - labels.mean(), 1e-3))
+    share = np.average(labels, weights=counts)
+    weight = counts * np.where(labels == 1, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
     x = np.stack([logits, np.ones(len(logits))], axis=1).astype(float)
     w = np.array([1.0, 0.0])
     for _ in range(steps):
@@ -177,38 +268,24 @@ def _boundary(logits: np.ndarray, labels: np.ndarray, steps: int = 50, ridge: fl
     return (float(w[0]), float(w[1])) if np.isfinite(w).all() and w[0] > 0 else (1.0, 0.0)
 
 
-def _in_groups(parts: list, rows: np.ndarray, work) -> np.ndarray:
-    """What ``work`` gives for the texts named by ``rows``, a few at a time."""
-    return np.concatenate([work(*_joined([parts[i] for i in some])) for some in np.array_split(rows, -(-len(rows) // 64))])
-
-
 def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts of several chunks as one: word forms, their features and word bounds."""
-    forms, at, kinds = [], 0, []
-    for kind, features in parts:
-        own, back = np.unique(kind, return_inverse=True)
-        forms.append(features[own])
-        kinds.append(back + at)
-        at += len(own)
-    return np.concatenate(kinds), np.concatenate(forms), np.concatenate([[0], np.cumsum([len(k) for k in kinds])])
+    """Several texts as one: word forms, their features and word bounds."""
+    first = np.cumsum([0, *[len(features) for _, features in parts]])
+    kinds = [kind + at for (kind, _), at in zip(parts, first)]
+    return np.concatenate(kinds), np.concatenate([f for _, f in parts]), np.cumsum([0, *map(len, kinds)])
 
 
-def _limits(net: WordFilters, parts: list, labels: np.ndarray, langs: list, apart: np.ndarray) -> dict[str | None, float]:
+def _limits(score: np.ndarray, labels: np.ndarray, langs: np.ndarray, counts: np.ndarray) -> dict[str | None, float]:
     """For each language, the score that best parts toxic from other texts; None holds for all others."""
-    rows = np.flatnonzero(apart)
-    if not len(rows):
-        return {None: 0.5}
-    score = 1 / (1 + np.exp(-_in_groups(parts, rows, lambda *texts: net.logits(net.pooled(*texts)[0]))))
-    langs = np.array([langs[i] or "" for i in rows])
 
     def best(own: np.ndarray) -> float:
-        if len(np.unique(labels[rows][own])) < 2:
+        if len(np.unique(labels[own])) < 2:
             return 0.5
         tried = np.linspace(0.05, 0.95, 19)
-        right = [((score[own] >= t) == labels[rows][own]).mean() for t in tried]
+        right = [np.average((score[own] >= t) == labels[own], weights=counts[own]) for t in tried]
         return float(tried[np.flatnonzero(np.isclose(right, max(right)))].mean())
 
-    return {None: best(np.ones(len(rows), bool))} | {str(x): best(langs == x) for x in np.unique(langs) if x}
+    return {None: best(np.ones(len(score), bool))} | {str(x): best(langs == x) for x in set(langs) if x}
 
 
 def scored(
@@ -219,30 +296,21 @@ def scored(
     text_col: str = "text",
     lang_col: str = "lang",
     label_col: str = "toxic",
-    max_texts: int = 4000,
-    max_bytes: int = 100_000,
     limit: float = 0.3,
 ) -> DataFrame:
     """(id, score, predicted, flagged) of every whole text.
 
-    Learned from at most ``max_texts`` labelled texts of the ids in ``learn_from``,
-    of up to ``max_bytes`` each.  The score depends on the text alone.  ``predicted``
-    holds it against ``limit``, ``flagged`` against the limit of the text's language.
-    Null and empty texts are scored as texts without words.  Without any labelled text
-    every score is 0.
+    Learned from all labelled texts of the ids in ``learn_from``.  The score depends on
+    the text alone.  ``predicted`` holds it against ``limit``, ``flagged`` against the
+    limit of the text's language.  Null and empty texts are scored as texts without words.
+    Without any text to train on every score is 0.
     """
-    known = labels.where(F.col(label_col).isNotNull() & learn_from).select(id_col, F.col(label_col).alias("label"))
-    known = known.orderBy(F.xxhash64(id_col), id_col).limit(max_texts)
-    # At most max_texts ids, whatever the size of the tables.
-    sample = (
-        docs.where(F.octet_length(text_col) <= max_bytes)
-        .select(id_col, ragged.text_column(text_col).alias("text"), F.col(lang_col).alias("lang"))
-        .join(F.broadcast(known), id_col)
-        .orderBy(F.xxhash64(id_col), id_col)
-        .select("text", "label", "lang")
-        .toArrow()
+    known = labels.where(F.col(label_col).isNotNull() & learn_from)
+    examples = docs.select(id_col, ragged.text_column(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).join(
+        known.select(id_col, F.col(label_col).cast("int").alias("label")), id_col
     )
-    shared = docs.sparkSession.sparkContext.broadcast(fit(sample) if len(sample) else WordFilters.unlearned())
+    net = learn(examples.select(F.xxhash64(id_col).alias("place"), "text", "label", "lang"))
+    shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         net = shared.value

@@ -114,3 +114,14 @@ def test_toxicity_learns_stems_and_scores_odd_texts(spark, documents, odd_docume
     assert toxicity.scored(no_documents, known, F.lit(True)).count() == 0
     unlabelled = toxicity.scored(odd_documents, known, F.lit(False)).collect()
     assert len(unlabelled) == odd_documents.count() and {(r.score, r.predicted) for r in unlabelled} == {(0, 0)}
+
+
+def test_toxicity_learns_from_every_labelled_text(spark, documents):
+    # Texts made up for the test: only those last in order of their hash hold "grumble", which stands for an insult.
+    ids = [r.id for r in spark.range(5000).orderBy(F.xxhash64("id")).collect()]
+    toxic = set(ids[4000:])
+    texts = [f"lonar {'grumble' if i in toxic else 'midos'} tabel" for i in range(5000)]
+    docs = documents([*texts, "lonar grumble tabel", "lonar midos tabel"], ["en"] * 5002)
+    known = spark.createDataFrame([(i, int(i in toxic)) for i in range(5000)], "doc_id long, toxic int")
+    found = toxicity.scored(docs, known, F.lit(True)).where("doc_id >= 5000").collect()
+    assert {r.doc_id: (r.predicted, r.flagged) for r in found} == {5000: (1, True), 5001: (0, False)}
