@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelens import schemas
-from hirelens.streaming.applications import read_application_stream, read_change_log, start_change_log
+from hirelens.streaming.applications import read_application_stream, read_logged_rows, start_change_log
 
 FINAL_STATUSES = ("Accepted", "Rejected", "Withdrawn")
 
@@ -25,11 +25,12 @@ def overdue_stream(
     max_files_per_trigger: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep each application's day and first decision, and the clock, up to date.
+    """Log the day of each application and each decision, and keep the clock.
 
     Rows may come late, repeated and in any order, also a change before its
-    application: a minimum and a maximum are all that is kept, in the checkpoint.
-    :func:`read_overdue` lists the alerts at any time, also while the stream runs.
+    application.  So they are logged as they come, without looking anything up, and
+    :func:`read_overdue` brings them together, at any time, also while the stream runs.
+    Only the clock is kept in the checkpoint.
     """
     changes = (
         spark.readStream.schema(schemas.STATUS_CHANGES)
@@ -38,24 +39,15 @@ def overdue_stream(
         .parquet(changes_dir)
     )
     applied = read_application_stream(spark, applications_dir, max_files_per_trigger).select(
-        "application_id",
-        F.struct("application_date", "job_role").alias("applied"),
-        F.lit(None).cast("date").alias("decided_on"),
-        F.lit(None).cast("date").alias("day"),
+        "application_id", F.struct("application_date", "job_role").alias("applied")
     )
-    decision = F.when(F.col("status").isin(*FINAL_STATUSES), F.col("changed_at"))
-    nobody, no_day = F.lit(None).cast("long"), F.lit(None).cast("date")
-    # Each change tells about its application and, under no id, about the clock.
-    both = F.array(
-        F.struct(F.col("application_id"), decision.alias("decided_on"), no_day.alias("day")),
-        F.struct(nobody.alias("application_id"), no_day.alias("decided_on"), F.col("changed_at").alias("day")),
+    decided = changes.where(F.col("status").isin(*FINAL_STATUSES)).select(
+        "application_id", F.col("changed_at").alias("decided_on")
     )
-    told = changes.select(F.inline(both)).where("decided_on IS NOT NULL OR day IS NOT NULL")
     known = (
-        applied.where("applied.application_date IS NOT NULL")
-        .unionByName(told, allowMissingColumns=True)
-        .groupBy("application_id")
-        .agg(F.max("applied").alias("applied"), F.min("decided_on").alias("decided_on"), F.max("day").alias("day"))
+        applied.where("application_id IS NOT NULL AND applied.application_date IS NOT NULL")
+        .unionByName(decided.where("application_id IS NOT NULL AND decided_on IS NOT NULL"), allowMissingColumns=True)
+        .unionByName(changes.groupBy().agg(F.max("changed_at").alias("day")), allowMissingColumns=True)
     )
     return start_change_log(known, output_dir, checkpoint, available_now=available_now)
 
@@ -66,10 +58,15 @@ def read_overdue(spark: SparkSession, output_dir: str, max_days: int = 30) -> Da
     Each is listed once.  A decision in time that arrives late takes it off the list, and
     a later decision is added to it.
     """
-    latest = read_change_log(spark, output_dir, ["application_id"])
-    clock = latest.where("application_id IS NULL").agg(F.max("day")).first()[0]
+    logged = read_logged_rows(spark, output_dir)
+    clock = logged.agg(F.max("day")).first()[0]
+    known = (
+        logged.where(F.col("application_id").isNotNull())
+        .groupBy("application_id")
+        .agg(F.max("applied").alias("applied"), F.min("decided_on").alias("decided_on"))
+    )
     due = F.date_add("applied.application_date", max_days)
     late = (due < F.lit(clock).cast("date")) & (F.col("decided_on").isNull() | (F.col("decided_on") > due))
-    return latest.where(F.col("application_id").isNotNull() & late).select(
+    return known.where(late).select(
         "application_id", "applied.job_role", due.alias("due_on"), "decided_on"
     )

@@ -50,3 +50,16 @@ def test_state_is_kept_on_disk(spark, tmp_path):
     deliver(spark, str(tmp_path), [(1, 1, "R1", D(2024, 1, 1), None)], [(1, 1, "Accepted", D(2024, 3, 1))])
     assert list(tmp_path.glob("checkpoint/state/0/*/*.changelog")) or list(tmp_path.glob("checkpoint/state/0/*/*.zip"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_no_state_for_each_application(spark, tmp_path):
+    for name, data, schema in (
+        ("applications", [(i, 1, "R", D(2024, 1, 1), None) for i in range(50)], schemas.APPLICATIONS),
+        ("changes", [(i, i, "Accepted", D(2024, 3, 1)) for i in range(50)], schemas.STATUS_CHANGES),
+    ):
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    folders = [f"{tmp_path}/{name}" for name in ("applications", "changes", "out", "checkpoint")]
+    stream = overdue.overdue_stream(spark, *folders)
+    stream.awaitTermination()
+    assert [s["numRowsTotal"] for s in stream.lastProgress["stateOperators"]] == [1]
+    assert overdue.read_overdue(spark, folders[2]).count() == 50
