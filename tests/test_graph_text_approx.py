@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.functions.text import normalize_key
-from hirelens.operators import approx, curated, graph, network
+from hirelens.operators import approx, curated, graph, network, quality
 from hirelens.operators import text as text_ops
 
 
@@ -283,3 +283,16 @@ def test_approx_tenure_quantiles(spark, small):
             target = q * n
             assert lo - tol <= target <= hi + tol
         assert p50 <= p90
+
+
+def test_orphans_are_found_without_sorting(spark):
+    parents = spark.createDataFrame([(1,), (2,)], "candidate_id long")
+    children = spark.createDataFrame([(10, 1), (11, 3), (11, 3), (12, None)], "application_id long, candidate_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = quality.foreign_key_orphans({"candidates": parents, "applications": children})
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("applications", 11, 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
