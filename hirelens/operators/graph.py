@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.config import checkpoint_dir
+from hirelens.config import checkpoint_dir, stored
 
 
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -97,56 +97,43 @@ def pagerank(
     """PageRank over weighted directed edges (src, dst, weight).
 
     A node without outgoing edges spreads its rank evenly over all nodes, so
-    the ranks always sum to 1.  Each round is checkpointed, so plans stay one
-    round deep; the dangling mass travels as a scalar computed together with
-    the round's change.  Iterates until the L1 change of
-    a round is below ``tol``.  Returns (node, rank).
+    the ranks always sum to 1.  Each round is written once and read back, so plans
+    stay one round deep.  The ranks never pass through the driver: only the dangling
+    mass does, as a scalar computed together with the round's change.  Iterates until
+    the L1 change of a round is below ``tol``.  Returns (node, rank).
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .unionByName(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .checkpoint()
+    edges = stored(edges, "rank-edges")
+    nodes = stored(
+        edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct(),
+        "rank-nodes",
     )
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0).cast("double"))
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    links = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-        .checkpoint()
-    )
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, "node", "left").select(
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w")).hint("shuffle_hash")
+    shares = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
+    links = stored(shares, "rank-links")
+    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).hint("shuffle_hash")
+    first = nodes.join(has_out, "node", "left").select(
         "node",
         F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"),
         F.lit(1.0 / n).alias("rank"),
-    ).checkpoint()
+    )
+    ranks = stored(first, "rank-start")
     base = (1.0 - damping) / n
     dangling_mass = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
     dangling = ranks.agg(dangling_mass).first()[0]
     for _ in range(max_rounds):
         contrib = (
-            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            links.join(ranks.select(F.col("node").alias("src"), "rank").hint("shuffle_hash"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
         )
-        nxt = (
-            ranks.join(contrib, ranks.node == contrib.dst, "left")
-            .select(
-                "node",
-                "has_out",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n))
-                ).alias("rank"),
-                F.col("rank").alias("old"),
-            )
-            .checkpoint()
+        new = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n))
+        stepped = ranks.join(contrib.hint("shuffle_hash"), ranks.node == contrib.dst, "left").select(
+            "node", "has_out", new.alias("rank"), F.col("rank").alias("old")
         )
+        nxt = stored(stepped, "ranks")
         # One pass gives both the change of this round and the next dangling mass.
         delta, dangling = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), dangling_mass).first()
         ranks = nxt.drop("old")

@@ -285,6 +285,21 @@ def test_approx_tenure_quantiles(spark, small):
         assert p50 <= p90
 
 
+def test_pagerank_rounds_keep_ranks_off_the_driver(spark, monkeypatch):
+    plans, write = [], graph.stored
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(graph, "stored", stored)
+    moves = [("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("a", "d", 3.0)]
+    edges = spark.createDataFrame(moves, "src string, dst string, weight double")
+    ranks = {r[0]: r[1] for r in graph.pagerank(edges).collect()}
+    assert sum(ranks.values()) == pytest.approx(1)
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_orphans_are_found_without_sorting(spark):
     parents = spark.createDataFrame([(1,), (2,)], "candidate_id long")
     children = spark.createDataFrame([(10, 1), (11, 3), (11, 3), (12, None)], "application_id long, candidate_id long")
