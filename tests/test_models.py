@@ -65,3 +65,23 @@ def test_role_factors_leave_no_shuffle_files_of_earlier_rounds(spark, monkeypatc
     # Of the 35 pairs of a candidate and a role, 5 are no applications.
     assert learning.recommend_roles(train, train.select("candidate_id"), k=2, rank=2, max_iter=3).count() == 5
     assert [als.getCheckpointInterval() for als in fitted] == [1]
+
+
+def test_training_is_dealt_out_by_number_of_examples(spark, monkeypatch):
+    tasks, fit = [], learning.LogisticRegression.fit
+
+    def counted(self, examples):
+        tasks.append(examples.rdd.getNumPartitions())
+        return fit(self, examples)
+
+    monkeypatch.setattr(learning, "TASK_EXAMPLES", 10)
+    monkeypatch.setattr(learning.LogisticRegression, "fit", counted)
+    applied = [(i, i % 7, f"R{i % 3}", "Accepted" if i % 2 else "Rejected") for i in range(500)]
+    applications = spark.createDataFrame(applied, "application_id long, candidate_id long, job_role string, status string")
+    profiles = spark.createDataFrame(
+        [(i, float(i), i, i % 2, 1.0) for i in range(7)],
+        "candidate_id long, total_years_experience double, job_changes long, is_currently_employed int, average_time_per_role double",
+    )
+    education = spark.createDataFrame([(1, 1, "BSc")], "education_id long, candidate_id long, degree string")
+    assert learning.acceptance_model(applications, profiles, education).count() == 100
+    assert tasks == [40]
