@@ -32,11 +32,9 @@ def application_stage_periods(status_changes: DataFrame, as_of: dt.date | str |
     as_of = resolve_as_of(as_of)
     history = Window.partitionBy("application_id").orderBy("changed_at", "change_id")
     before = F.lag("status").over(history)
-    starts = (
-        dated_changes(distinct_by_id(status_changes, "change_id"))
-        .withColumn("_opens", before.isNull() | (before != F.col("status")))
-        .where("_opens")
-    )
+    # Copies meet where their application's history is put in order, so rows are shuffled once.
+    changes = distinct_by_id(dated_changes(status_changes).repartition("application_id"), "change_id")
+    starts = changes.withColumn("_opens", before.isNull() | (before != F.col("status"))).where("_opens")
     return starts.select(
         "application_id",
         F.row_number().over(history).alias("period_no"),

@@ -8,7 +8,7 @@ import pytest
 from conftest import AS_OF, assert_same_rows, duck, rows, sf_dir
 
 from hirelens import schemas
-from hirelens.operators import curated_sql, hiring_sql
+from hirelens.operators import curated_sql, hiring, hiring_sql
 from hirelens.plans import upkeep
 from hirelens.sources.tables import read_table
 from hirelens.streaming import statuses
@@ -77,3 +77,12 @@ def test_current_status_survives_a_restart(spark, tiny, tmp_path):
     assert_same_rows(rows(statuses.read_current_status(spark, str(tmp_path / "out"))), want)
     compact_change_log(spark, str(tmp_path / "out"), ["application_id"])
     assert_same_rows(rows(statuses.read_current_status(spark, str(tmp_path / "out"))), want)
+
+
+def test_status_history_is_shuffled_once(spark):
+    first, last = (1, 5, "Pending", dt.date(2024, 1, 1)), (2, 5, "Accepted", dt.date(2024, 1, 9))
+    changes = [first, first, last]
+    periods = hiring.application_stage_periods(spark.createDataFrame(changes, schemas.STATUS_CHANGES), "2024-02-01")
+    assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = sorted((r.period_no, r.status, r.days_in_status) for r in periods.collect())
+    assert found == [(1, "Pending", 8), (2, "Accepted", 23)]
