@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import cleaning
 from hirelens.functions.text import normalized_text
-from hirelens.operators.curated import distinct_by_id
-from hirelens.operators.graph import look_up
+from hirelens.operators.curated import gathered_by_id
 from hirelens.operators.hiring import DECIDED, dated_changes
 
 #: Each clean name among the facts, and the column that keeps its spelling as stored.
@@ -21,12 +20,15 @@ FACT_COLUMNS = (
 )
 
 
-def existing(rows: DataFrame, parents: DataFrame, *columns: str) -> DataFrame:
-    """(application_id, parent): for rows whose parent exists, its key and ``columns``; one parent may have most rows."""
-    key = parents.columns[0]
-    labels = parents.select(F.col(key).alias("node"), F.struct(key, *columns).alias("label"))
-    asked = rows.where(F.col(key).isNotNull()).select("application_id", key)
-    return look_up(asked, key, "application_id", labels, "parent").select("application_id", "parent.*")
+def lost_applicants(applications: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(application_id, lost): applications whose candidate doesn't exist any more.
+
+    Only ids are looked up, and only these few come back, so whole applications stay where they are.
+    """
+    asked = applications.where(F.col("candidate_id").isNotNull()).select("application_id", "candidate_id")
+    known = candidates.select("candidate_id").hint("shuffle_hash")
+    lost = asked.join(known, "candidate_id", "left_anti").select("application_id").distinct()
+    return lost.withColumn("lost", F.lit(True))
 
 
 def milestones(status_changes: DataFrame) -> DataFrame:
@@ -34,6 +36,7 @@ def milestones(status_changes: DataFrame) -> DataFrame:
     first: Column = lambda *statuses: F.min(F.when(F.col("status").isin(*statuses), F.col("changed_at")))
     return (
         dated_changes(status_changes)
+        .where(F.col("status").isin("Interview", *DECIDED))
         .groupBy("application_id")
         .agg(first("Interview").alias("interviewed_on"), first(*DECIDED).alias("decided_on"))
     )
@@ -51,13 +54,13 @@ def application_facts(
     """One row per application: FACT_COLUMNS and the spellings of its names as stored.
 
     Candidates and requisitions that don't exist any more are NULL.  All tables meet on
-    the application's id, so a popular requisition or busy candidate makes no large task.
+    the application's id, and whole applications are shuffled once.
     """
-    own = distinct_by_id(applications.select("application_id", "candidate_id", "job_role", "status", "application_date"))
-    facts = own.drop("candidate_id")
+    facts = applications.select("application_id", "candidate_id", "job_role", "status", "application_date")
+    facts = gathered_by_id(facts)
     for part in (
-        existing(own, candidates.select("candidate_id")),
-        existing(links, requisitions.select("requisition_id", "company_name"), "company_name"),
+        lost_applicants(applications, candidates),
+        links.join(requisitions.select("requisition_id", "company_name"), "requisition_id"),
         milestones(status_changes),
         channels.select("application_id", F.col("channel").alias("channel_name")),
         hires.select("application_id", "started_on", "left_on"),
@@ -68,6 +71,7 @@ def application_facts(
         facts.withColumns(clean)
         .withColumns({n: F.when(F.col(n) != "", F.col(n)).otherwise(UNKNOWN) for n in NAMES})
         .withColumns({"status": cleaning.fill_blank("status"), "applied_on": F.col("application_date")})
+        .withColumn("candidate_id", F.when(F.col("lost").isNull(), F.col("candidate_id")))
         .select(*FACT_COLUMNS, *NAMES.values())
     )
 

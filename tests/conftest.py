@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -90,3 +91,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     missing = list((ce - ca).elements())[:5]
     extra = list((ca - ce).elements())[:5]
     assert not missing and not extra, f"missing={missing} extra={extra} ({len(a)} vs {len(e)} rows)"
+
+
+def shuffle_keys(df) -> list[str]:
+    """The columns by which each shuffle in the plan of ``df`` deals out its rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]

@@ -7,8 +7,9 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import AS_OF, assert_same_rows, rows, sf_dir
+from conftest import AS_OF, assert_same_rows, rows, sf_dir, shuffle_keys
 
+from hirelens.operators import mart
 from hirelens.plans import upkeep
 from hirelens.sources.tables import read_table
 
@@ -70,3 +71,9 @@ def test_a_failed_write_stops_the_jobs(spark, tmp_path, monkeypatch):
     with pytest.raises(OSError):
         upkeep.hiring_performance_refresh(spark, sf_dir("sf0.001"), AS_OF, str(tmp_path / "reports"))
     assert not (tmp_path / "reports").exists()
+
+
+def test_whole_applications_are_shuffled_once(spark):
+    names = ("candidates", "applications", "requisitions", "application_requisitions", "status_changes")
+    tables = [read_table(spark, sf_dir("sf0.001"), name) for name in (*names, "application_channels", "hires")]
+    assert not [keys for keys in shuffle_keys(mart.application_facts(*tables)) if "job_role" in keys]
