@@ -63,7 +63,7 @@ def append_new_applications(
     base = target.rstrip("/")
     runs = committed_runs(spark, base)
     run = (max(runs) + 1) if runs else 1
-    new = curated.applications_final(raw_applications, as_of)
+    new = curated.applications_final(curated.gathered_by_id(raw_applications), as_of, distinct=False)
     existing = read_appended(spark, base)
     if existing is not None:
         new = new.join(existing.select("application_id"), "application_id", "left_anti")

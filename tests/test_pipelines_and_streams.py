@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import AS_OF, assert_same_rows, rows, sf_dir
+from conftest import AS_OF, assert_same_rows, rows, sf_dir, shuffle_keys
 from pyspark.sql import functions as F
 
 from hirelens import schemas
@@ -86,6 +86,16 @@ def test_incremental_append_survives_a_stopped_run(spark, tiny, tmp_path):
     assert_same_rows(rows(got), rows(curated.applications_final(raw, AS_OF)))
 
 
+def test_appended_rows_are_shuffled_by_their_id_alone(spark, tmp_path, monkeypatch):
+    written, write = [], incremental.write_table
+    monkeypatch.setattr(incremental, "write_table", lambda df, path: written.append(df) or write(df, path))
+    data = [(i, 1, "Clerk", AS_OF, None) for i in (1, 2, 2, 3)]
+    for n in (3, 4):
+        incremental.append_new_applications(spark, spark.createDataFrame(data[:n], schemas.APPLICATIONS), str(tmp_path), AS_OF)
+    assert not [keys for df in written for keys in shuffle_keys(df) if "job_role" in keys]
+    assert sorted(r.application_id for r in incremental.read_appended(spark, str(tmp_path)).collect()) == [1, 2, 3]
+
+
 def test_upsert_equals_a_full_rebuild(spark, tiny, tmp_path):
     cands, work = (read_table(spark, tiny, name) for name in ("candidates", "work_experience"))
     target = str(tmp_path / "upsert")
