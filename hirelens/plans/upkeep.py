@@ -29,13 +29,13 @@ def merge_duplicate_candidates(spark: SparkSession, data_dir: str, target: str |
     """
     base = (target or work_area(spark, "merged")).rstrip("/")
     candidates = read_table(spark, data_dir, "candidates")
-    survivors = stored(records.surviving_ids(candidates), "surviving-candidates")
-    people = stored(records.merged_candidates(candidates, survivors), "merged-candidates")
+    replaced = stored(records.replaced_ids(candidates), "replaced-candidates")
+    people = stored(records.merged_candidates(candidates), "merged-candidates")
     write_table(people.select(candidates.columns), f"{base}/candidates.parquet")
     for name in records.CHILD_COUNTS:
-        moved = records.with_survivors(read_table(spark, data_dir, name), survivors)
+        moved = records.with_survivors(read_table(spark, data_dir, name), replaced)
         write_table(moved, f"{base}/{name}.parquet")
-    return records.with_child_counts(people, {n: read_table(spark, base, n) for n in records.CHILD_COUNTS})
+    return records.with_row_counts(people, {n: read_table(spark, base, n) for n in records.CHILD_COUNTS})
 
 
 def purge_inactive_candidates(

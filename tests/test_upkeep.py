@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import AS_OF, assert_same_rows, duck, rows, sf_dir
+from conftest import AS_OF, assert_same_rows, duck, rows, sf_dir, shuffle_keys
 
 from hirelens import schemas
-from hirelens.operators import curated_sql, hiring, hiring_sql
+from hirelens.operators import curated_sql, hiring, hiring_sql, records
 from hirelens.plans import upkeep
 from hirelens.sources.tables import read_table
 from hirelens.streaming import statuses
@@ -49,6 +49,17 @@ def test_merged_records_by_hand(spark, tmp_path):
     assert {r.candidate_id: tuple(r)[1:9] for r in again} == {i: v[:8] for i, v in found.items()}
 
 
+def test_moved_rows_are_shuffled_by_their_id_alone(spark):
+    day = dt.date(2020, 1, 1)
+    owners = {1: 2, 2: 1, 3: None, 4: 99, 5: 2}
+    data = [(i, person, "Clerk", "Acme", day, None, "Files") for i, person in owners.items() for _ in range(2)]
+    replaced = spark.createDataFrame([(2, 1)], "candidate_id long, survivor long")
+    moved = records.with_survivors(spark.createDataFrame(data, schemas.WORK_EXPERIENCE), replaced)
+    assert not [keys for keys in shuffle_keys(moved) if "description" in keys]
+    found = {r.experience_id: r.candidate_id for r in moved.collect()}
+    assert found == owners | {1: 1, 5: 1} and moved.count() == len(owners)
+
+
 def test_purge_leaves_no_row_of_a_removed_candidate(spark, tiny, tmp_path):
     out = str(tmp_path / "kept")
     gone = {r.candidate_id for r in upkeep.purge_inactive_candidates(spark, tiny, AS_OF, target=out).collect()}
