@@ -10,7 +10,7 @@ from conftest import AS_OF, assert_same_rows, rows, sf_dir, shuffle_keys
 from pyspark.sql import functions as F
 
 from hirelens import schemas
-from hirelens.operators import applications, curated, reports
+from hirelens.operators import applications, curated, quality, reports
 from hirelens.plans import curation, incremental, jobs
 from hirelens.sources import sinks
 from hirelens.sources.tables import SchemaMismatch, read_raw_tables, read_table
@@ -225,6 +225,16 @@ def test_quarantine_splits_every_table_without_loss(spark, tiny, tmp_path):
         assert_same_rows(rows(clean.select(raw.columns).unionByName(bad.select(raw.columns)).distinct()), rows(raw.distinct()))
 
 
+def test_no_task_groups_the_rows_of_a_whole_file(spark):
+    """Rows are dealt out by id before any task looks for equal ids."""
+    data = [(1, 1, "Clerk", AS_OF, None), (1, 1, "Clerk", AS_OF, ""), (2, 1, "Cook", AS_OF, None), (2, 1, "Cook", AS_OF, None)]
+    table = {"applications": spark.createDataFrame(data, schemas.APPLICATIONS)}
+    found = quality.primary_key_violations(table)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+    assert_same_rows(rows(found), [("applications", 1, 2, False), ("applications", 2, 2, True)])
+
+
 def test_deduplicated_tables_hold_each_row_once(spark, tiny, tmp_path):
     jobs.dedupe_raw_rows(spark, tiny, target=str(tmp_path / "once"))
     for name, raw in read_raw_tables(spark, tiny).items():
