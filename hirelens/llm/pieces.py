@@ -91,15 +91,17 @@ class PieceModel:
         self.finder.make_automaton()
         #: Where no piece has a blank after another character, texts can be encoded word by word.
         self.by_word = not any(re.search(f"[^{BLANK}]{BLANK}", name) for name in self.ids)
-        self.bytes = [
-            b"" if model.is_control(i) else name.replace(BLANK, " ").encode() for i, name in enumerate(names)
-        ]
-        self.bytes[model.unk_id()] = model.decode([model.unk_id()]).encode()
-        #: Pieces whose blank is the one that encoding puts before a text, if they come first.
-        self.opening = {i for name, i in self.ids.items() if name.startswith(BLANK)}
+        within = [b"" if model.is_control(i) else name.replace(BLANK, " ").encode() for i, name in enumerate(names)]
+        within[model.unk_id()] = model.decode([model.unk_id()]).encode()
         for b, i in enumerate(self.byte_ids):
-            self.bytes[i] = bytes([b])
-        self.controls = {i for i in range(size) if model.is_control(i)}
+            within[i] = bytes([b])
+        # A piece that comes first in a text loses the blank that encoding puts there.
+        first = list(within)
+        for name, i in self.ids.items():
+            first[i] = within[i][1:] if name.startswith(BLANK) else within[i]
+        #: The bytes of each piece, then those of each piece where it comes first.
+        self.bytes = pa.array(within + first, pa.large_binary())
+        self.control = np.array([model.is_control(i) for i in range(size)])
         self.edges = Remembered(self._edges, PAIRS_KEPT)
         self.fits = Remembered(self._fits, PAIRS_KEPT)
         self.shorter = Remembered(self._shorter, PAIRS_KEPT)
@@ -211,13 +213,25 @@ class PieceModel:
         return ids[ragged.spread(first[kind], counts[kind])], word_at[np.searchsorted(starts, bounds)]
 
     def decode(self, ids: list[int]) -> str:
-        """The text that the ids stand for, without the blank that encoding puts first.
+        """The text that the ids stand for, as :meth:`decode_rows` gives it."""
+        return self.decode_rows(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
-        Bytes that form no character become U+FFFD one by one.
+    def decode_rows(self, ids: pa.ListArray) -> pa.Array:
+        """The text that each row's ids stand for, without the blank that encoding puts first.
+
+        Bytes that form no character become U+FFFD one by one.  Null ids give an empty text.
         """
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "mark each byte")
-        first = next((i for i in ids if i not in self.controls), None)
-        return text[1:] if first in self.opening else text
+        flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        shown = np.append(np.flatnonzero(~self.control[flat]), len(flat))
+        first = shown[np.searchsorted(shown, bounds[:-1])]
+        flat[first[first < bounds[1:]]] += len(self.control)
+        pieces = pa.LargeListArray.from_arrays(pa.array(bounds), self.bytes.take(pa.array(flat)))
+        texts = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # not all bytes form characters
+            return pa.array([x.decode("utf-8", "mark each byte") for x in texts.to_pylist()], pa.string())
 
 
 def opened_by_blank(texts: pa.Array) -> pa.Array:
@@ -278,8 +292,7 @@ def decoded(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", out_co
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         model = opened(name)
         for part in _slices(batch):
-            texts = [model.decode(x.values.to_pylist() if x.is_valid else []) for x in part.column(ids_col)]
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], columns)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], model.decode_rows(part.column(ids_col))], columns)
 
     return ragged.map_texts(out, out.schema, work)
 

@@ -54,6 +54,14 @@ def test_decoding_any_ids(model_file, library):
         assert model.decode(ids) == library.decode(ids)
 
 
+def test_decoding_many_rows_at_once(model_file, library):
+    model = pieces.PieceModel(model_file)
+    ids = [[9000], [1, 400, 2], None, [200, 201, 72], [], [28705, 300], [3 + 0xE6], [3 + 0x97, 3 + 0xA5], [1], [28705, 28705]]
+    for start in range(len(ids)):
+        found = model.decode_rows(pa.array(ids, pa.list_(pa.int32())).slice(start)).to_pylist()
+        assert found == [library.decode(x or []) for x in ids[start:]]
+
+
 def test_digests_of_real_documents(spark, model_file, library):
     docs = spark.read.parquet(sf_dir("sf0.001") + "/documents.parquet")
     texts = {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
