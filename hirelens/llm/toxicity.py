@@ -306,9 +306,10 @@ def scored(
     Without any text to train on every score is 0.
     """
     known = labels.where(F.col(label_col).isNotNull() & learn_from)
-    examples = docs.select(id_col, ragged.text_column(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).join(
-        known.select(id_col, F.col(label_col).cast("int").alias("label")), id_col
-    )
+    texts = docs.select(id_col, ragged.text_column(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    # Each task holds its share of the labels and lets the texts pass unsorted, however many labels there are.
+    own = known.select(id_col, F.col(label_col).cast("int").alias("label")).hint("shuffle_hash")
+    examples = texts.join(own, id_col)
     net = learn(examples.select(F.xxhash64(id_col).alias("place"), "text", "label", "lang"))
     shared = docs.sparkSession.sparkContext.broadcast(net)
 

@@ -125,3 +125,13 @@ def test_toxicity_learns_from_every_labelled_text(spark, documents):
     known = spark.createDataFrame([(i, int(i in toxic)) for i in range(5000)], "doc_id long, toxic int")
     found = toxicity.scored(docs, known, F.lit(True)).where("doc_id >= 5000").collect()
     assert {r.doc_id: (r.predicted, r.flagged) for r in found} == {5000: (1, True), 5001: (0, False)}
+
+
+def test_texts_are_not_sorted_to_find_their_labels(documents, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "learn", lambda rows: seen.append(rows) or toxicity.WordFilters.unlearned())
+    docs = documents([f"text {i}" for i in range(40)])
+    toxicity.scored(docs, docs.selectExpr("doc_id", "1 AS toxic"), F.col("doc_id") < 7)
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort [" not in plan
+    assert seen[0].count() == 7
