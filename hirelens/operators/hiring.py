@@ -46,11 +46,13 @@ def application_stage_periods(status_changes: DataFrame, as_of: dt.date | str |
 
 def stage_conversion_rates(periods: DataFrame, applications: DataFrame) -> DataFrame:
     """Per role and status: which status follows, in what share of cases and after how many days."""
-    roles = distinct_by_id(applications.select("application_id", "job_role"))
+    roles = distinct_by_id(applications.select("application_id", "job_role"), joined=True)
     following = F.lead("status").over(Window.partitionBy("application_id").orderBy("period_no"))
-    moves = periods.withColumn("to_status", following).join(roles, "application_id")
+    days = F.datediff("ended_on", "started_on").alias("days")
+    steps = periods.select("application_id", "period_no", "status", days)
+    moves = steps.withColumn("to_status", following).join(roles, "application_id")
     counted = moves.groupBy("job_role", F.col("status").alias("from_status"), "to_status").agg(
-        F.count(F.lit(1)).alias("moves"), F.avg(F.datediff("ended_on", "started_on")).alias("mean_days")
+        F.count(F.lit(1)).alias("moves"), F.avg("days").alias("mean_days")
     )
     of_status = Window.partitionBy("job_role", "from_status")
     return counted.select(
@@ -73,8 +75,9 @@ def first_days(status_changes: DataFrame, *statuses: str) -> DataFrame:
 
 def time_to_decision_by_role(applications: DataFrame, status_changes: DataFrame) -> DataFrame:
     """Per role: applications, how many were decided, and mean and median days until then."""
-    dated = distinct_by_id(applications.select("application_id", "job_role", "application_date")).where(
-        F.col("application_date").isNotNull()
+    dated = distinct_by_id(
+        applications.select("application_id", "job_role", "application_date").where(F.col("application_date").isNotNull()),
+        joined=True,
     )
     days = F.datediff("decided_on", "application_date")
     return (
@@ -95,9 +98,10 @@ def company_hiring_summary(applications: DataFrame, requisitions: DataFrame, lin
     companies = own.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("requisitions"), F.coalesce(F.sum("openings"), F.lit(0)).alias("openings")
     )
+    answers = distinct_by_id(applications.select("application_id", "candidate_id", "status"), joined=True)
     applied = (
         links.join(own.drop("openings"), "requisition_id")
-        .join(distinct_by_id(applications.select("application_id", "candidate_id", "status")), "application_id")
+        .join(answers, "application_id")
         .groupBy("company_name")
         .agg(
             F.count(F.lit(1)).alias("applications"),

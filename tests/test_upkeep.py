@@ -97,3 +97,29 @@ def test_status_history_is_shuffled_once(spark):
     assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     found = sorted((r.period_no, r.status, r.days_in_status) for r in periods.collect())
     assert found == [(1, "Pending", 8), (2, "Accepted", 23)]
+
+
+def test_reports_shuffle_applications_by_their_id_alone(spark):
+    """Application 1 comes twice, 2 has no role, 3 no day and no candidate, 4 no history."""
+    day = lambda n: dt.date(2024, 1, n)
+    data = [(1, 7, "Clerk", day(1), "Accepted")] * 2
+    data += [(2, 7, None, day(2), None), (3, None, "Clerk", None, "Accepted"), (4, 8, "Clerk", day(3), "Rejected")]
+    applications = spark.createDataFrame(data, schemas.APPLICATIONS)
+    history = [(1, 1, "Pending", day(1)), (2, 1, "Accepted", day(5)), (2, 1, "Accepted", day(5)), (3, 2, None, day(2))]
+    changes = spark.createDataFrame([*history, (4, 3, "Rejected", day(9)), (5, 9, "Pending", day(9))], schemas.STATUS_CHANGES)
+    opening = (1, None, "Clerk", day(1), None, 2)
+    requisitions = spark.createDataFrame([opening], schemas.REQUISITIONS)
+    links = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, None), (9, 1)], schemas.APPLICATION_REQUISITIONS)
+    periods = hiring.application_stage_periods(changes, "2024-02-01")
+    reports = {
+        hiring.stage_conversion_rates(periods, applications): [
+            ("Clerk", "Pending", "Accepted", 1, 1.0, 4.0),
+            *[("Clerk", status, None, 1, 1.0, None) for status in ("Accepted", "Rejected")],
+            (None, "Unknown", None, 1, 1.0, None),
+        ],
+        hiring.time_to_decision_by_role(applications, changes): [("Clerk", 2, 1, 4.0, 4.0), (None, 1, 0, None, None)],
+        hiring.company_hiring_summary(applications, requisitions, links): [("Unknown", 1, 2, 3, 1, 2, 2 / 3)],
+    }
+    for report, want in reports.items():
+        assert not [keys for keys in shuffle_keys(report) if keys.startswith("application_id, ")]
+        assert_same_rows(rows(report), want)
