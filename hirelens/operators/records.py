purge_inactive_candidates: look up removed applications once

Symptom: The job read applications six times and counted the status changes of all candidates, though only those of removed candidates are reported.
Evidence: Over 0.18 GB it read 62.1 million rows. Writing application_requisitions, writing status_changes and both counts each looked for the removed applications again; copies of all status changes were dropped before most of them were thrown away.
Fix: The ids of the removed applications are found once and stored for this run. Both tables and both counts use them, and copies of status changes are dropped after the join with them.
Effect: at 1 GB of input CPU 1494 -> 890 s, shuffle 5.84 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.98 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 872 -> 549 MB; at 6 GB of input CPU 8409 -> 5032 s, shuffle 62.39 -> 44.58 GB, spill 0.00 -> 0.00 GB, read 22.67 -> 17.84 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1510 -> 1202 s, shuffle 5.50 -> 3.41 GB, spill 0.15 -> 0.20 GB, read 3.66 -> 2.91 GB, longest task 27 -> 35 s, peak JVM execution memory of a task 872 -> 772 MB.

@@ -98,23 +98,31 @@ def inactive_candidates(
     return last.where(F.col("last_application_date") < cutoff).join(candidates.select("candidate_id"), "candidate_id")
 
 
-def without_candidates(tables: Mapping[str, DataFrame], gone: DataFrame) -> dict[str, DataFrame]:
-    """All tables without the rows of the candidates in ``gone``, and of their applications."""
-    ids = gone.select("candidate_id")
-    applications = tables["applications"].join(ids, "candidate_id", "left_semi").select("application_id").distinct()
+def applications_of(people: DataFrame, applications: DataFrame) -> DataFrame:
+    """(application_id, candidate_id) of the applications of ``people``, each once."""
+    own = applications.join(people.select("candidate_id"), "candidate_id", "left_semi")
+    return own.select("application_id", "candidate_id").distinct()
+
+
+def without_candidates(tables: Mapping[str, DataFrame], gone: DataFrame, applications: DataFrame) -> dict[str, DataFrame]:
+    """All tables without the rows of the candidates in ``gone``, and of ``applications``, which are theirs."""
 
     def kept(df: DataFrame) -> DataFrame:
-        removed = ids if "candidate_id" in df.columns else applications
+        removed = gone.select("candidate_id") if "candidate_id" in df.columns else applications.select("application_id")
         return df.join(removed, removed.columns, "left_anti").select(df.columns)
 
     return {name: kept(df) for name, df in tables.items()}
 
 
 def with_status_changes(people: DataFrame, applications: DataFrame, status_changes: DataFrame) -> DataFrame:
-    """``people`` with ``status_changes_removed``, the number of distinct status changes of their applications."""
-    own = applications.select("application_id", "candidate_id").distinct()
-    changes = status_changes.select("change_id", "application_id").distinct().join(own, "application_id")
-    counts = changes.groupBy("candidate_id").agg(F.count(F.lit(1)).alias("_n"))
+    """``people`` with ``status_changes_removed``, the number of distinct status changes of their applications.
+
+    ``applications`` are theirs, each once.  Copies of a change are removed after the
+    changes of all other applications.
+    """
+    own = applications.select("application_id", "candidate_id")
+    changes = status_changes.select("change_id", "application_id").join(own, "application_id")
+    counts = changes.select("change_id", "candidate_id").distinct().groupBy("candidate_id").agg(F.count(F.lit(1)).alias("_n"))
     return people.join(counts, "candidate_id", "left").withColumn(
         "status_changes_removed", F.coalesce("_n", F.lit(0))
     ).drop("_n")

@@ -53,10 +53,11 @@ def purge_inactive_candidates(
     tables = {name: read_table(spark, data_dir, name) for name in PURGED_TABLES}
     gone = records.inactive_candidates(tables["candidates"], tables["applications"], as_of, retention_months)
     gone = stored(gone, "inactive-candidates")
-    for name, kept in records.without_candidates(tables, gone).items():
+    applications = stored(records.applications_of(gone, tables["applications"]), "removed-applications")
+    for name, kept in records.without_candidates(tables, gone, applications).items():
         write_table(kept, f"{base}/{name}.parquet")
-    counted = records.with_child_counts(gone, tables, "_removed")
-    return records.with_status_changes(counted, tables["applications"], tables["status_changes"])
+    counted = records.with_child_counts(gone, tables | {"applications": applications}, "_removed")
+    return records.with_status_changes(counted, applications, tables["status_changes"])
 
 
 def hiring_performance_refresh(

@@ -72,6 +72,36 @@ def test_purge_leaves_no_row_of_a_removed_candidate(spark, tiny, tmp_path):
     assert upkeep.purge_inactive_candidates(spark, out, AS_OF, target=str(tmp_path / "twice")).count() == 0
 
 
+def test_purge_counts_copies_once_and_looks_up_applications_once(spark, tmp_path):
+    """1 and 5 stopped applying; 2 still applies, 3 has no dated application, 9 is in no candidates table."""
+    old, new = dt.date(2020, 1, 1), dt.date(2024, 1, 1)
+    owners = [(10, 1, old), (10, 1, old), (11, 1, None), (20, 2, old), (21, 2, new), (30, 3, None), (40, None, old)]
+    changes = [(1, 10, "Pending", old), (1, 10, "Pending", old), (2, 10, None, None), (3, 11, "Pending", old)]
+    made = {
+        "candidates": ([(i, *[None] * 8) for i in (1, 2, 3, 5)], schemas.CANDIDATES),
+        "work_experience": ([(i, who, *[None] * 5) for i, who in ((1, 1), (1, 1), (2, 2), (3, None))], schemas.WORK_EXPERIENCE),
+        "education": ([(1, 1, *[None] * 4), (2, 1, *[None] * 4), (3, None, *[None] * 4)], schemas.EDUCATION),
+        "applications": ([(i, who, None, day, None) for i, who, day in (*owners, (50, 5, old), (90, 9, old))], schemas.APPLICATIONS),
+        "application_requisitions": ([(10, 1), (21, None), (99, 1)], schemas.APPLICATION_REQUISITIONS),
+        "status_changes": ([*changes, (4, 20, "Pending", old), (5, None, None, old), (6, 90, None, old)], schemas.STATUS_CHANGES),
+    }
+    raw, out = str(tmp_path / "raw"), str(tmp_path / "kept")
+    for name, (data, schema) in made.items():
+        spark.createDataFrame(data, schema).write.parquet(f"{raw}/{name}.parquet")
+    gone = upkeep.purge_inactive_candidates(spark, raw, "2024-06-01", target=out)
+    assert not [path for path in gone.inputFiles() if path.split("/")[-2] == "applications.parquet"]
+    assert_same_rows(rows(gone), [(1, old, 1, 2, 2, 3), (5, old, 0, 0, 1, 0)])
+    left = {name: sorted(r[0] for r in read_table(spark, out, name).collect()) for name in made}
+    assert left == {
+        "candidates": [2, 3],
+        "work_experience": [2, 3],
+        "education": [3],
+        "applications": [20, 21, 30, 40, 90],
+        "application_requisitions": [21, 99],
+        "status_changes": [4, 5, 6],
+    }
+
+
 def test_hiring_reports_repeat_and_follow_the_table(spark, tiny, tmp_path):
     first = rows(upkeep.hiring_performance_refresh(spark, tiny, AS_OF, str(tmp_path)))
     assert len(first) == 6 and all(n > 0 for _, _, n in first)
